@@ -11,11 +11,18 @@ folder (see :mod:`tallystar.session`).
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallystar.functions import money
+from tallystar.operators import loading, quality
 from tallystar.operators.calendar import Calendar
-from tallystar.plans import analytics, reports
+from tallystar.plans import analytics, publish, reports, warehouse
+from tallystar.plans.storage import Warehouse
+from tallystar.schema import CUSTOMER_ATTRIBUTES, FACT_BUSINESS_COLUMNS, FACT_PUBLISHED
+from tallystar.session import new_run_dir, work_dir
 from tallystar.sources.tables import Tables
 
 # The standard load: the calendar runs from its first day to the load day.
@@ -178,3 +185,190 @@ def price_drift(spark: SparkSession, root: str) -> DataFrame:
 def region_drift(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return analytics.region_drift(t["fact_sales"], t["dim_customer"])
+
+
+# -- data quality --------------------------------------------------------------------------
+
+def _warehouse_tables(t: Tables) -> dict[str, DataFrame]:
+    return {n: t[n] for n in ("fact_sales", "dim_customer", "dim_product", "dim_region",
+                              "dim_channel")}
+
+
+def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_not_null(_warehouse_tables(Tables(spark, root)))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_unique(_warehouse_tables(Tables(spark, root)))
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_references(spark, _warehouse_tables(Tables(spark, root)),
+                                    standard_calendar())
+
+
+def check_rules(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_rules(Tables(spark, root)["fact_sales"])
+
+
+def check_types(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_types(_warehouse_tables(Tables(spark, root)))
+
+
+def check_min_rows(spark: SparkSession, root: str, minimum: int = 600) -> DataFrame:
+    return quality.check_min_rows(Tables(spark, root)["fact_sales"], minimum)
+
+
+def validate_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_warehouse(spark, _warehouse_tables(Tables(spark, root)),
+                                      standard_calendar())
+
+
+def fact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    return quality.fact_duplicates(Tables(spark, root)["fact_sales"], FACT_BUSINESS_COLUMNS)
+
+
+def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return quality.orphan_sales(spark, t["fact_sales"], t["dim_product"], t["dim_customer"],
+                                t["dim_region"], t["dim_channel"], standard_calendar())
+
+
+def shared_emails(spark: SparkSession, root: str) -> DataFrame:
+    return quality.shared_emails(Tables(spark, root)["dim_customer"])
+
+
+def customer_emails(spark: SparkSession, root: str) -> DataFrame:
+    return quality.customer_emails(Tables(spark, root)["dim_customer"])
+
+
+def customer_change_report(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return loading.change_report(t["dim_customer"], t["customer_updates"], ["customer_id"],
+                                 CUSTOMER_ATTRIBUTES, "customer_key", "customer_id")
+
+
+def sales_amount(spark: SparkSession, root: str) -> DataFrame:
+    """The stored amount of every raw sale line (an error if one overflows)."""
+    fact = Tables(spark, root)["fact_sales"]
+    return fact.select("fact_sales_key", "loaded_at", money.sales_amount().alias("sales_amount"))
+
+
+# -- dimension loads (each writes a new table version) ---------------------------------------
+
+def _source_digest(root: str) -> str:
+    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+
+
+def shared_warehouse_root(spark: SparkSession, root: str) -> str:
+    """The warehouse built from the raw tables under ``root``, in the shared folder."""
+    return work_dir(spark, "warehouse", _source_digest(root))
+
+
+def _publish_one(spark: SparkSession, table: str, df: DataFrame, **options) -> DataFrame:
+    wh = Warehouse(spark, new_run_dir(spark, "loads"))
+    path = wh.write_table(table, df, **options)
+    wh.publish({table: path})
+    return wh.read(table)
+
+
+def load_channels(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _publish_one(spark, "dim_channel",
+                        warehouse.load_channels(t["dim_channel"], t["channel_names"]))
+
+
+def load_regions(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _publish_one(spark, "dim_region",
+                        warehouse.load_regions(t["dim_region"], t["region_updates"]))
+
+
+def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _publish_one(spark, "dim_customer",
+                        warehouse.upsert_customers(t["dim_customer"], t["customer_updates"]))
+
+
+def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return _publish_one(spark, "dim_customer",
+                        warehouse.insert_new_customers(t["dim_customer"], t["customer_updates"]))
+
+
+def assign_customer_keys(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return warehouse.new_customer_keys(t["dim_customer"], t["customer_updates"])
+
+
+# -- the fact load and the warehouse build --------------------------------------------------------
+
+def _decisions(spark: SparkSession, t: Tables) -> DataFrame:
+    return publish.decide(spark, t.feed(), t["dim_product"], t["dim_customer"], t["dim_region"],
+                          t["dim_channel"], standard_calendar())
+
+
+def publish_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the deduplicated, validated fact (partitioned by month) and its quarantine."""
+    t = Tables(spark, root)
+    decided = _decisions(spark, t)
+    wh = Warehouse(spark, new_run_dir(spark, "fact-loads"))
+    fact_path = wh.write_table("fact_sales", publish.published_rows(decided),
+                               partition_by=["month_key"], sort_within=["date_key", "customer_key"])
+    q_path = wh.write_table("fact_quarantine", publish.quarantined_rows(t.feed(), decided))
+    wh.publish({"fact_sales": fact_path, "fact_quarantine": q_path})
+    return wh.read("fact_sales").select(*[f.name for f in FACT_PUBLISHED.fields])
+
+
+def quarantine_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed row the fact load does not publish, with the reason (written, then read back)."""
+    t = Tables(spark, root)
+    decided = _decisions(spark, t)
+    wh = Warehouse(spark, new_run_dir(spark, "fact-loads"))
+    q_path = wh.write_table("fact_quarantine", publish.quarantined_rows(t.feed(), decided))
+    wh.publish({"fact_quarantine": q_path})
+    return wh.read("fact_quarantine")
+
+
+def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
+    """Store the published fact by month and report each month folder's rows and revenue."""
+    t = Tables(spark, root)
+    wh = Warehouse(spark, new_run_dir(spark, "fact-layout"))
+    path = wh.write_table("fact_sales", publish.published_rows(_decisions(spark, t)),
+                          partition_by=["month_key"], sort_within=["date_key", "customer_key"])
+    wh.publish({"fact_sales": path})
+    return (wh.read("fact_sales").groupBy("month_key")
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 money.revenue(F.sum("sales_amount")).alias("revenue")))
+
+
+def read_fact_month(spark: SparkSession, root: str, month_key: int = 202605) -> DataFrame:
+    """One month of the published fact; only that month's folder is read."""
+    wh_root = shared_warehouse_root(spark, root)
+    warehouse.load_if_absent(spark, warehouse.RawInputs.from_tables(Tables(spark, root)), wh_root,
+                             standard_calendar(), log=lambda *_: None)
+    fact = Warehouse(spark, wh_root).read("fact_sales")
+    return (fact.where(F.col("month_key") == int(month_key))
+            .select(*[f.name for f in FACT_PUBLISHED.fields]))
+
+
+def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Rebuild every table from the raw feeds into a fresh warehouse and publish it."""
+    raw = warehouse.RawInputs.from_tables(Tables(spark, root))
+    return warehouse.build_warehouse(spark, raw, new_run_dir(spark, "warehouse-builds"),
+                                     standard_calendar())
+
+
+def load_if_absent(spark: SparkSession, root: str) -> DataFrame:
+    """Build the shared warehouse of ``root`` only if it is missing or incomplete."""
+    raw = warehouse.RawInputs.from_tables(Tables(spark, root))
+    return warehouse.load_if_absent(spark, raw, shared_warehouse_root(spark, root),
+                                    standard_calendar())
+
+
+def resume_warehouse_load(spark: SparkSession, root: str,
+                          warehouse_root: str | None = None) -> DataFrame:
+    """Finish a stopped build of the warehouse (or build it if none is complete)."""
+    raw = warehouse.RawInputs.from_tables(Tables(spark, root))
+    return warehouse.resume_warehouse_load(
+        spark, raw, warehouse_root or shared_warehouse_root(spark, root), standard_calendar())
