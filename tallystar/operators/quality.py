@@ -351,3 +351,18 @@ SELECT customer_key, lower(replace(first_name || '.' || last_name || '@example.c
        email = lower(replace(first_name || '.' || last_name || '@example.com', ' ', '')) AS matches
 FROM dim_customer
 """
+
+VALIDATE_WAREHOUSE_SQL = f"""
+SELECT 'not_null' AS check_name, table_name, column_name AS subject, null_count AS violations,
+       true AS blocking FROM ({CHECK_NOT_NULL_SQL}) WHERE null_count > 0
+UNION ALL SELECT 'references', table_name, column_name, violations, true
+  FROM ({CHECK_REFERENCES_SQL}) WHERE violations > 0
+UNION ALL SELECT 'rules', 'fact_sales', rule_name, violations, true
+  FROM ({CHECK_RULES_SQL}) WHERE violations > 0
+UNION ALL SELECT 'types', table_name, column_name, violations, true
+  FROM ({CHECK_TYPES_SQL}) WHERE violations > 0
+UNION ALL SELECT 'unique', table_name, key_name || ' = ' || key_value, occurrences, true
+  FROM ({CHECK_UNIQUE_SQL})
+UNION ALL SELECT 'min_rows', 'fact_sales', 'row_count', row_count, false
+  FROM ({CHECK_MIN_ROWS_SQL}) WHERE warning
+"""

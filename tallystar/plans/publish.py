@@ -179,3 +179,16 @@ SELECT * FROM (
   FROM numbered)
 WHERE reason IS NOT NULL
 """
+
+SALES_AMOUNT_SQL = f"""
+SELECT fact_sales_key, loaded_at, CAST({_AMOUNT_SQL} AS DECIMAL(12,2)) AS sales_amount
+FROM fact_sales
+"""
+
+WRITE_PARTITIONED_FACT_SQL = f"""
+SELECT month_key, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(sum(sales_amount) AS DECIMAL(22,2)) AS revenue
+FROM ({PUBLISH_FACT_SALES_SQL}) GROUP BY month_key
+"""
+
+READ_FACT_MONTH_SQL = f"SELECT * FROM ({PUBLISH_FACT_SALES_SQL}) WHERE month_key = 202605"

@@ -303,3 +303,33 @@ SELECT customer_id, CAST((SELECT coalesce(max(customer_key), 0) FROM dim_custome
                          + row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key
 FROM fresh
 """
+
+CUSTOMER_CHANGE_REPORT_SQL = f"""
+WITH j AS (
+  SELECT s.*, t.customer_key, {', '.join(f't.{a} AS old_{a}' for a in CUSTOMER_ATTRIBUTES)}
+  FROM customer_updates s LEFT JOIN dim_customer t ON {_nk(['customer_id'])})
+SELECT customer_id, customer_key, 'new' AS attribute, CAST(NULL AS VARCHAR) AS old_value,
+       CAST(NULL AS VARCHAR) AS new_value FROM j WHERE customer_key IS NULL
+""" + "".join(f"""UNION ALL
+SELECT customer_id, customer_key, '{a}', CAST(old_{a} AS VARCHAR), CAST({a} AS VARCHAR) FROM j
+WHERE customer_key IS NOT NULL AND {a} IS DISTINCT FROM old_{a}
+""" for a in CUSTOMER_ATTRIBUTES)
+
+_CALENDAR_DAYS_SQL = ("SELECT count(*) FROM range(DATE '2023-01-01', DATE '2026-07-01', "
+                      "INTERVAL 1 DAY) t(d)")
+
+
+def _build_counts_sql() -> str:
+    from tallystar.plans.publish import PUBLISH_FACT_SALES_SQL
+    parts = [("dim_date", _CALENDAR_DAYS_SQL),
+             ("dim_region", f"SELECT count(*) FROM ({LOAD_REGIONS_SQL})"),
+             ("dim_customer", f"SELECT count(*) FROM ({UPSERT_CUSTOMERS_SQL})"),
+             ("dim_product", "SELECT count(*) FROM dim_product"),
+             ("dim_channel", f"SELECT count(*) FROM ({LOAD_CHANNELS_SQL})"),
+             ("fact_sales", f"SELECT count(*) FROM ({PUBLISH_FACT_SALES_SQL})")]
+    return "\nUNION ALL\n".join(
+        f"SELECT '{name}' AS table_name, CAST(({sql}) AS BIGINT) AS row_count"
+        for name, sql in parts)
+
+
+BUILD_WAREHOUSE_COUNTS_SQL = _build_counts_sql()
