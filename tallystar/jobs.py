@@ -17,13 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions import money
-from tallystar.operators import loading, quality
+from tallystar.operators import generate, graph, loading, quality, sampling
 from tallystar.operators.calendar import Calendar
-from tallystar.plans import analytics, publish, reports, warehouse
+from tallystar.plans import analytics, estimates, publish, regions, reports, suite, warehouse
 from tallystar.plans.storage import Warehouse
 from tallystar.schema import CUSTOMER_ATTRIBUTES, FACT_BUSINESS_COLUMNS, FACT_PUBLISHED
 from tallystar.session import new_run_dir, work_dir
-from tallystar.sources.tables import Tables
+from tallystar.sources import export
+from tallystar.sources.tables import Tables, stream_path
+from tallystar.streaming import customer_stream, fact_stream
 
 # The standard load: the calendar runs from its first day to the load day.
 CALENDAR_START = dt.date(2023, 1, 1)
@@ -372,3 +374,132 @@ def resume_warehouse_load(spark: SparkSession, root: str,
     raw = warehouse.RawInputs.from_tables(Tables(spark, root))
     return warehouse.resume_warehouse_load(
         spark, raw, warehouse_root or shared_warehouse_root(spark, root), standard_calendar())
+
+
+# -- sampling and random lookups --------------------------------------------------------------
+
+def sample_customers_exact(spark: SparkSession, root: str, n: int = 1000,
+                           seed: int = 3) -> DataFrame:
+    customer = Tables(spark, root)["dim_customer"]
+    return sampling.sample_exact(customer.select("customer_key", "customer_id"), n, seed,
+                                 ["customer_key"])
+
+
+def random_region_lookup(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    t = Tables(spark, root)
+    return regions.random_region_lookup(t["dim_customer"], t["dim_region"], seed)
+
+
+def resolve_sale_region(spark: SparkSession, root: str, seed: int = 11) -> DataFrame:
+    t = Tables(spark, root)
+    return regions.resolve_sale_region(t["fact_sales"], t["dim_customer"], t["dim_region"], seed)
+
+
+def revenue_by_category_sampled(spark: SparkSession, root: str, rate: float = 0.01,
+                                seed: int = 5) -> DataFrame:
+    t = Tables(spark, root)
+    return estimates.revenue_by_category_sampled(t.feed(), t["dim_product"], rate, seed)
+
+
+# -- approximate analytics --------------------------------------------------------------------
+
+def approx_distinct_customers_by_category(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return estimates.approx_distinct_customers_by_category(t["fact_sales"], t["dim_product"])
+
+
+def approx_distinct_buyers_daily(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return estimates.approx_distinct_buyers_daily(spark, t["fact_sales"], standard_calendar())
+
+
+def approx_sales_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return estimates.approx_sales_amount_quantiles(t["fact_sales"], t["dim_product"])
+
+
+def approx_heavy_customers(spark: SparkSession, root: str) -> DataFrame:
+    return estimates.approx_heavy_customers(Tables(spark, root)["fact_sales"])
+
+
+def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    return graph.customer_identity_groups(Tables(spark, root)["dim_customer"])
+
+
+# -- generation --------------------------------------------------------------------------------
+
+def generate_products(spark: SparkSession, root: str, n: int = 80, seed: int = 1) -> DataFrame:
+    t = Tables(spark, root)
+    return generate.generate_products(t["catalog_items"], t["catalog_brands"], n, seed)
+
+
+def generate_customers(spark: SparkSession, root: str, n: int = 400, pool: int = 500,
+                       seed: int = 1) -> DataFrame:
+    t = Tables(spark, root)
+    return generate.generate_customers(spark, t["name_parts"], t["dim_region"], n, pool, seed)
+
+
+def generate_sales(spark: SparkSession, root: str, n: int = 1_000_000, seed: int = 1,
+                   log=print) -> DataFrame:
+    """Generate ``n`` sale lines over the given dimensions and append them to a fact table."""
+    t = Tables(spark, root)
+    rows = generate.generate_sales(spark, t["dim_product"], t["dim_customer"], t["dim_region"],
+                                   t["dim_channel"], standard_calendar(), n, seed)
+    target = new_run_dir(spark, "generated-sales")
+    rows.write.mode("append").parquet(target)
+    written = spark.read.parquet(target)
+    volume = quality.check_min_rows(written).first()
+    if volume["warning"]:
+        log(f"warning: the fact holds {volume['row_count']} rows, fewer than 600")
+    return written
+
+
+# -- streams -------------------------------------------------------------------------------------
+
+def _stream_fact(spark: SparkSession, root: str) -> fact_stream.FactStream:
+    t = Tables(spark, root)
+    state = new_run_dir(spark, "fact-stream")
+    stream = fact_stream.FactStream(spark, state, t["dim_product"], t["dim_customer"],
+                                    t["dim_region"], t["dim_channel"], standard_calendar())
+    stream.run(stream_path(spark, root, "fact_sales"), state + "/_checkpoint")
+    return stream
+
+
+def stream_fact_append(spark: SparkSession, root: str) -> DataFrame:
+    """Load the feed as a stream into the fact; returns the fact after the stream."""
+    return _stream_fact(spark, root).fact()
+
+
+def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue kept current by the fact stream; returns the final table."""
+    return _stream_fact(spark, root).daily_revenue()
+
+
+def stream_customer_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """Apply customer changes as a stream; returns the dimension after the stream."""
+    t = Tables(spark, root)
+    state = new_run_dir(spark, "customer-stream")
+    stream = customer_stream.CustomerStream(spark, state, t["dim_customer"])
+    stream.run(stream_path(spark, root, "customer_updates"), state + "/_checkpoint")
+    return stream.current()
+
+
+def product_sku_codes(spark: SparkSession, root: str) -> DataFrame:
+    return generate.sku_codes(Tables(spark, root)["dim_product"])
+
+
+# -- export ------------------------------------------------------------------------------------
+
+def export_report(spark: SparkSession, root: str) -> DataFrame:
+    """Export the channel mix report as delimited text and return its numbered lines."""
+    path = new_run_dir(spark, "exports") + "/channel_mix"
+    export.export_report(channel_mix(spark, root), path)
+    return export.exported_lines(spark, path)
+
+
+def report_suite(spark: SparkSession, root: str) -> DataFrame:
+    """Run and export the seven standard reports over one published warehouse version."""
+    wh_root = shared_warehouse_root(spark, root)
+    warehouse.load_if_absent(spark, warehouse.RawInputs.from_tables(Tables(spark, root)), wh_root,
+                             standard_calendar(), log=lambda *_: None)
+    return suite.report_suite(spark, wh_root, new_run_dir(spark, "report-suite"))

@@ -192,3 +192,36 @@ FROM ({PUBLISH_FACT_SALES_SQL}) GROUP BY month_key
 """
 
 READ_FACT_MONTH_SQL = f"SELECT * FROM ({PUBLISH_FACT_SALES_SQL}) WHERE month_key = 202605"
+
+# The continuous load decides a key by its first-arriving row (no conflict rule).
+_ARRIVAL_SQL = """
+WITH numbered AS (
+  SELECT f.*, row_number() OVER (PARTITION BY f.fact_sales_key ORDER BY f.loaded_at) AS rn
+  FROM fact_sales f)
+"""
+
+STREAM_FACT_APPEND_SQL = _ARRIVAL_SQL + f"""
+SELECT fact_sales_key, date_key, product_key, customer_key, region_key, channel_key,
+       CAST(quantity AS SMALLINT) AS quantity, unit_price, discount,
+       CAST({_AMOUNT_SQL} AS DECIMAL(12,2)) AS sales_amount,
+       CAST(date_key // 100 AS INTEGER) AS month_key
+FROM numbered WHERE rn = 1 AND ({_REASON_SQL}) IS NULL
+"""
+
+STREAM_DAILY_REVENUE_SQL = f"""
+SELECT strptime(CAST(date_key AS VARCHAR), '%Y%m%d')::DATE AS full_date,
+       CAST(sum(sales_amount) AS DECIMAL(22,2)) AS revenue, CAST(count(*) AS BIGINT) AS sale_rows
+FROM ({STREAM_FACT_APPEND_SQL}) GROUP BY 1
+"""
+
+
+def default_discount(feed: DataFrame) -> DataFrame:
+    """Load sale lines from a feed that may omit the discount column.
+
+    An omitted column means no discount (0.00); a discount column that is
+    present but null is kept null, so such rows still fail validation.
+    """
+    if "discount" not in feed.columns:
+        feed = feed.withColumn("discount", F.lit(Decimal("0.00")).cast("decimal(5,2)"))
+    return feed.select("fact_sales_key", "loaded_at", "discount",
+                       sales_amount().alias("sales_amount"))

@@ -227,3 +227,13 @@ def daily_revenue(spark: SparkSession, fact: DataFrame, calendar: Calendar, days
     out = (with_amount(per_day).groupBy("full_date")
            .agg(revenue(F.sum("sales_amount")).alias("revenue")))
     return out.orderBy("full_date")
+
+EXPORT_REPORT_SQL = f"""
+SELECT CAST(1 AS INTEGER) AS line_number, 'region_group | channel_name | revenue' AS line
+UNION ALL
+SELECT CAST(1 + row_number() OVER (ORDER BY region_group ASC NULLS FIRST, revenue DESC NULLS LAST,
+                                   channel_name) AS INTEGER),
+       coalesce(region_group, 'NULL') || ' | ' || coalesce(channel_name, 'NULL') || ' | '
+       || coalesce(CAST(revenue AS VARCHAR), 'NULL')
+FROM ({CHANNEL_MIX_SQL})
+"""

@@ -333,3 +333,9 @@ def _build_counts_sql() -> str:
 
 
 BUILD_WAREHOUSE_COUNTS_SQL = _build_counts_sql()
+
+# The continuous upsert applies the latest change per key.
+STREAM_CUSTOMER_UPSERT_SQL = UPSERT_CUSTOMERS_SQL.replace(
+    "customer_updates s",
+    "(SELECT * FROM customer_updates QUALIFY row_number() OVER "
+    "(PARTITION BY lower(rtrim(customer_id, ' ')) ORDER BY updated_at DESC) = 1) s")

@@ -48,3 +48,20 @@ class Tables:
     def feed(self) -> DataFrame:
         """The sales feed with the stored-row identity columns."""
         return with_row_position(read_table(self.spark, self.root, "fact_sales"))
+
+
+def stream_path(spark: SparkSession, root: str, name: str) -> str:
+    """A path a file stream source accepts for raw table ``name``.
+
+    Stream sources list a folder or a glob. A table stored as one file is
+    matched by a glob whose last character is a one-letter class, which
+    names that file alone.
+    """
+    from tallystar.sources import fs
+    path = table_path(root, name)
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(
+            hpath).isDirectory():
+        return path
+    return f"{path[:-1]}[{path[-1]}]" if fs.exists(spark, path) else path
