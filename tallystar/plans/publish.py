@@ -43,14 +43,15 @@ QUARANTINE_COLUMNS = FEED_COLUMNS[:-1] + ["loaded_at", "reason"]
 def first_rows(feed: DataFrame, position: list[str] = ("_row_file", "_row_pos")) -> DataFrame:
     """One row per key: its earliest-loaded row, its copy count and a conflict flag.
 
-    ``position`` names the columns that tell identical stored copies apart;
-    among identical earliest copies the one at the smallest position is the
-    candidate.
+    ``position`` names the columns that give each row's stored position;
+    among rows loaded at the same instant the one stored first is the
+    candidate (it arrived first), which also singles out one of several
+    identical copies.
     """
     position = list(position)
     body = F.struct(*[F.col(c) for c in FACT_BUSINESS_COLUMNS])
-    first = F.struct(F.col("loaded_at"), *[F.col(c) for c in FACT_BUSINESS_COLUMNS],
-                     *[F.col(c) for c in position])
+    first = F.struct(F.col("loaded_at"), *[F.col(c) for c in position],
+                     *[F.col(c) for c in FACT_BUSINESS_COLUMNS])
     per_key = feed.groupBy("fact_sales_key").agg(
         F.count(F.lit(1)).alias("copies"), F.min(first).alias("_first"),
         F.min(body).alias("_bmin"), F.max(body).alias("_bmax"))

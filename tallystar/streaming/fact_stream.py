@@ -47,7 +47,7 @@ class FactStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        rows = materialize(batch.withColumn("_row_file", F.lit(str(batch_id)))
+        rows = materialize(batch.withColumn("_row_file", F.lit(f"{batch_id:020d}"))
                            .withColumn("_row_pos", F.monotonically_increasing_id()))
         seen = self.log.read("seen", SEEN, before=batch_id).select("fact_sales_key")
         late = rows.join(seen, "fact_sales_key", "left_semi")
