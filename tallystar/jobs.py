@@ -318,6 +318,7 @@ def publish_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     fact_path = wh.write_table("fact_sales", publish.published_rows(decided),
                                partition_by=["month_key"], sort_within=["date_key", "customer_key"])
     q_path = wh.write_table("fact_quarantine", publish.quarantined_rows(t.feed(), decided))
+    publish.release(decided)
     wh.publish({"fact_sales": fact_path, "fact_quarantine": q_path})
     return wh.read("fact_sales").select(*[f.name for f in FACT_PUBLISHED.fields])
 
@@ -328,6 +329,7 @@ def quarantine_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     decided = _decisions(spark, t)
     wh = Warehouse(spark, new_run_dir(spark, "fact-loads"))
     q_path = wh.write_table("fact_quarantine", publish.quarantined_rows(t.feed(), decided))
+    publish.release(decided)
     wh.publish({"fact_quarantine": q_path})
     return wh.read("fact_quarantine")
 
@@ -336,8 +338,10 @@ def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
     """Store the published fact by month and report each month folder's rows and revenue."""
     t = Tables(spark, root)
     wh = Warehouse(spark, new_run_dir(spark, "fact-layout"))
-    path = wh.write_table("fact_sales", publish.published_rows(_decisions(spark, t)),
+    decided = _decisions(spark, t)
+    path = wh.write_table("fact_sales", publish.published_rows(decided),
                           partition_by=["month_key"], sort_within=["date_key", "customer_key"])
+    publish.release(decided)
     wh.publish({"fact_sales": path})
     return (wh.read("fact_sales").groupBy("month_key")
             .agg(F.count(F.lit(1)).alias("row_count"),

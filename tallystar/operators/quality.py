@@ -191,10 +191,11 @@ def enforce(findings: DataFrame, log=print) -> None:
     Only the findings themselves reach the driver, and at most a bounded
     sample of them is shown in the error.
     """
-    blocking = findings.where("blocking")
-    sample = [r.asDict() for r in blocking.limit(20).collect()]
-    for r in findings.where(~F.col("blocking")).limit(20).collect():
-        log(f"warning: {r['check_name']} {r['table_name']} {r['subject']} = {r['violations']}")
+    rows = findings.orderBy(F.col("blocking").asc()).limit(200).collect()
+    for r in rows:
+        if not r["blocking"]:
+            log(f"warning: {r['check_name']} {r['table_name']} {r['subject']} = {r['violations']}")
+    sample = [r.asDict() for r in rows if r["blocking"]][:20]
     if sample:
         raise ValidationError(f"blocking findings, for example: {sample}")
 
@@ -252,15 +253,13 @@ def orphan_sales(spark: SparkSession, fact: DataFrame, product: DataFrame, custo
     customer_key, region_key, channel_key. Only the distinct missing keys are
     joined back to the fact (see :mod:`tallystar.operators.references`).
     """
-    from tallystar.operators.references import flag_missing
+    from tallystar.operators.references import flag_missing_many
     cal = calendar.frame(spark).select("date_key")
     lines = fact.select("fact_sales_key", "loaded_at", "date_key", "product_key", "customer_key",
                         "region_key", "channel_key")
-    flagged = flag_missing(lines, "date_key", cal, "date_key", "_no_date_key")
-    parents = {"product_key": product, "customer_key": customer, "region_key": region,
-               "channel_key": channel}
-    for col, parent in parents.items():
-        flagged = flag_missing(flagged, col, parent, col, f"_no_{col}")
+    parents = {"date_key": cal, "product_key": product, "customer_key": customer,
+               "region_key": region, "channel_key": channel}
+    flagged = flag_missing_many(lines, [(c, p, c, f"_no_{c}") for c, p in parents.items()])
     names = ["date_key", "product_key", "customer_key", "region_key", "channel_key"]
     missing = F.filter(F.array(*[F.when(F.col(f"_no_{c}"), F.lit(c)) for c in names]),
                        lambda x: x.isNotNull())

@@ -23,15 +23,15 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_key_of
 from tallystar.functions.money import amount_exact, sales_amount, try_sales_amount
 from tallystar.operators.calendar import Calendar
-from tallystar.operators.references import flag_missing
+from tallystar.operators.references import flag_missing_many
 from tallystar.schema import FACT_BUSINESS_COLUMNS, FACT_FEED, FACT_PUBLISHED, MAX_DISCOUNT
-from tallystar.session import materialize
 
 REASONS = ["null", "date", "product", "customer", "region", "channel", "quantity", "price",
            "discount", "overflow"]
@@ -68,11 +68,11 @@ def check_candidates(spark: SparkSession, candidates: DataFrame, product: DataFr
     """Add ``reason``: null for a row that passes every rule, else the first failure."""
     cal = calendar.frame(spark).select("date_key", F.lit(True).alias("_day"))
     checked = candidates.join(F.broadcast(cal), "date_key", "left")
-    for col, parent, flag in (("product_key", product, "_no_product"),
-                              ("customer_key", customer, "_no_customer"),
-                              ("region_key", region, "_no_region"),
-                              ("channel_key", channel, "_no_channel")):
-        checked = flag_missing(checked, col, parent, col, flag)
+    checked = flag_missing_many(checked, [
+        ("product_key", product, "product_key", "_no_product"),
+        ("customer_key", customer, "customer_key", "_no_customer"),
+        ("region_key", region, "region_key", "_no_region"),
+        ("channel_key", channel, "channel_key", "_no_channel")])
     any_null = F.lit(False)
     for c in FACT_BUSINESS_COLUMNS:
         any_null = any_null | F.col(c).isNull()
@@ -98,10 +98,24 @@ def check_candidates(spark: SparkSession, candidates: DataFrame, product: DataFr
 
 def decide(spark: SparkSession, feed: DataFrame, product: DataFrame, customer: DataFrame,
            region: DataFrame, channel: DataFrame, calendar: Calendar) -> DataFrame:
-    """The checked candidate of every key (materialised: it feeds both outputs)."""
-    candidates = materialize(first_rows(feed))
-    return materialize(check_candidates(spark, candidates, product, customer, region, channel,
-                                        calendar))
+    """The checked candidate of every key.
+
+    The per-key candidates feed both the reference check and the decisions,
+    and the decisions feed both the published fact and the quarantine, so
+    each is persisted (memory, then local disk) and computed once; a lost
+    block is recomputed from the feed. Call :func:`release` when done.
+    """
+    candidates = first_rows(feed).persist(StorageLevel.MEMORY_AND_DISK)
+    decided = check_candidates(spark, candidates, product, customer, region, channel, calendar)
+    decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
+    decided.count()
+    candidates.unpersist()
+    return decided
+
+
+def release(decisions: DataFrame) -> None:
+    """Drop the persisted decisions once both outputs are written."""
+    decisions.unpersist()
 
 
 def published_rows(decisions: DataFrame) -> DataFrame:

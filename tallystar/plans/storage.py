@@ -46,16 +46,21 @@ class Warehouse:
                     sort_within: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``table``; returns its path.
 
-        With ``partition_by`` the rows are clustered by the partition columns
-        first, so each task writes few partition folders, and sorted within
-        files by ``sort_within`` for row-group skipping on those columns.
+        With ``partition_by`` the rows are range-partitioned on the partition
+        and sort columns, so each task writes few partition folders, and sorted
+        within files by ``sort_within`` for row-group skipping on those columns.
         """
         path = self.table_dir(table, version or new_version())
         writer_df = df
         if partition_by:
-            writer_df = writer_df.repartition(*partition_by)
-        if sort_within:
-            writer_df = writer_df.sortWithinPartitions(*(partition_by or []), *sort_within)
+            # Range partitioning on the full sort key: a month holding most of the
+            # rows is split over many tasks instead of landing in one, and each
+            # task writes sorted files for one or two partition folders.
+            order = [*partition_by, *(sort_within or [])]
+            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            writer_df = writer_df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+        elif sort_within:
+            writer_df = writer_df.sortWithinPartitions(*sort_within)
         writer = writer_df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -161,6 +161,9 @@ class WarehouseBuild:
             done[step] = path
             if stop_after == step:
                 raise BuildInterrupted(step)
+        if self._decisions is not None:
+            publish.release(self._decisions)
+            self._decisions = None
         self.validate(done)
         self.wh.publish(done, version=self.build_id,
                         extra={"complete": True, "build": self.build_id})

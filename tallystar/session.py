@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings a deployment of these jobs relies on. Adaptive execution re-plans
@@ -88,7 +89,12 @@ def materialize(df: DataFrame) -> DataFrame:
     order-sensitive subtree twice, and between iterations of loops.
     """
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persist first: an eager checkpoint runs one job to compute the rows and
+    # another to write them, which would otherwise evaluate ``df`` twice.
+    persisted = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = persisted.checkpoint(eager=True)
+    persisted.unpersist()
+    return out
 
 
 def is_local_path(path: str) -> bool:
