@@ -42,3 +42,14 @@ def week_of_year(d: str | Column) -> Column:
 def key_of(day: dt.date) -> int:
     """The ``yyyymmdd`` key of a Python date."""
     return day.year * 10000 + day.month * 100 + day.day
+
+
+def ntz_micros(ts: str | Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
+
+    Computed as an exact interval from the epoch, so the result does not
+    depend on the session time zone.
+    """
+    epoch_ntz = F.make_timestamp_ntz(F.lit(1970), F.lit(1), F.lit(1), F.lit(0), F.lit(0), F.lit(0))
+    epoch_utc = F.lit(dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc))
+    return F.unix_micros(epoch_utc + (_col(ts) - epoch_ntz))

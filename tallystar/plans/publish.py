@@ -9,10 +9,11 @@ discount 0..0.80, and an amount that fits decimal(12,2). Every other feed
 row is quarantined with the first failing reason or ``duplicate``, so
 published plus quarantined rows equal the feed.
 
-Plan. One aggregation per key (min of (loaded_at, row, position) and min/max
-of the row body) replaces any window: it has map-side partial aggregation,
-so a key repeated millions of times costs one row per task before the
-shuffle. Reference checks use :mod:`tallystar.operators.references`, which
+Plan. One hash aggregation per key replaces any window: the first row's
+columns are ``min_by`` over a packed arrival order and conflicts are found
+from the minimum and maximum of row hashes, all with map-side partial
+aggregation, so a key repeated millions of times costs one buffer per task
+before the shuffle. Reference checks use :mod:`tallystar.operators.references`, which
 joins only the distinct missing keys back, by broadcast when their count
 proves them small. The quarantine join of the feed with the per-key
 decisions is the only full shuffle of feed rows; adaptive execution splits
@@ -24,10 +25,10 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.dates import month_key_of
+from tallystar.functions.dates import month_key_of, ntz_micros
 from tallystar.functions.money import amount_exact, sales_amount, try_sales_amount
 from tallystar.operators.calendar import Calendar
 from tallystar.operators.references import flag_missing_many
@@ -37,29 +38,69 @@ REASONS = ["null", "date", "product", "customer", "region", "channel", "quantity
            "discount", "overflow"]
 
 FEED_COLUMNS = [f.name for f in FACT_FEED.fields]
+POSITION = ["_row_file", "_row_pos"]
 QUARANTINE_COLUMNS = FEED_COLUMNS[:-1] + ["loaded_at", "reason"]
 
 
-def first_rows(feed: DataFrame, position: list[str] = ("_row_file", "_row_pos")) -> DataFrame:
-    """One row per key: its earliest-loaded row, its copy count and a conflict flag.
+def with_arrival_order(feed: DataFrame, position: list[str] = POSITION) -> DataFrame:
+    """Add ``_order``: a unique decimal(38,0) that sorts rows by arrival.
 
-    ``position`` names the columns that give each row's stored position;
-    among rows loaded at the same instant the one stored first is the
-    candidate (it arrived first), which also singles out one of several
-    identical copies.
+    Rows sort by ``loaded_at``, then by the stored file (files numbered in
+    name order through a broadcast table with one row per file), then by row
+    index within the file. Packing the three into one value keeps the
+    per-key aggregations hash-based (a struct minimum would force a sort
+    aggregation). Layout: microseconds x 10^22 + file number x 10^15 + row
+    index, exact for times before the year 2286, 10^7 files and 10^15 rows
+    per file.
     """
-    position = list(position)
-    body = F.struct(*[F.col(c) for c in FACT_BUSINESS_COLUMNS])
-    first = F.struct(F.col("loaded_at"), *[F.col(c) for c in position],
-                     *[F.col(c) for c in FACT_BUSINESS_COLUMNS])
-    per_key = feed.groupBy("fact_sales_key").agg(
-        F.count(F.lit(1)).alias("copies"), F.min(first).alias("_first"),
-        F.min(body).alias("_bmin"), F.max(body).alias("_bmax"))
-    cols = [F.col(f"_first.{c}").alias(c) for c in FEED_COLUMNS if c != "fact_sales_key"]
-    return per_key.select(
-        "fact_sales_key", *cols,
-        *[F.col(f"_first.{c}").alias(f"_first{c}") for c in position],
-        "copies", (~F.col("_bmin").eqNullSafe(F.col("_bmax"))).alias("conflict"))
+    file_col, pos_col = position
+    files = feed.select(file_col).distinct()
+    numbered = files.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1)
+                            .alias("_file_no"))
+    wide = "decimal(38,0)"
+    order = (ntz_micros("loaded_at").cast(wide) * F.lit(Decimal(10) ** 22)
+             + F.col("_file_no").cast(wide) * F.lit(Decimal(10) ** 15)
+             + F.col(pos_col).cast(wide)).cast(wide)
+    return feed.join(F.broadcast(numbered), file_col).withColumn("_order", order).drop("_file_no")
+
+
+def _body_hashes() -> list[Column]:
+    """Two independent hashes of a row's business columns, nulls made explicit."""
+    parts = []
+    for c in FACT_BUSINESS_COLUMNS:
+        parts += [F.col(c).isNull(), F.col(c)]
+    return [F.xxhash64(*parts), F.hash(*parts).cast("long")]
+
+
+def first_rows(feed: DataFrame, position: list[str] = POSITION,
+               ties_by_position: bool = False) -> DataFrame:
+    """One row per key: its first-arriving row, its copy count and a conflict flag.
+
+    The candidate is the row with the earliest ``loaded_at``. A key is in
+    conflict when its rows differ outside ``loaded_at``, detected by two
+    independent 64- and 32-bit row hashes (a miss needs both to collide).
+    Rows of a key loaded at the same instant are either identical (so any of
+    them is the candidate) or a conflict; with ``ties_by_position`` they are
+    instead ordered by their stored position (file, then row index), as a
+    continuous load needs where the first arrival decides.
+
+    ``_first_id`` identifies the candidate row (a 64-bit hash of its stored
+    position) so exactly one of several identical copies counts as checked.
+    Every aggregate keeps a fixed-width buffer, so the plan is a hash
+    aggregation with map-side partial aggregation: a key repeated millions
+    of times costs one buffer per task.
+    """
+    if ties_by_position:
+        ordered = with_arrival_order(feed, position)
+    else:
+        ordered = feed.withColumn("_order", ntz_micros("loaded_at"))
+    ordered = ordered.withColumn("_row_id", F.xxhash64(*[F.col(c) for c in position]))
+    h1, h2 = _body_hashes()
+    first_of = [F.min_by(c, "_order").alias(c) for c in FEED_COLUMNS if c != "fact_sales_key"]
+    return (ordered.groupBy("fact_sales_key")
+            .agg(*first_of, F.min_by("_row_id", "_order").alias("_first_id"),
+                 F.count(F.lit(1)).alias("copies"),
+                 ((F.min(h1) != F.max(h1)) | (F.min(h2) != F.max(h2))).alias("conflict")))
 
 
 def check_candidates(spark: SparkSession, candidates: DataFrame, product: DataFrame,
@@ -129,16 +170,13 @@ def published_rows(decisions: DataFrame) -> DataFrame:
 
 
 def quarantined_rows(feed: DataFrame, decisions: DataFrame,
-                     position: list[str] = ("_row_file", "_row_pos")) -> DataFrame:
+                     position: list[str] = POSITION) -> DataFrame:
     """Every feed row not published, with its reason."""
-    position = list(position)
     verdict = decisions.select("fact_sales_key", "conflict", F.col("reason").alias("_reason"),
-                               *[F.col(f"_first{c}") for c in position])
-    is_first = F.lit(True)
-    for c in position:
-        is_first = is_first & F.col(c).eqNullSafe(F.col(f"_first{c}"))
+                               "_first_id")
+    row_id = F.xxhash64(*[F.col(c) for c in position])
     reason = (F.when(F.col("conflict"), F.lit("conflict"))
-              .when(is_first, F.col("_reason"))
+              .when(row_id == F.col("_first_id"), F.col("_reason"))
               .otherwise(F.lit("duplicate")))
     return (feed.join(verdict, "fact_sales_key")
             .withColumn("reason", reason).where(F.col("reason").isNotNull())

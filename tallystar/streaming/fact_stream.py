@@ -52,7 +52,7 @@ class FactStream:
         seen = self.log.read("seen", SEEN, before=batch_id).select("fact_sales_key")
         late = rows.join(seen, "fact_sales_key", "left_semi")
         fresh = rows.join(seen, "fact_sales_key", "left_anti")
-        first = publish.first_rows(fresh).withColumn("conflict", F.lit(False))
+        first = publish.first_rows(fresh, ties_by_position=True).withColumn("conflict", F.lit(False))
         decided = materialize(publish.check_candidates(self.spark, first, *self.dims,
                                                        self.calendar))
         published = publish.published_rows(decided)
