@@ -85,14 +85,24 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
 
 # -- references ---------------------------------------------------------------------
 
-def dangling_count(child: DataFrame, column: str, parent_keys: DataFrame,
-                   parent_column: str) -> DataFrame:
-    """One row: the number of child rows whose non-null ``column`` has no parent."""
-    per_key = (child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("_k"))
-               .agg(F.count(F.lit(1)).alias("_n")))
-    parents = parent_keys.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull())
-    missing = per_key.join(parents, "_k", "left_anti")
-    return missing.agg(F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("violations"))
+def dangling_counts(child: DataFrame, specs: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """``_kind`` and ``violations`` for every spec (child column, parent, parent column).
+
+    One pass over the child: each row contributes a tagged (column, key)
+    pair per checked column, reduced to counts per distinct pair by partial
+    aggregation; one anti join against the tagged parent keys keeps the
+    dangling pairs, whose counts are summed per column. Checks without a
+    dangling key are absent (callers fill zeros).
+    """
+    pairs = F.array(*[F.struct(F.lit(i).alias("_kind"), F.col(c).cast("long").alias("_k"))
+                      for i, (c, _, _) in enumerate(specs)])
+    per_key = (child.select(F.inline(pairs)).where(F.col("_k").isNotNull())
+               .groupBy("_kind", "_k").agg(F.count(F.lit(1)).alias("_n")))
+    parents = reduce(lambda a, b: a.unionByName(b), [
+        p.select(F.lit(i).alias("_kind"), F.col(pc).cast("long").alias("_k"))
+        for i, (_, p, pc) in enumerate(specs)]).where(F.col("_k").isNotNull())
+    return (per_key.join(parents, ["_kind", "_k"], "left_anti")
+            .groupBy("_kind").agg(F.sum("_n").cast("bigint").alias("violations")))
 
 
 def check_references(spark: SparkSession, tables: dict[str, DataFrame],
@@ -101,10 +111,14 @@ def check_references(spark: SparkSession, tables: dict[str, DataFrame],
     parents = dict(tables)
     parents["dim_date"] = calendar.frame(spark).select("date_key")
     frames = []
-    for child, col, parent, pcol in FOREIGN_KEYS:
-        frames.append(dangling_count(tables[child], col, parents[parent], pcol)
-                      .select(F.lit(child).alias("table_name"), F.lit(col).alias("column_name"),
-                              "violations"))
+    for child in dict.fromkeys(c for c, _, _, _ in FOREIGN_KEYS):
+        fks = [(col, parent, pcol) for c, col, parent, pcol in FOREIGN_KEYS if c == child]
+        specs = spark.createDataFrame([(i, child, col) for i, (col, _, _) in enumerate(fks)],
+                                      "_kind int, table_name string, column_name string")
+        counts = dangling_counts(tables[child], [(col, parents[p], pc) for col, p, pc in fks])
+        frames.append(F.broadcast(specs).join(counts, "_kind", "left").select(
+            "table_name", "column_name", F.coalesce("violations", F.lit(0)).cast("bigint")
+            .alias("violations")))
     return _union(frames)
 
 
