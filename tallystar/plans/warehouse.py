@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -146,19 +147,34 @@ class WarehouseBuild:
             return publish.quarantined_rows(r.feed, self._decided()), {}
         raise ValueError(step)
 
-    def run(self, stop_after: str | None = None) -> dict:
-        """Run the remaining steps and publish; returns the manifest."""
+    def _run_step(self, step: str) -> str:
+        df, options = self._compute(step)
+        # Each attempt writes a fresh folder: an attempt that stopped half way
+        # leaves a folder no marker points to, which readers never see.
+        version = f"{self.build_id}-{uuid.uuid4().hex[:8]}"
+        path = self.wh.write_table(step, df, version=version, **options)
+        fs.write_text(self.spark, self._marker(step), json.dumps({"path": path}))
+        return path
+
+    def run(self, stop_after: str | None = None, parallel_steps: int = 4) -> dict:
+        """Run the remaining steps and publish; returns the manifest.
+
+        The dimension steps are independent small jobs, so they are submitted
+        from a thread pool and Spark runs them side by side; the fact steps
+        follow. With ``stop_after`` every step runs in order and the build
+        stops right after that step has been recorded.
+        """
         done = self.done_steps()
-        for step in STEPS:
-            if step in done:
-                continue
-            df, options = self._compute(step)
-            # Each attempt writes a fresh folder: an attempt that stopped half way
-            # leaves a folder no marker points to, which readers never see.
-            version = f"{self.build_id}-{uuid.uuid4().hex[:8]}"
-            path = self.wh.write_table(step, df, version=version, **options)
-            fs.write_text(self.spark, self._marker(step), json.dumps({"path": path}))
-            done[step] = path
+        todo = [s for s in STEPS if s not in done]
+        dims = [s for s in todo if s.startswith("dim_")]
+        if stop_after is None and parallel_steps > 1 and len(dims) > 1:
+            with ThreadPoolExecutor(max_workers=parallel_steps) as pool:
+                futures = {step: pool.submit(self._run_step, step) for step in dims}
+                for step, fut in futures.items():
+                    done[step] = fut.result()
+            todo = [s for s in todo if s not in dims]
+        for step in todo:
+            done[step] = self._run_step(step)
             if stop_after == step:
                 raise BuildInterrupted(step)
         if self._decisions is not None:

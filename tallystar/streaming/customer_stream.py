@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from tallystar.operators import loading
 from tallystar.schema import CUSTOMER_ATTRIBUTES, CUSTOMER_UPDATES, DIM_CUSTOMER
-from tallystar.session import materialize
 from tallystar.streaming.batches import BatchLog
 
 
@@ -49,7 +48,7 @@ class CustomerStream:
         changes = latest_per_key(batch).drop("updated_at")
         merged = loading.upsert(self.current(before=batch_id), changes, ["customer_id"],
                                 CUSTOMER_ATTRIBUTES, "customer_key")
-        self.log.write("dim_customer", batch_id, materialize(merged))
+        self.log.write("dim_customer", batch_id, merged)
         self.log.commit(batch_id)
 
     def run(self, source: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:

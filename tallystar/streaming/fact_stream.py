@@ -14,6 +14,7 @@ ends with the same tables and no row twice.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,7 +24,6 @@ from tallystar.functions.money import revenue
 from tallystar.operators.calendar import Calendar
 from tallystar.plans import publish
 from tallystar.schema import FACT_FEED, FACT_PUBLISHED, REVENUE
-from tallystar.session import materialize
 from tallystar.streaming.batches import BatchLog
 
 SEEN = T.StructType([T.StructField("fact_sales_key", T.LongType())])
@@ -47,22 +47,35 @@ class FactStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
-        rows = materialize(batch.withColumn("_row_file", F.lit(f"{batch_id:020d}"))
-                           .withColumn("_row_pos", F.monotonically_increasing_id()))
-        seen = self.log.read("seen", SEEN, before=batch_id).select("fact_sales_key")
-        late = rows.join(seen, "fact_sales_key", "left_semi")
-        fresh = rows.join(seen, "fact_sales_key", "left_anti")
-        first = publish.first_rows(fresh, ties_by_position=True).withColumn("conflict", F.lit(False))
-        decided = materialize(publish.check_candidates(self.spark, first, *self.dims,
-                                                       self.calendar))
+        # Persisted, not checkpointed: a replayed batch reads the same source
+        # files, so lost blocks and whole replays recompute the same rows.
+        rows = (batch.withColumn("_row_file", F.lit(f"{batch_id:020d}"))
+                .withColumn("_row_pos", F.monotonically_increasing_id())
+                .persist(StorageLevel.MEMORY_AND_DISK))
+        if any(b < batch_id for b in self.log.committed()):
+            seen = self.log.read("seen", SEEN, before=batch_id).select("fact_sales_key")
+            late = rows.join(seen, "fact_sales_key", "left_semi")
+            fresh = rows.join(seen, "fact_sales_key", "left_anti")
+        else:
+            late, fresh = rows.limit(0), rows
+        first = (publish.first_rows(fresh, ties_by_position=True)
+                 .withColumn("conflict", F.lit(False)).persist(StorageLevel.MEMORY_AND_DISK))
+        decided = publish.check_candidates(self.spark, first, *self.dims, self.calendar)
+        decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
         published = publish.published_rows(decided)
         quarantined = publish.quarantined_rows(fresh, decided).unionByName(
             late.select(*publish.QUARANTINE_COLUMNS[:-1]).withColumn("reason", F.lit("duplicate")))
-        self.log.write("fact", batch_id, published, partition_by=["month_key"])
+        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        self.log.write("fact", batch_id,
+                       published.repartitionByRange(parts, "month_key", "date_key")
+                       .sortWithinPartitions("month_key", "date_key", "customer_key"),
+                       partition_by=["month_key"])
         self.log.write("quarantine", batch_id, quarantined)
         self.log.write("seen", batch_id, decided.select("fact_sales_key"))
         self.log.write("daily", batch_id, self._daily_snapshot(batch_id))
         self.log.commit(batch_id)
+        for df in (decided, first, rows):
+            df.unpersist()
 
     def _daily_snapshot(self, batch_id: int) -> DataFrame:
         added = (self.spark.read.schema(FACT_PUBLISHED).parquet(self.log.folder("fact", batch_id))
@@ -76,7 +89,7 @@ class FactStream:
         merged = prior.unionByName(added).groupBy("full_date").agg(
             revenue(F.sum("revenue")).alias("revenue"),
             F.sum("sale_rows").cast("bigint").alias("sale_rows"))
-        return materialize(merged)
+        return merged.coalesce(1)
 
     # -- running ----------------------------------------------------------------------
     def run(self, source: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
