@@ -343,7 +343,9 @@ def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
                           partition_by=["month_key"], sort_within=["date_key", "customer_key"])
     publish.release(decided)
     wh.publish({"fact_sales": path})
-    return (wh.read("fact_sales").groupBy("month_key")
+    view = f"fact_sales_{path.rstrip('/').split('/')[-1].replace('-', '_')}"
+    wh.spark.read.parquet(path).createOrReplaceTempView(view)
+    return (spark.table(view).groupBy("month_key")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  money.revenue(F.sum("sales_amount")).alias("revenue")))
 

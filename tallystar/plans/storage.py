@@ -112,3 +112,20 @@ class Warehouse:
             return False
         return all(t in cur["tables"] and fs.exists(self.spark, cur["tables"][t] + "/_SUCCESS")
                    for t in tables)
+
+    def register(self, prefix: str = "") -> dict[str, str]:
+        """Register every table of the current release as a temporary view.
+
+        The views read the exact table versions of the release, so ad hoc
+        ``spark.sql`` queries see one consistent version. Returns view name to
+        path.
+        """
+        cur = self.current()
+        if cur is None:
+            raise FileNotFoundError(f"no published warehouse under {self.root}")
+        views = {}
+        for table, path in cur["tables"].items():
+            name = f"{prefix}{table}"
+            self.spark.read.parquet(path).createOrReplaceTempView(name)
+            views[name] = path
+        return views

@@ -15,6 +15,7 @@ T0 = dt.datetime(2024, 7, 1, 8, 0)
 
 @pytest.fixture(scope="module")
 def star(spark):
+    # Made-up places, people, products and sales for the test.
     region = spark.createDataFrame([(1, "Land", "A", "Alpha", "West"),
                                     (2, "Land", "B", "Beta", "South"),
                                     (3, "Land", "C", "Gamma", None)], DIM_REGION)

@@ -16,6 +16,7 @@ def test_dense_rank_is_global_and_partition_independent(spark):
 
 
 def test_insert_missing_channels(spark):
+    # Made-up channel and city names for the test.
     target = spark.createDataFrame([(1, "Web"), (2, "Store")], DIM_CHANNEL)
     source = spark.createDataFrame([("web ",), ("STORE",), ("Kiosk",), ("Kiosk",), (" Kiosk",),
                                     ("App\t",), ("App",)], CHANNEL_NAMES)
