@@ -334,6 +334,17 @@ def quarantine_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("fact_quarantine")
 
 
+def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Rows the fact load rejects, counted per reason and sale month."""
+    t = Tables(spark, root)
+    decided = _decisions(spark, t)
+    summary = publish.quarantine_summary(publish.quarantined_rows(t.feed(), decided))
+    summary = summary.persist()
+    summary.count()
+    publish.release(decided)
+    return summary
+
+
 def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
     """Store the published fact by month and report each month folder's rows and revenue."""
     t = Tables(spark, root)

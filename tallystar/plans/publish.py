@@ -268,6 +268,25 @@ FROM ({STREAM_FACT_APPEND_SQL}) GROUP BY 1
 """
 
 
+def quarantine_summary(quarantined: DataFrame) -> DataFrame:
+    """Rejected feed rows per reason and sale month, with their first and last arrival.
+
+    Rows whose day is not a real date keep their ``date_key`` month; null
+    days form their own group.
+    """
+    return (quarantined.groupBy("reason", month_key_of("date_key").alias("month_key"))
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 F.min("loaded_at").alias("first_loaded_at"),
+                 F.max("loaded_at").alias("last_loaded_at")))
+
+
+QUARANTINE_SUMMARY_SQL = f"""
+SELECT reason, CAST(date_key // 100 AS INTEGER) AS month_key, CAST(count(*) AS BIGINT) AS rows,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM ({QUARANTINE_FACT_SALES_SQL}) GROUP BY 1, 2
+"""
+
+
 def default_discount(feed: DataFrame) -> DataFrame:
     """Load sale lines from a feed that may omit the discount column.
 

@@ -196,6 +196,9 @@ class WarehouseBuild:
                   ("fact_sales", "dim_customer", "dim_product", "dim_region", "dim_channel")}
         findings = quality.validate_warehouse(self.spark, tables, self.calendar)
         quality.enforce(findings.where(F.col("table_name") == "fact_sales"), log=self.log)
+        for r in findings.where(F.col("table_name") != "fact_sales").limit(20).collect():
+            self.log(f"dimension finding: {r['check_name']} {r['table_name']} "
+                     f"{r['subject']} = {r['violations']}")
 
 
 def table_counts_of(wh: Warehouse) -> DataFrame:

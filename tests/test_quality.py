@@ -25,6 +25,7 @@ CASES = [
     ("assign_customer_keys", jobs.assign_customer_keys, warehouse.ASSIGN_CUSTOMER_KEYS_SQL),
     ("publish_fact_sales", jobs.publish_fact_sales, publish.PUBLISH_FACT_SALES_SQL),
     ("quarantine_fact_sales", jobs.quarantine_fact_sales, publish.QUARANTINE_FACT_SALES_SQL),
+    ("quarantine_summary", jobs.quarantine_summary, publish.QUARANTINE_SUMMARY_SQL),
 ]
 
 # Loads that must refuse a source holding one natural key twice (the odd copy has such rows).
