@@ -474,8 +474,13 @@ def generate_sales(spark: SparkSession, root: str, n: int = 1_000_000, seed: int
 # -- streams -------------------------------------------------------------------------------------
 
 def _stream_fact(spark: SparkSession, root: str) -> fact_stream.FactStream:
+    """Run (or resume) the continuous fact load of ``root`` in its shared state folder.
+
+    A second call restarts the stream from its checkpoint: files already
+    processed are skipped and the committed tables are read as they are.
+    """
     t = Tables(spark, root)
-    state = new_run_dir(spark, "fact-stream")
+    state = work_dir(spark, "fact-stream", _source_digest(root))
     stream = fact_stream.FactStream(spark, state, t["dim_product"], t["dim_customer"],
                                     t["dim_region"], t["dim_channel"], standard_calendar())
     stream.run(stream_path(spark, root, "fact_sales"), state + "/_checkpoint")
