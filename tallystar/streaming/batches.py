@@ -2,17 +2,18 @@
 
 Structured Streaming records source progress in its checkpoint and replays
 an unfinished micro-batch after a restart (at-least-once delivery to
-``foreachBatch``). To turn that into exactly-once results every output of
-batch ``N`` is written to its own folder ``<table>/batch=N`` in overwrite
-mode, so a replay replaces the partial output instead of adding to it, and a
-commit marker ``commits/N.json`` is written last. Readers only read the
-folders of committed batches, and a batch that finds its own marker does
-nothing.
+``foreachBatch``). To turn that into exactly-once results every attempt at
+batch ``N`` writes its outputs to new folders ``<table>/batch=N/attempt=<id>``
+and, last, a commit marker ``commits/N.json`` naming its attempt. Readers only
+read the attempt a marker names, so output of an attempt that stopped before
+committing is never seen, nothing is overwritten or deleted, and a batch that
+finds its own marker does nothing.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -26,6 +27,7 @@ class BatchLog:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempts: dict[int, str] = {}
 
     def _marker(self, batch_id: int) -> str:
         return f"{self.root}/commits/{batch_id:020d}.json"
@@ -37,15 +39,27 @@ class BatchLog:
     def is_committed(self, batch_id: int) -> bool:
         return fs.exists(self.spark, self._marker(batch_id))
 
+    def begin(self, batch_id: int) -> str:
+        """Start a new attempt at ``batch_id``; its outputs go to fresh folders."""
+        attempt = uuid.uuid4().hex
+        self._attempts[batch_id] = attempt
+        return attempt
+
     def commit(self, batch_id: int, info: dict | None = None) -> None:
-        fs.write_text(self.spark, self._marker(batch_id), json.dumps(info or {}))
+        body = dict(info or {})
+        body["attempt"] = self._attempts[batch_id]
+        fs.write_text(self.spark, self._marker(batch_id), json.dumps(body))
+
+    def committed_attempt(self, batch_id: int) -> str:
+        return json.loads(fs.read_text(self.spark, self._marker(batch_id)))["attempt"]
 
-    def folder(self, table: str, batch_id: int) -> str:
-        return f"{self.root}/{table}/batch={batch_id}"
+    def folder(self, table: str, batch_id: int, attempt: str | None = None) -> str:
+        attempt = attempt or self._attempts.get(batch_id) or self.committed_attempt(batch_id)
+        return f"{self.root}/{table}/batch={batch_id}/attempt={attempt}"
 
     def write(self, table: str, batch_id: int, df: DataFrame,
               partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.folder(table, batch_id))
@@ -58,10 +72,11 @@ class BatchLog:
             ids = [b for b in ids if b < before]
         if only is not None:
             ids = [b for b in ids if b == only]
-        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-        paths = [self.folder(table, b) for b in ids
-                 if fs.exists(self.spark, self.folder(table, b))]
+        full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()),
+                                                   T.StructField("attempt", T.StringType())])
+        paths = [self.folder(table, b, self.committed_attempt(b)) for b in ids]
+        paths = [p for p in paths if fs.exists(self.spark, p)]
         if not paths:
-            return self.spark.createDataFrame([], full)
+            return self.spark.createDataFrame([], full).drop("attempt")
         return (self.spark.read.schema(full).option("basePath", f"{self.root}/{table}")
-                .parquet(*paths))
+                .parquet(*paths).drop("attempt"))

@@ -45,6 +45,7 @@ class CustomerStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
+        self.log.begin(batch_id)
         changes = latest_per_key(batch).drop("updated_at")
         merged = loading.upsert(self.current(before=batch_id), changes, ["customer_id"],
                                 CUSTOMER_ATTRIBUTES, "customer_key")

@@ -9,7 +9,8 @@ with its reason, and the key is recorded as decided. The daily revenue table
 is a snapshot per batch: the previous snapshot plus the batch's published
 sums per day, so late rows update their day whatever their delay. All batch
 outputs follow :mod:`tallystar.streaming.batches`, so a restart at any point
-ends with the same tables and no row twice.
+ends with the same tables and no row twice. Source files are treated as
+immutable once landed, as a file stream source requires.
 """
 
 from __future__ import annotations
@@ -47,6 +48,7 @@ class FactStream:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.log.is_committed(batch_id):
             return
+        self.log.begin(batch_id)
         # Persisted, not checkpointed: a replayed batch reads the same source
         # files, so lost blocks and whole replays recompute the same rows.
         rows = (batch.withColumn("_row_file", F.lit(f"{batch_id:020d}"))
