@@ -26,18 +26,18 @@ _SUMMARY = T.StructType([T.StructField("item", T.LongType()),
 
 def _summarise(k: int, column: str):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters: dict[int, int] = {}
+        counters = pd.Series(dtype="int64")
         rows = 0
         for batch in batches:
             values = batch[column]
             rows += len(values)
-            for item, c in values.dropna().astype("int64").value_counts().items():
-                counters[item] = counters.get(item, 0) + int(c)
+            counts = values.dropna().astype("int64").value_counts()
+            counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {i: c - cut for i, c in counters.items() if c > cut}
-        out = pd.DataFrame({"item": list(counters.keys()), "count": list(counters.values()),
-                            "is_total": [False] * len(counters)})
+                cut = int(counters.nlargest(k + 1).iloc[-1])
+                counters = counters[counters > cut] - cut
+        out = pd.DataFrame({"item": counters.index.astype("int64"),
+                            "count": counters.to_numpy(dtype="int64"), "is_total": False})
         total = pd.DataFrame({"item": [None], "count": [rows], "is_total": [True]})
         yield pd.concat([out, total], ignore_index=True).astype(
             {"item": "Int64", "count": "int64", "is_total": bool})

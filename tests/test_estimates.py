@@ -109,3 +109,22 @@ def test_region_fill_for_customers_and_sales(spark, data_dir):
         own = {cust_region.get(c) for c in customers}
         if len(customers) == 1 and own <= known:
             assert {r["region_key"]} == own
+
+
+def test_heavy_customers_and_daily_buyers_on_the_feed(spark, mid_root):
+    fact = Tables(spark, mid_root)["fact_sales"]
+    n = fact.count()
+    exact = {r[0]: r[1] for r in fact.groupBy("customer_key").count().collect()}
+    got = {r[0]: r[1] for r in estimates.approx_heavy_customers(fact).collect()}
+    for key, c in exact.items():
+        if c >= 0.01 * n:
+            assert key in got and abs(got[key] - c) <= 0.001 * n
+        if c < 0.009 * n:
+            assert key not in got
+    daily = {r[0]: r[1] for r in
+             estimates.approx_distinct_buyers_daily(spark, fact, jobs.standard_calendar()).collect()}
+    cal = jobs.standard_calendar().frame(spark).select("date_key", "full_date")
+    truth = {r[0]: r[1] for r in fact.join(cal, "date_key").groupBy("full_date")
+             .agg(F.countDistinct("customer_key")).collect()}
+    assert daily.keys() == truth.keys()
+    assert all(abs(daily[d] - truth[d]) <= 0.05 * truth[d] for d in truth)
