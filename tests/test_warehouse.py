@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import tempfile
 
@@ -86,3 +87,16 @@ def test_month_read_touches_only_its_folder(spark, small_root, reference_build):
     assert files_read == len([f for f in os.listdir(folder) if f.endswith(".parquet")])
     assert "PartitionFilters" in query.executedPlan().toString()
     assert month.count() == fact.where(F.col("date_key").between(20260501, 20260531)).count()
+
+
+def test_release_views_serve_ad_hoc_sql(spark, small_root, reference_build):
+    views = Warehouse(spark, reference_build[0]).register(prefix="wh_")
+    assert set(views) >= {f"wh_{t}" for t in WAREHOUSE_TABLES}
+    top = spark.sql("""
+        SELECT p.category, SUM(f.sales_amount) AS revenue
+        FROM wh_fact_sales f JOIN wh_dim_product p ON p.product_key = f.product_key
+        JOIN wh_dim_date d ON d.date_key = f.date_key
+        WHERE d.full_date >= date_sub(:anchor, :days)
+        GROUP BY p.category ORDER BY revenue DESC""", args={"anchor": dt.date(2026, 6, 30), "days": 90})
+    published = rows_of_spark(jobs.category_revenue_recent(spark, small_root))
+    assert {r[0] for r in rows_of_spark(top)} <= {r[0] for r in published}
