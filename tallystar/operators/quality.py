@@ -47,10 +47,12 @@ def _count_where(conditions: list[Column]) -> list[Column]:
 
 # -- required columns ---------------------------------------------------------
 
-def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
+def check_not_null(tables: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     """Null count of every required column, zeros included."""
     frames = []
     for table, cols in REQUIRED_COLUMNS.items():
+        if only is not None and table not in only:
+            continue
         counts = tables[table].agg(*_count_where([F.col(c).isNull() for c in cols]))
         frames.append(_unpivot(counts, cols, "column_name", "null_count", table_name=table))
     return _union(frames).select("table_name", "column_name", "null_count")
@@ -58,7 +60,7 @@ def check_not_null(tables: dict[str, DataFrame]) -> DataFrame:
 
 # -- uniqueness --------------------------------------------------------------------
 
-def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
+def check_unique(tables: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     """Every key value held by more than one row, with its number of rows.
 
     Surrogate keys compare exactly; text natural keys compare lower-cased
@@ -67,6 +69,7 @@ def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
     frames = []
     specs = [(t, cols, False) for t, cols in PRIMARY_KEYS.items()]
     specs += [(t, cols, True) for t, cols in NATURAL_KEYS.items()]
+    specs = [spec for spec in specs if only is None or spec[0] in only]
     for table, cols, natural in specs:
         df = tables[table]
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
@@ -106,12 +109,14 @@ def dangling_counts(child: DataFrame, specs: list[tuple[str, DataFrame, str]]) -
 
 
 def check_references(spark: SparkSession, tables: dict[str, DataFrame],
-                     calendar: Calendar) -> DataFrame:
+                     calendar: Calendar, only: set[str] | None = None) -> DataFrame:
     """Six rows: dangling references of the fact's five keys and the customer's region."""
     parents = dict(tables)
     parents["dim_date"] = calendar.frame(spark).select("date_key")
     frames = []
     for child in dict.fromkeys(c for c, _, _, _ in FOREIGN_KEYS):
+        if only is not None and child not in only:
+            continue
         fks = [(col, parent, pcol) for c, col, parent, pcol in FOREIGN_KEYS if c == child]
         specs = spark.createDataFrame([(i, child, col) for i, (col, _, _) in enumerate(fks)],
                                       "_kind int, table_name string, column_name string")
@@ -141,14 +146,18 @@ def check_rules(fact: DataFrame) -> DataFrame:
 
 # -- declared types ------------------------------------------------------------------------
 
-def check_types(tables: dict[str, DataFrame]) -> DataFrame:
+def check_types(tables: dict[str, DataFrame], only: set[str] | None = None) -> DataFrame:
     """Values longer than the declared text length or outside the integer range."""
     frames = []
     for table, lengths in MAX_LENGTHS.items():
+        if only is not None and table not in only:
+            continue
         cols = list(lengths)
         counts = tables[table].agg(*_count_where([F.length(c) > n for c, n in lengths.items()]))
         frames.append(_unpivot(counts, cols, "column_name", "violations", table_name=table))
     for table, ranges in INTEGER_RANGES.items():
+        if only is not None and table not in only:
+            continue
         cols = list(ranges)
         conds = [(F.col(c) < lo) | (F.col(c) > hi) for c, (lo, hi) in ranges.items()]
         counts = tables[table].agg(*_count_where(conds))
@@ -170,29 +179,36 @@ FINDING_COLUMNS = ["check_name", "table_name", "subject", "violations", "blockin
 
 
 def validate_warehouse(spark: SparkSession, tables: dict[str, DataFrame], calendar: Calendar,
-                       minimum: int = MIN_FACT_ROWS) -> DataFrame:
-    """Every non-zero finding of all checks; only the volume warning is not blocking."""
+                       minimum: int = MIN_FACT_ROWS, only: set[str] | None = None) -> DataFrame:
+    """Every non-zero finding of all checks; only the volume warning is not blocking.
+
+    ``only`` restricts the checks to findings of the named tables (their
+    references are still resolved against every table).
+    """
     def shape(df, check, subject, count, blocking=True):
         return df.select(F.lit(check).alias("check_name"), "table_name",
                          subject.alias("subject"), F.col(count).cast("bigint").alias("violations"),
                          F.lit(blocking).alias("blocking"))
 
-    nn = check_not_null(tables).where(F.col("null_count") > 0)
-    refs = check_references(spark, tables, calendar).where(F.col("violations") > 0)
-    rules = check_rules(tables["fact_sales"]).where(F.col("violations") > 0).withColumn(
-        "table_name", F.lit("fact_sales"))
-    types = check_types(tables).where(F.col("violations") > 0)
-    uniq = check_unique(tables)
-    vol = check_min_rows(tables["fact_sales"], minimum).where("warning").withColumn(
-        "table_name", F.lit("fact_sales"))
-    return _union([
-        shape(nn, "not_null", F.col("column_name"), "null_count"),
-        shape(refs, "references", F.col("column_name"), "violations"),
-        shape(rules, "rules", F.col("rule_name"), "violations"),
-        shape(types, "types", F.col("column_name"), "violations"),
-        shape(uniq, "unique", F.concat_ws(" = ", "key_name", "key_value"), "occurrences"),
-        shape(vol, "min_rows", F.lit("row_count"), "row_count", blocking=False),
-    ])
+    frames = [
+        shape(check_not_null(tables, only).where(F.col("null_count") > 0), "not_null",
+              F.col("column_name"), "null_count"),
+        shape(check_references(spark, tables, calendar, only).where(F.col("violations") > 0),
+              "references", F.col("column_name"), "violations"),
+        shape(check_types(tables, only).where(F.col("violations") > 0), "types",
+              F.col("column_name"), "violations"),
+        shape(check_unique(tables, only), "unique",
+              F.concat_ws(" = ", "key_name", "key_value"), "occurrences"),
+    ]
+    if only is None or "fact_sales" in only:
+        fact = tables["fact_sales"]
+        rules = check_rules(fact).where(F.col("violations") > 0).withColumn(
+            "table_name", F.lit("fact_sales"))
+        vol = check_min_rows(fact, minimum).where("warning").withColumn(
+            "table_name", F.lit("fact_sales"))
+        frames += [shape(rules, "rules", F.col("rule_name"), "violations"),
+                   shape(vol, "min_rows", F.lit("row_count"), "row_count", blocking=False)]
+    return _union(frames)
 
 
 class ValidationError(RuntimeError):
