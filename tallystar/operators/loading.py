@@ -33,8 +33,11 @@ def assert_unique_keys(source: DataFrame, key_cols: list[str], what: str) -> Non
     dupes = (with_natural_key(source, key_cols).groupBy("_nk").agg(F.count(F.lit(1)).alias("n"))
              .where(F.col("n") > 1).limit(5).collect())
     if dupes:
+        key = dupes[0]["_nk"]
+        shown = " | ".join(str(v) for v in key) if isinstance(key, tuple) else str(key)
         raise DuplicateSourceKeyError(
-            f"{what}: {len(dupes)}+ natural keys appear more than once, e.g. {dupes[0]['_nk']}")
+            f"{what}: {len(dupes)}+ natural keys of {', '.join(key_cols)} appear more than once, "
+            f"e.g. {shown!r}")
 
 
 def assign_keys(new_rows: DataFrame, existing: DataFrame, key_col: str,
