@@ -33,12 +33,14 @@ LOAD_DAY = dt.date(2026, 6, 30)
 
 
 def standard_calendar(load_day: dt.date = LOAD_DAY) -> Calendar:
+    """The calendar of a load: every day from its first day to the load day."""
     return Calendar(CALENDAR_START, load_day)
 
 
 # -- the reporter's seven reports and the three ad hoc samples ---------------------
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row count of each warehouse table; the calendar counts its days."""
     t = Tables(spark, root)
     return reports.table_counts(spark, {n: t[n] for n in (
         "dim_region", "dim_customer", "dim_product", "dim_channel", "fact_sales")},
@@ -46,50 +48,59 @@ def table_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_sales_count(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """Sale lines on calendar days of the last `days` days before the calendar's end."""
     t = Tables(spark, root)
     return reports.recent_sales_count(spark, t["fact_sales"], standard_calendar(), days)
 
 
 def category_revenue_recent(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+    """Revenue by category over the calendar's trailing period, highest first."""
     t = Tables(spark, root)
     return reports.category_revenue(spark, t["fact_sales"], t["dim_product"],
                                     standard_calendar(), days)
 
 
 def category_revenue_all_time(spark: SparkSession, root: str) -> DataFrame:
+    """All-time revenue by category, highest first; dates are not checked."""
     t = Tables(spark, root)
     return reports.category_revenue(spark, t["fact_sales"], t["dim_product"])
 
 
 def category_revenue_as_of(spark: SparkSession, root: str,
                            as_of: dt.date = dt.date(2026, 5, 15), days: int = 90) -> DataFrame:
+    """Revenue by category from `days` before `as_of` to the calendar's end."""
     t = Tables(spark, root)
     return reports.category_revenue(spark, t["fact_sales"], t["dim_product"],
                                     standard_calendar(), days, as_of=as_of)
 
 
 def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The `k` largest all-time spenders with name and segment."""
     t = Tables(spark, root)
     return reports.top_customers(t["fact_sales"], t["dim_customer"], k, with_segment=True)
 
 
 def top_customers_brief(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The `k` largest all-time spenders by id and name only."""
     t = Tables(spark, root)
     return reports.top_customers(t["fact_sales"], t["dim_customer"], k, with_segment=False)
 
 
 def channel_mix(spark: SparkSession, root: str) -> DataFrame:
+    """All-time revenue by region group (the sale's own region) and channel."""
     t = Tables(spark, root)
     return reports.channel_mix(t["fact_sales"], t["dim_region"], t["dim_channel"])
 
 
 def daily_revenue_recent(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+    """Revenue per day for the calendar's last day and the days before it."""
     t = Tables(spark, root)
     return reports.daily_revenue(spark, t["fact_sales"], standard_calendar(), days)
 
 
 def daily_revenue_as_of(spark: SparkSession, root: str,
                         as_of: dt.date = dt.date(2026, 6, 15), days: int = 30) -> DataFrame:
+    """Revenue per day from `days` before `as_of` to the calendar's end."""
     t = Tables(spark, root)
     return reports.daily_revenue(spark, t["fact_sales"], standard_calendar(), days, as_of=as_of)
 
@@ -97,94 +108,112 @@ def daily_revenue_as_of(spark: SparkSession, root: str,
 # -- further analytics ------------------------------------------------------------------
 
 def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, units and lines by calendar month and category."""
     t = Tables(spark, root)
     return analytics.monthly_category_revenue(spark, t["fact_sales"], t["dim_product"],
                                               standard_calendar())
 
 
 def revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue by year and quarter with yearly subtotals and a grand total."""
     t = Tables(spark, root)
     return analytics.revenue_by_quarter(spark, t["fact_sales"], standard_calendar())
 
 
 def weekend_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Weekend against weekday revenue, lines and active days per channel."""
     t = Tables(spark, root)
     return analytics.weekend_revenue(spark, t["fact_sales"], t["dim_channel"],
                                      standard_calendar())
 
 
 def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue, lines and distinct buyers per customer segment."""
     t = Tables(spark, root)
     return analytics.segment_revenue(t["fact_sales"], t["dim_customer"])
 
 
 def brand_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and units by category and brand; a null brand is its own group."""
     t = Tables(spark, root)
     return analytics.brand_revenue(t["fact_sales"], t["dim_product"])
 
 
 def top_products(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+    """The `k` products with the largest revenue, ranked."""
     t = Tables(spark, root)
     return analytics.top_products(t["fact_sales"], t["dim_product"], k)
 
 
 def customer_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+    """First and last purchase day, active days, lines and spend per customer."""
     t = Tables(spark, root)
     return analytics.customer_purchase_summary(spark, t["fact_sales"], standard_calendar())
 
 
 def region_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and lines per stored region row, from the sale's own region."""
     t = Tables(spark, root)
     return analytics.region_revenue(t["fact_sales"], t["dim_region"])
 
 
 def channel_daily_revenue(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+    """Revenue and lines per day and channel over the calendar's trailing days."""
     t = Tables(spark, root)
     return analytics.channel_daily_revenue(spark, t["fact_sales"], t["dim_channel"],
                                            standard_calendar(), days)
 
 
 def daily_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+    """Every calendar day's revenue with running and trailing seven-day sums."""
     t = Tables(spark, root)
     return analytics.daily_revenue_running_total(spark, t["fact_sales"], standard_calendar())
 
 
 def product_mix_by_channel(spark: SparkSession, root: str) -> DataFrame:
+    """Each category's share of each channel's revenue."""
     t = Tables(spark, root)
     return analytics.product_mix_by_channel(t["fact_sales"], t["dim_product"], t["dim_channel"])
 
 
 def discount_impact(spark: SparkSession, root: str) -> DataFrame:
+    """Gross, net and discounted-away revenue by category and discount level."""
     t = Tables(spark, root)
     return analytics.discount_impact(t["fact_sales"], t["dim_product"])
 
 
 def new_customer_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly buyers and revenue split into first-time and returning customers."""
     t = Tables(spark, root)
     return analytics.new_customer_revenue_monthly(spark, t["fact_sales"], standard_calendar())
 
 
 def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
+    """Customers holding at least 1% of all lines, with line and revenue shares."""
     t = Tables(spark, root)
     return analytics.customer_concentration(t["fact_sales"])
 
 
 def revenue_total(spark: SparkSession, root: str) -> DataFrame:
+    """All lines, priced lines and total amount, to reconcile the reports."""
     t = Tables(spark, root)
     return analytics.revenue_total(t["fact_sales"])
 
 
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Lines, late lines and the largest delay per sale month."""
     t = Tables(spark, root)
     return analytics.late_arrivals(spark, t["fact_sales"], standard_calendar())
 
 
 def price_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Products sold at a price other than their current list price."""
     t = Tables(spark, root)
     return analytics.price_drift(t["fact_sales"], t["dim_product"])
 
 
 def region_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Customers whose sales were booked to a region other than their current one."""
     t = Tables(spark, root)
     return analytics.region_drift(t["fact_sales"], t["dim_customer"])
 
@@ -197,54 +226,66 @@ def _warehouse_tables(t: Tables) -> dict[str, DataFrame]:
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Null count of every required column of the warehouse tables."""
     return quality.check_not_null(_warehouse_tables(Tables(spark, root)))
 
 
 def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    """Primary and natural key values held by more than one row."""
     return quality.check_unique(_warehouse_tables(Tables(spark, root)))
 
 
 def check_references(spark: SparkSession, root: str) -> DataFrame:
+    """Dangling references of the fact's keys and the customer's region."""
     return quality.check_references(spark, _warehouse_tables(Tables(spark, root)),
                                     standard_calendar())
 
 
 def check_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Sale lines breaking the quantity, price and discount rules."""
     return quality.check_rules(Tables(spark, root)["fact_sales"])
 
 
 def check_types(spark: SparkSession, root: str) -> DataFrame:
+    """Values beyond declared text lengths or the 16-bit quantity range."""
     return quality.check_types(_warehouse_tables(Tables(spark, root)))
 
 
 def check_min_rows(spark: SparkSession, root: str, minimum: int = 600) -> DataFrame:
+    """The fact's row count and whether it is below the volume threshold."""
     return quality.check_min_rows(Tables(spark, root)["fact_sales"], minimum)
 
 
 def validate_warehouse(spark: SparkSession, root: str) -> DataFrame:
+    """Every non-zero finding of all checks, marked blocking or not."""
     return quality.validate_warehouse(spark, _warehouse_tables(Tables(spark, root)),
                                       standard_calendar())
 
 
 def fact_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Sale keys that arrived more than once and whether the copies agree."""
     return quality.fact_duplicates(Tables(spark, root)["fact_sales"], FACT_BUSINESS_COLUMNS)
 
 
 def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sale rows with a reference to an unknown day, product, customer, region or channel."""
     t = Tables(spark, root)
     return quality.orphan_sales(spark, t["fact_sales"], t["dim_product"], t["dim_customer"],
                                 t["dim_region"], t["dim_channel"], standard_calendar())
 
 
 def shared_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Emails (trimmed, lower-cased) held by more than one customer row."""
     return quality.shared_emails(Tables(spark, root)["dim_customer"])
 
 
 def customer_emails(spark: SparkSession, root: str) -> DataFrame:
+    """Each customer's standard email and whether the stored one equals it."""
     return quality.customer_emails(Tables(spark, root)["dim_customer"])
 
 
 def customer_change_report(spark: SparkSession, root: str) -> DataFrame:
+    """The attributes each incoming customer change would alter."""
     t = Tables(spark, root)
     return loading.change_report(t["dim_customer"], t["customer_updates"], ["customer_id"],
                                  CUSTOMER_ATTRIBUTES, "customer_key", "customer_id")
@@ -275,30 +316,35 @@ def _publish_one(spark: SparkSession, table: str, df: DataFrame, **options) -> D
 
 
 def load_channels(spark: SparkSession, root: str) -> DataFrame:
+    """Add missing channels from the source list; writes and returns the new version."""
     t = Tables(spark, root)
     return _publish_one(spark, "dim_channel",
                         warehouse.load_channels(t["dim_channel"], t["channel_names"]))
 
 
 def load_regions(spark: SparkSession, root: str) -> DataFrame:
+    """Upsert the city list into the region dimension; writes and returns the new version."""
     t = Tables(spark, root)
     return _publish_one(spark, "dim_region",
                         warehouse.load_regions(t["dim_region"], t["region_updates"]))
 
 
 def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Apply customer changes and new customers; writes and returns the new version."""
     t = Tables(spark, root)
     return _publish_one(spark, "dim_customer",
                         warehouse.upsert_customers(t["dim_customer"], t["customer_updates"]))
 
 
 def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Add only customers whose id is new; writes and returns the new version."""
     t = Tables(spark, root)
     return _publish_one(spark, "dim_customer",
                         warehouse.insert_new_customers(t["dim_customer"], t["customer_updates"]))
 
 
 def assign_customer_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Keys the next load gives to new customer ids."""
     t = Tables(spark, root)
     return warehouse.new_customer_keys(t["dim_customer"], t["customer_updates"])
 
@@ -397,23 +443,27 @@ def resume_warehouse_load(spark: SparkSession, root: str,
 
 def sample_customers_exact(spark: SparkSession, root: str, n: int = 1000,
                            seed: int = 3) -> DataFrame:
+    """Exactly `n` customers drawn without replacement from a seed."""
     customer = Tables(spark, root)["dim_customer"]
     return sampling.sample_exact(customer.select("customer_key", "customer_id"), n, seed,
                                  ["customer_key"])
 
 
 def random_region_lookup(spark: SparkSession, root: str, seed: int = 7) -> DataFrame:
+    """One uniformly drawn region for every customer lacking a valid region."""
     t = Tables(spark, root)
     return regions.random_region_lookup(t["dim_customer"], t["dim_region"], seed)
 
 
 def resolve_sale_region(spark: SparkSession, root: str, seed: int = 11) -> DataFrame:
+    """A region for every sale row without one: the customer's, else a drawn one."""
     t = Tables(spark, root)
     return regions.resolve_sale_region(t["fact_sales"], t["dim_customer"], t["dim_region"], seed)
 
 
 def revenue_by_category_sampled(spark: SparkSession, root: str, rate: float = 0.01,
                                 seed: int = 5) -> DataFrame:
+    """Category revenue estimated from a seeded Bernoulli sample of lines."""
     t = Tables(spark, root)
     return estimates.revenue_by_category_sampled(t.feed(), t["dim_product"], rate, seed)
 
@@ -421,37 +471,44 @@ def revenue_by_category_sampled(spark: SparkSession, root: str, rate: float = 0.
 # -- approximate analytics --------------------------------------------------------------------
 
 def approx_distinct_customers_by_category(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per category."""
     t = Tables(spark, root)
     return estimates.approx_distinct_customers_by_category(t["fact_sales"], t["dim_product"])
 
 
 def approx_distinct_buyers_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct buying customers per calendar day."""
     t = Tables(spark, root)
     return estimates.approx_distinct_buyers_daily(spark, t["fact_sales"], standard_calendar())
 
 
 def approx_sales_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile amount per category."""
     t = Tables(spark, root)
     return estimates.approx_sales_amount_quantiles(t["fact_sales"], t["dim_product"])
 
 
 def approx_heavy_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Customers holding at least 1% of all lines, from a bounded-memory sketch."""
     return estimates.approx_heavy_customers(Tables(spark, root)["fact_sales"])
 
 
 def customer_identity_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Customer rows linked through shared emails or phones, transitively."""
     return graph.customer_identity_groups(Tables(spark, root)["dim_customer"])
 
 
 # -- generation --------------------------------------------------------------------------------
 
 def generate_products(spark: SparkSession, root: str, n: int = 80, seed: int = 1) -> DataFrame:
+    """A product dimension sampled from catalog item-brand pairs."""
     t = Tables(spark, root)
     return generate.generate_products(t["catalog_items"], t["catalog_brands"], n, seed)
 
 
 def generate_customers(spark: SparkSession, root: str, n: int = 400, pool: int = 500,
                        seed: int = 1) -> DataFrame:
+    """A customer dimension from name and segment vocabularies."""
     t = Tables(spark, root)
     return generate.generate_customers(spark, t["name_parts"], t["dim_region"], n, pool, seed)
 
@@ -507,6 +564,7 @@ def stream_customer_upsert(spark: SparkSession, root: str) -> DataFrame:
 
 
 def product_sku_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Product codes recomputed from category and name rank."""
     return generate.sku_codes(Tables(spark, root)["dim_product"])
 
 
