@@ -8,14 +8,13 @@ any partitioning.
 
 from __future__ import annotations
 
-import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_key_of
-from tallystar.functions.draws import draw_index, draw_unit, hash_bits
+from tallystar.functions.draws import draw_index, draw_unit
 from tallystar.functions.money import sales_amount
 from tallystar.operators.calendar import Calendar
 from tallystar.operators.quality import derived_email

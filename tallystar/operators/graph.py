@@ -18,9 +18,7 @@ are checkpointed, so lineage stays short and a lost executor costs one round.
 
 from __future__ import annotations
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.session import materialize
@@ -36,10 +34,10 @@ def connected_groups(records: DataFrame, key_col: str, link_cols: list[str],
     nodes = materialize(records.select(F.col(key_col).alias("_key"),
                                        *[F.col(c).alias(f"_l{i}") for i, c in enumerate(link_cols)])
                         .withColumn("_label", F.col("_key")))
+    links = [f"_l{i}" for i in range(len(link_cols))]
     for _ in range(max_rounds):
-        labels = nodes
-        for i in range(len(link_cols)):
-            col = f"_l{i}"
+        labels = nodes.withColumn("_start", F.col("_label"))
+        for col in links:
             group_min = (labels.where(F.col(col).isNotNull()).groupBy(col)
                          .agg(F.min("_label").alias("_gmin")))
             labels = (labels.join(group_min, col, "left")
@@ -49,12 +47,9 @@ def connected_groups(records: DataFrame, key_col: str, link_cols: list[str],
         labels = (labels.join(jump, "_label", "left")
                   .withColumn("_label", F.least("_label", F.coalesce("_jump", "_label")))
                   .drop("_jump"))
-        labels = materialize(labels.select("_key", *[f"_l{i}" for i in range(len(link_cols))],
-                                           "_label"))
-        changed = (labels.select("_key", F.col("_label").alias("_new"))
-                   .join(nodes.select("_key", F.col("_label").alias("_old")), "_key")
-                   .where(F.col("_new") != F.col("_old")).limit(1).count())
-        nodes = labels
+        labels = materialize(labels.select("_key", *links, "_label", "_start"))
+        changed = labels.where(F.col("_label") != F.col("_start")).limit(1).count()
+        nodes = labels.drop("_start")
         if changed == 0:
             sizes = nodes.groupBy("_label").agg(F.count(F.lit(1)).alias("group_size"))
             return (nodes.join(sizes, "_label")

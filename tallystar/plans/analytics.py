@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallystar.functions.money import gross_amount, revenue, sales_amount
+from tallystar.functions.money import gross_amount, revenue
 from tallystar.operators.calendar import Calendar
 from tallystar.plans.reports import AMOUNT_SQL, CALENDAR_SQL, on_calendar, sums_by, with_amount
 
