@@ -59,3 +59,19 @@ def test_insert_new_customers_never_changes_existing(spark, small_root):
     assert new_keys == list(range(max_key + 1, max_key + 1 + len(new_keys)))
     again = warehouse.insert_new_customers(out, t["customer_updates"])
     assert again.count() == out.count()
+
+
+def test_new_keys_do_not_depend_on_partitioning(spark, mid_root):
+    from tallystar.sources.tables import Tables
+    t = Tables(spark, mid_root)
+    results = []
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for parts in ("3", "17"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            keys = warehouse.new_customer_keys(t["dim_customer"].repartition(int(parts)),
+                                               t["customer_updates"].repartition(5))
+            results.append(sorted(map(tuple, keys.collect())))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] and results[0]
