@@ -10,7 +10,7 @@ row is quarantined with the first failing reason or ``duplicate``, so
 published plus quarantined rows equal the feed.
 
 Plan. One hash aggregation per key replaces any window: the first row's
-columns are ``min_by`` over a packed arrival order and conflicts are found
+columns are ``min_by`` over the arrival order and conflicts are found
 from the minimum and maximum of row hashes, all with map-side partial
 aggregation, so a key repeated millions of times costs one buffer per task
 before the shuffle. Reference checks use :mod:`tallystar.operators.references`, which

@@ -7,7 +7,6 @@ shared storage; only a local session without it gets a fresh folder of its own.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -94,7 +93,3 @@ def materialize(df: DataFrame) -> DataFrame:
     out = persisted.checkpoint(eager=True)
     persisted.unpersist()
     return out
-
-
-def is_local_path(path: str) -> bool:
-    return path.startswith("file:") or "://" not in path and os.path.isabs(path)
