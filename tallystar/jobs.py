@@ -362,7 +362,8 @@ def publish_fact_sales(spark: SparkSession, root: str) -> DataFrame:
     decided = _decisions(spark, t)
     wh = Warehouse(spark, new_run_dir(spark, "fact-loads"))
     fact_path = wh.write_table("fact_sales", publish.published_rows(decided),
-                               partition_by=["month_key"], sort_within=["date_key", "customer_key"])
+                               partition_by=["month_key"], sort_within=["date_key", "customer_key"],
+                          unique_by=["fact_sales_key"])
     q_path = wh.write_table("fact_quarantine", publish.quarantined_rows(t.feed(), decided))
     publish.release(decided)
     wh.publish({"fact_sales": fact_path, "fact_quarantine": q_path})
@@ -397,7 +398,8 @@ def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
     wh = Warehouse(spark, new_run_dir(spark, "fact-layout"))
     decided = _decisions(spark, t)
     path = wh.write_table("fact_sales", publish.published_rows(decided),
-                          partition_by=["month_key"], sort_within=["date_key", "customer_key"])
+                          partition_by=["month_key"], sort_within=["date_key", "customer_key"],
+                          unique_by=["fact_sales_key"])
     publish.release(decided)
     wh.publish({"fact_sales": path})
     view = f"fact_sales_{path.rstrip('/').split('/')[-1].replace('-', '_')}"

@@ -43,12 +43,16 @@ class Warehouse:
 
     def write_table(self, table: str, df: DataFrame, version: str | None = None,
                     partition_by: list[str] | None = None,
-                    sort_within: list[str] | None = None) -> str:
+                    sort_within: list[str] | None = None,
+                    unique_by: list[str] | None = None) -> str:
         """Write ``df`` as a new version of ``table``; returns its path.
 
         With ``partition_by`` the rows are range-partitioned on the partition
         and sort columns, so each task writes few partition folders, and sorted
         within files by ``sort_within`` for row-group skipping on those columns.
+        ``unique_by`` names columns that make the range key unique, so even a
+        single (partition, sort) value holding a large share of the rows is
+        split over several tasks.
         """
         path = self.table_dir(table, version or new_version())
         writer_df = df
@@ -56,7 +60,7 @@ class Warehouse:
             # Range partitioning on the full sort key: a month holding most of the
             # rows is split over many tasks instead of landing in one, and each
             # task writes sorted files for one or two partition folders.
-            order = [*partition_by, *(sort_within or [])]
+            order = [*partition_by, *(sort_within or []), *(unique_by or [])]
             parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
             writer_df = writer_df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
         elif sort_within:

@@ -142,7 +142,8 @@ class WarehouseBuild:
             return r.dim_product, {}
         if step == "fact_sales":
             return publish.published_rows(self._decided()), {
-                "partition_by": ["month_key"], "sort_within": ["date_key", "customer_key"]}
+                "partition_by": ["month_key"], "sort_within": ["date_key", "customer_key"],
+                "unique_by": ["fact_sales_key"]}
         if step == "fact_quarantine":
             return publish.quarantined_rows(r.feed, self._decided()), {}
         raise ValueError(step)

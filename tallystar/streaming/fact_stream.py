@@ -69,8 +69,10 @@ class FactStream:
             late.select(*publish.QUARANTINE_COLUMNS[:-1]).withColumn("reason", F.lit("duplicate")))
         parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.log.write("fact", batch_id,
-                       published.repartitionByRange(parts, "month_key", "date_key")
-                       .sortWithinPartitions("month_key", "date_key", "customer_key"),
+                       published.repartitionByRange(parts, "month_key", "date_key", "customer_key",
+                                                    "fact_sales_key")
+                       .sortWithinPartitions("month_key", "date_key", "customer_key",
+                                             "fact_sales_key"),
                        partition_by=["month_key"])
         self.log.write("quarantine", batch_id, quarantined)
         self.log.write("seen", batch_id, decided.select("fact_sales_key"))
