@@ -64,3 +64,14 @@ def test_codes_grow_past_four_digits(spark):
     df = spark.createDataFrame([(7,), (12345,)], "n long")
     got = [r[0] for r in df.select(code("CUST-", F.col("n"))).collect()]
     assert got == ["CUST-0007", "CUST-12345"]
+
+
+def test_extend_calendar_adds_only_missing_days(spark):
+    from tallystar.operators.calendar import calendar_bounds, extend_calendar
+    existing = build_calendar(spark, dt.date(2024, 1, 1), dt.date(2024, 1, 10))
+    added = extend_calendar(spark, existing, dt.date(2024, 1, 5), dt.date(2024, 1, 15))
+    assert sorted(r["date_key"] for r in added.collect()) == list(range(20240111, 20240116))
+    full = existing.unionByName(added)
+    bounds = calendar_bounds(full)
+    assert (bounds.start, bounds.end, bounds.days) == (dt.date(2024, 1, 1), dt.date(2024, 1, 15), 15)
+    assert extend_calendar(spark, full, dt.date(2024, 1, 1), dt.date(2024, 1, 15)).count() == 0
