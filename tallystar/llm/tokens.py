@@ -2,8 +2,8 @@
 
 Byte-level vocabularies of this kind never join text across a single space
 between two words, so a text's ids are those of its words in a row. Words
-repeat a lot, so each worker keeps the ids of words it has met and only hands
-new ones to the tokenizer.
+repeat a lot, so each worker keeps the ids of words it has met twice and only
+hands others to the tokenizer.
 """
 
 from __future__ import annotations
@@ -17,7 +17,9 @@ from tokenizers import Tokenizer
 #: The vocabulary used unless a path is given.
 FILE_NAME = "byte_bpe_50k.json"
 #: Words whose ids a worker keeps; above it, it starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 600_000
+#: Places in the table that remembers, by hash, which words were met once.
+MET_PLACES = 1 << 24
 
 #: Signs that a space has other white space beside it, where a cut could change the ids.
 _UNSAFE = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ", "\x0b", "\x0c")
@@ -53,20 +55,30 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         # The end mark's own letters in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
+        self._forget()
+
+    def _forget(self) -> None:
         self.known: dict[str, bytes] = {}
+        self.met = bytearray(MET_PLACES)
 
     def encode(self, texts: list[str], end_id: int) -> list[bytes]:
         """The ids of each text, followed by ``end_id``."""
         if len(self.known) > KEPT_WORDS:
-            self.known = {}
-        known, end = self.known, np.array([end_id], "<u4").tobytes()
+            self._forget()
+        known, met, end = self.known, self.met, np.array([end_id], "<u4").tobytes()
         parts = [words(t) for t in texts]
         new = list({w for p in parts for w in p[1:] if w not in known})
         known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
         # A text's first word has no space before it.
         firsts = self._ids([p[0] for p in parts])
-        return [b"".join([f, *map(known.__getitem__, p[1:]), end])
-                for f, p in zip(firsts, parts, strict=True)]
+        encoded = [b"".join([f, *map(known.__getitem__, p[1:]), end])
+                   for f, p in zip(firsts, parts, strict=True)]
+        for word in new:
+            place = hash(word) % MET_PLACES
+            if not met[place]:
+                met[place] = 1
+                del known[word]
+        return encoded
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, "<u4").tobytes()
