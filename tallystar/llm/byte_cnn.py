@@ -15,6 +15,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from tallystar.llm import training
+
 #: Windows that are convolved at once: few enough to stay in a core's cache.
 BLOCK = 8
 
@@ -89,23 +91,11 @@ class ByteConvNet:
                                 for i in range(0, len(rows), BLOCK)])
         return self._softmax(self._pool(rows, first, peaks))
 
-    def fit(self, texts: list[bytes], labels: np.ndarray, steps: int, seed: int,
-            batch: int = 64, rate: float = 0.01) -> ByteConvNet:
-        """Adam on the cross entropy; a peak's gradient goes to the bytes under it."""
-        rng = np.random.default_rng(seed)
-        params = [*self.tables, self.bias, self.out, self.out_bias]
-        mean, square = ([np.zeros_like(p) for p in params] for _ in range(2))
-        order = np.zeros(0, np.int64)
-        for step in range(1, steps + 1):
-            while len(order) < batch:
-                order = np.concatenate([order, rng.permutation(len(texts))])
-            chosen, order = order[:batch], order[batch:]
-            grads = self._gradients([texts[i] for i in chosen], labels[chosen])
-            now = rate * (1 - step / (steps + 1))
-            for p, g, m, s in zip(params, grads, mean, square, strict=True):
-                m += 0.1 * (g - m)
-                s += 0.01 * (g * g - s)
-                p -= now * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-6)
+    def fit(self, texts: list[bytes], labels: np.ndarray, steps: int) -> ByteConvNet:
+        """Minimise the cross entropy; a peak's gradient goes to the bytes under it."""
+        training.fit([*self.tables, self.bias, self.out, self.out_bias],
+                     lambda rows: self._gradients([texts[i] for i in rows], labels[rows]),
+                     len(texts), steps, rate=0.01)
         return self
 
     def _gradients(self, texts: list[bytes], labels: np.ndarray) -> list[np.ndarray]:

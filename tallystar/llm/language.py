@@ -36,7 +36,7 @@ def train_language_model(labelled: DataFrame, per_language: int = 800, chars: in
                              overlap=16, seed=1)
     if len(languages) > 1:
         net.fit([r[1].lower().encode() for r in rows],
-                np.array([languages.index(r[0]) for r in rows]), steps, seed=1)
+                np.array([languages.index(r[0]) for r in rows]), steps)
     return net, languages
 
 

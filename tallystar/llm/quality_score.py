@@ -43,7 +43,7 @@ def train_quality_model(docs: DataFrame, labels: DataFrame, per_label: int = 150
     rows = labelled_excerpts(docs, labels, per_label, chars)
     net = ByteConvNet.create(2, widths=(2, 3, 4, 5), filters=8, window=512, overlap=64, seed=1)
     if len({q for q, _ in rows}) == 2:
-        net.fit([t.encode() for _, t in rows], np.array([q for q, _ in rows]), steps, seed=1)
+        net.fit([t.encode() for _, t in rows], np.array([q for q, _ in rows]), steps)
     return net
 
 
