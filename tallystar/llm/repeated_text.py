@@ -161,7 +161,7 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _marks(place: np.ndarray, size: np.ndarray, opened: bool) -> pa.RecordBatch:
-    return pa.RecordBatch.from_pydict({"place": place, "size": size, "open": [opened] * len(place)})
+    return pa.RecordBatch.from_pydict({"place": place, "size": size, "open": np.full(len(place), opened)})
 
 
 def _by_partition(marks: DataFrame, name: str) -> str:

@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from itertools import count
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -26,6 +28,11 @@ _UNSAFE = ("  ", " \n", "\n ", " \t", "\t ", " \r", "\r ", "\x0b", "\x0c")
 _OTHER_SPACE = re.compile("[\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 
+#: How byte-level vocabularies write bytes: printable Latin-1 characters stand for
+#: themselves, the other bytes take the characters from 256 on in turn.
+_next = count(256)
+BYTE_CHARS = {b: b if chr(b).isprintable() and b != 32 else next(_next) for b in range(256)}
+
 _encoders: dict[str, WordEncoder] = {}
 
 
@@ -55,6 +62,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         # The end mark's own letters in a text are ordinary text.
         self.tokenizer.encode_special_tokens = True
+        self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
         self._forget()
 
     def _forget(self) -> None:
@@ -68,7 +76,7 @@ class WordEncoder:
         known, met, end = self.known, self.met, np.array([end_id], "<u4").tobytes()
         parts = [words(t) for t in texts]
         new = list({w for p in parts for w in p[1:] if w not in known})
-        known.update(zip(new, self._ids([" " + w for w in new]), strict=True))
+        known.update(self._new_words(new))
         # A text's first word has no space before it.
         firsts = self._ids([p[0] for p in parts])
         encoded = [b"".join([f, *map(known.__getitem__, p[1:]), end])
@@ -80,6 +88,23 @@ class WordEncoder:
                 del known[word]
         return encoded
 
+    def _new_words(self, new: list[str]) -> dict[str, bytes]:
+        """The ids of words that follow a space.
+
+        A word of letters only, with or without a comma or full stop, needs no splitting
+        and goes straight to the vocabulary's model.
+        """
+        found, others = {}, []
+        for word in new:
+            letters, mark = (word, b"") if word.isalpha() else (word[:-1], self.marks.get(word[-1:]))
+            if mark is not None and letters.isalpha():
+                plain = f" {letters}".encode().decode("latin-1").translate(BYTE_CHARS)
+                found[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(plain)]).tobytes() + mark
+            else:
+                others.append(word)
+        found.update(zip(others, self._ids([f" {w}" for w in others]), strict=True))
+        return found
+
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes()
+        return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
