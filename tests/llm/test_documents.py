@@ -4,7 +4,7 @@ import hashlib
 import os
 import random
 import re
-import zlib
+from functools import cache
 
 import numpy as np
 import pytest
@@ -43,10 +43,15 @@ def odd(spark, data_dir):
     return spark.read.parquet(path)
 
 
-def ids_of(text, end):
+@cache
+def whole_text_tokenizer():
     tokenizer = Tokenizer.from_file(default_tokenizer())
     tokenizer.encode_special_tokens = True
-    return [*tokenizer.encode(text or "", add_special_tokens=False).ids, end]
+    return tokenizer
+
+
+def ids_of(text, end):
+    return [*whole_text_tokenizer().encode(text or "", add_special_tokens=False).ids, end]
 
 
 def test_encoder_agrees_with_the_tokenizer_on_random_text():
@@ -239,4 +244,4 @@ def test_pipeline_takes_odd_and_empty_tables(spark, odd, data_dir):
             stage(spark, docs, root).write.parquet(path := new_run_dir(spark, "test-stage"))
             docs = spark.read.parquet(path)
             assert docs.columns == before.columns and docs.count() <= before.count()
-        assert zlib.crc32(b"") == 0 and corpus_pipeline.STAGES[-1][1](spark, docs, root).count() >= docs.count()
+        assert corpus_pipeline.STAGES[-1][1](spark, docs, root).count() >= docs.count()
