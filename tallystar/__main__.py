@@ -12,13 +12,16 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from tallystar import jobs
 
 
 def job_names() -> list[str]:
     return sorted(name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
                   if fn.__module__ == jobs.__name__ and not name.startswith("_")
-                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"])
+                  and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]
+                  and fn.__annotations__.get("return") in (DataFrame, "DataFrame"))
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -27,7 +30,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("root", nargs="?")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--out")
-    parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--master")
     parser.add_argument("--list", action="store_true")
     args = parser.parse_args(argv)
     if args.list or not args.job:

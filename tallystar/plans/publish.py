@@ -171,16 +171,23 @@ def published_rows(decisions: DataFrame) -> DataFrame:
 
 def quarantined_rows(feed: DataFrame, decisions: DataFrame,
                      position: list[str] = POSITION) -> DataFrame:
-    """Every feed row not published, with its reason."""
-    verdict = decisions.select("fact_sales_key", "conflict", F.col("reason").alias("_reason"),
-                               "_first_id")
+    """Every feed row not published, with its reason.
+
+    Only keys with a reason, a conflict or several copies can reject a row, so the
+    feed meets no others. Rows without a key can't be grouped by it: each is
+    rejected by itself.
+    """
+    telling = F.col("reason").isNotNull() | F.col("conflict") | (F.col("copies") > 1)
+    verdict = decisions.where(telling).select("fact_sales_key", "conflict",
+                                              F.col("reason").alias("_reason"), "_first_id")
     row_id = F.xxhash64(*[F.col(c) for c in position])
     reason = (F.when(F.col("conflict"), F.lit("conflict"))
               .when(row_id == F.col("_first_id"), F.col("_reason"))
               .otherwise(F.lit("duplicate")))
+    keyless = feed.where(F.col("fact_sales_key").isNull()).withColumn("reason", F.lit("null"))
     return (feed.join(verdict, "fact_sales_key")
             .withColumn("reason", reason).where(F.col("reason").isNotNull())
-            .select(*QUARANTINE_COLUMNS))
+            .select(*QUARANTINE_COLUMNS).unionAll(keyless.select(*QUARANTINE_COLUMNS)))
 
 
 # -- reference SQL (DuckDB) ---------------------------------------------------------------

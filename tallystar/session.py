@@ -28,12 +28,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tallystar",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "tallystar",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the recommended settings.
+
+    Master and shuffle partitions stay as submitted unless they are given.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)

@@ -4,6 +4,8 @@ import tempfile
 
 import pytest
 
+# Small matrices are slower on many threads; read when numpy is first imported.
+os.environ.setdefault("OMP_NUM_THREADS", "1")
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 

@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallystar.operators import quality
 from tallystar.operators.calendar import Calendar
@@ -86,6 +87,18 @@ def test_validation_blocks_and_publish_quarantines(spark, tables):
                        7: "product", 8: "date", 9: "quantity"}
 
 
+def test_rows_without_a_key_are_quarantined_each(spark, tables):
+    feed = tables["fact_sales"].selectExpr("*", "'f' AS _row_file", "fact_sales_key AS _row_pos")
+    keyless = feed.limit(1).withColumn("fact_sales_key", F.lit(None).cast("long"))
+    feed = feed.unionByName(keyless).unionByName(keyless)
+    decided = publish.decide(spark, feed, tables["dim_product"], tables["dim_customer"],
+                             tables["dim_region"], tables["dim_channel"], CAL)
+    rejected = publish.quarantined_rows(feed, decided)
+    assert publish.published_rows(decided).count() + rejected.count() == feed.count()
+    assert [r["reason"] for r in rejected.where("fact_sales_key IS NULL").collect()] == ["null"] * 2
+    publish.release(decided)
+
+
 def test_omitted_discount_defaults_to_zero_but_null_stays_null(spark, tables):
     without = publish.default_discount(tables["fact_sales"].drop("discount"))
     assert {r["discount"] for r in without.collect()} == {D("0.00")}
