@@ -3,8 +3,7 @@
 Every function takes ``(spark, root)``, where ``root`` is the folder holding
 one Parquet dataset per raw table (``fact_sales.parquet``, ``dim_customer.parquet``
 and so on). Parameters that a deployment would set (the load day, seeds,
-sizes, report dates) are keyword arguments with the defaults of the standard
-load. Jobs that publish tables write under the session's shared working
+sizes, report dates) are keyword arguments; the load day is today by default. Jobs that publish tables write under the session's shared working
 folder (see :mod:`tallystar.session`).
 """
 
@@ -12,52 +11,62 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions import money
+from tallystar.functions.dates import month_key_of
 from tallystar.operators import generate, graph, loading, quality, sampling
 from tallystar.operators.calendar import Calendar
 from tallystar.plans import analytics, estimates, publish, regions, reports, suite, warehouse
 from tallystar.plans.storage import Warehouse
 from tallystar.schema import CUSTOMER_ATTRIBUTES, FACT_BUSINESS_COLUMNS, FACT_PUBLISHED
 from tallystar.session import new_run_dir, work_dir
-from tallystar.sources import export
-from tallystar.sources.tables import Tables, stream_path
+from tallystar.sources import export, fs
+from tallystar.sources.tables import Tables, files_version, stream_path, table_path
 from tallystar.streaming import customer_stream, fact_stream
 
-# The standard load: the calendar runs from its first day to the load day.
 CALENDAR_START = dt.date(2023, 1, 1)
-LOAD_DAY = dt.date(2026, 6, 30)
 
 
-def standard_calendar(load_day: dt.date = LOAD_DAY) -> Calendar:
-    """The calendar of a load: every day from its first day to the load day."""
+def standard_calendar(load_day: dt.date | None = None) -> Calendar:
+    """The calendar of a load: every day from its first day to the load day.
+
+    Without a load day, the environment variable ``TALLYSTAR_LOAD_DAY`` (an ISO
+    date, for reloads of the past) names it; otherwise it is today.
+    """
+    if load_day is None:
+        fixed = os.environ.get("TALLYSTAR_LOAD_DAY")
+        load_day = dt.date.fromisoformat(fixed) if fixed else dt.date.today()
     return Calendar(CALENDAR_START, load_day)
 
 
-# -- the reporter's seven reports and the three ad hoc samples ---------------------
+# -- the seven standard reports and their dated variants ---------------------
 
-def table_counts(spark: SparkSession, root: str) -> DataFrame:
+def table_counts(spark: SparkSession, root: str,
+                 load_day: dt.date | None = None) -> DataFrame:
     """Row count of each warehouse table; the calendar counts its days."""
     t = Tables(spark, root)
     return reports.table_counts(spark, {n: t[n] for n in (
         "dim_region", "dim_customer", "dim_product", "dim_channel", "fact_sales")},
-        standard_calendar())
+        standard_calendar(load_day))
 
 
-def recent_sales_count(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+def recent_sales_count(spark: SparkSession, root: str, days: int = 90,
+                       load_day: dt.date | None = None) -> DataFrame:
     """Sale lines on calendar days of the last `days` days before the calendar's end."""
     t = Tables(spark, root)
-    return reports.recent_sales_count(spark, t["fact_sales"], standard_calendar(), days)
+    return reports.recent_sales_count(spark, t["fact_sales"], standard_calendar(load_day), days)
 
 
-def category_revenue_recent(spark: SparkSession, root: str, days: int = 90) -> DataFrame:
+def category_revenue_recent(spark: SparkSession, root: str, days: int = 90,
+                            load_day: dt.date | None = None) -> DataFrame:
     """Revenue by category over the calendar's trailing period, highest first."""
     t = Tables(spark, root)
     return reports.category_revenue(spark, t["fact_sales"], t["dim_product"],
-                                    standard_calendar(), days)
+                                    standard_calendar(load_day), days)
 
 
 def category_revenue_all_time(spark: SparkSession, root: str) -> DataFrame:
@@ -67,11 +76,12 @@ def category_revenue_all_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_revenue_as_of(spark: SparkSession, root: str,
-                           as_of: dt.date = dt.date(2026, 5, 15), days: int = 90) -> DataFrame:
+                           as_of: dt.date = dt.date(2026, 5, 15), days: int = 90,
+                           load_day: dt.date | None = None) -> DataFrame:
     """Revenue by category from `days` before `as_of` to the calendar's end."""
     t = Tables(spark, root)
     return reports.category_revenue(spark, t["fact_sales"], t["dim_product"],
-                                    standard_calendar(), days, as_of=as_of)
+                                    standard_calendar(load_day), days, as_of=as_of)
 
 
 def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -92,39 +102,44 @@ def channel_mix(spark: SparkSession, root: str) -> DataFrame:
     return reports.channel_mix(t["fact_sales"], t["dim_region"], t["dim_channel"])
 
 
-def daily_revenue_recent(spark: SparkSession, root: str, days: int = 7) -> DataFrame:
+def daily_revenue_recent(spark: SparkSession, root: str, days: int = 7,
+                         load_day: dt.date | None = None) -> DataFrame:
     """Revenue per day for the calendar's last day and the days before it."""
     t = Tables(spark, root)
-    return reports.daily_revenue(spark, t["fact_sales"], standard_calendar(), days)
+    return reports.daily_revenue(spark, t["fact_sales"], standard_calendar(load_day), days)
 
 
 def daily_revenue_as_of(spark: SparkSession, root: str,
-                        as_of: dt.date = dt.date(2026, 6, 15), days: int = 30) -> DataFrame:
+                        as_of: dt.date = dt.date(2026, 6, 15), days: int = 30,
+                        load_day: dt.date | None = None) -> DataFrame:
     """Revenue per day from `days` before `as_of` to the calendar's end."""
     t = Tables(spark, root)
-    return reports.daily_revenue(spark, t["fact_sales"], standard_calendar(), days, as_of=as_of)
+    return reports.daily_revenue(spark, t["fact_sales"], standard_calendar(load_day), days, as_of=as_of)
 
 
 # -- further analytics ------------------------------------------------------------------
 
-def monthly_category_revenue(spark: SparkSession, root: str) -> DataFrame:
+def monthly_category_revenue(spark: SparkSession, root: str,
+                             load_day: dt.date | None = None) -> DataFrame:
     """Revenue, units and lines by calendar month and category."""
     t = Tables(spark, root)
     return analytics.monthly_category_revenue(spark, t["fact_sales"], t["dim_product"],
-                                              standard_calendar())
+                                              standard_calendar(load_day))
 
 
-def revenue_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+def revenue_by_quarter(spark: SparkSession, root: str,
+                       load_day: dt.date | None = None) -> DataFrame:
     """Revenue by year and quarter with yearly subtotals and a grand total."""
     t = Tables(spark, root)
-    return analytics.revenue_by_quarter(spark, t["fact_sales"], standard_calendar())
+    return analytics.revenue_by_quarter(spark, t["fact_sales"], standard_calendar(load_day))
 
 
-def weekend_revenue(spark: SparkSession, root: str) -> DataFrame:
+def weekend_revenue(spark: SparkSession, root: str,
+                    load_day: dt.date | None = None) -> DataFrame:
     """Weekend against weekday revenue, lines and active days per channel."""
     t = Tables(spark, root)
     return analytics.weekend_revenue(spark, t["fact_sales"], t["dim_channel"],
-                                     standard_calendar())
+                                     standard_calendar(load_day))
 
 
 def segment_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -145,10 +160,11 @@ def top_products(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
     return analytics.top_products(t["fact_sales"], t["dim_product"], k)
 
 
-def customer_purchase_summary(spark: SparkSession, root: str) -> DataFrame:
+def customer_purchase_summary(spark: SparkSession, root: str,
+                              load_day: dt.date | None = None) -> DataFrame:
     """First and last purchase day, active days, lines and spend per customer."""
     t = Tables(spark, root)
-    return analytics.customer_purchase_summary(spark, t["fact_sales"], standard_calendar())
+    return analytics.customer_purchase_summary(spark, t["fact_sales"], standard_calendar(load_day))
 
 
 def region_revenue(spark: SparkSession, root: str) -> DataFrame:
@@ -157,17 +173,19 @@ def region_revenue(spark: SparkSession, root: str) -> DataFrame:
     return analytics.region_revenue(t["fact_sales"], t["dim_region"])
 
 
-def channel_daily_revenue(spark: SparkSession, root: str, days: int = 30) -> DataFrame:
+def channel_daily_revenue(spark: SparkSession, root: str, days: int = 30,
+                          load_day: dt.date | None = None) -> DataFrame:
     """Revenue and lines per day and channel over the calendar's trailing days."""
     t = Tables(spark, root)
     return analytics.channel_daily_revenue(spark, t["fact_sales"], t["dim_channel"],
-                                           standard_calendar(), days)
+                                           standard_calendar(load_day), days)
 
 
-def daily_revenue_running_total(spark: SparkSession, root: str) -> DataFrame:
+def daily_revenue_running_total(spark: SparkSession, root: str,
+                                load_day: dt.date | None = None) -> DataFrame:
     """Every calendar day's revenue with running and trailing seven-day sums."""
     t = Tables(spark, root)
-    return analytics.daily_revenue_running_total(spark, t["fact_sales"], standard_calendar())
+    return analytics.daily_revenue_running_total(spark, t["fact_sales"], standard_calendar(load_day))
 
 
 def product_mix_by_channel(spark: SparkSession, root: str) -> DataFrame:
@@ -182,10 +200,11 @@ def discount_impact(spark: SparkSession, root: str) -> DataFrame:
     return analytics.discount_impact(t["fact_sales"], t["dim_product"])
 
 
-def new_customer_revenue_monthly(spark: SparkSession, root: str) -> DataFrame:
+def new_customer_revenue_monthly(spark: SparkSession, root: str,
+                                 load_day: dt.date | None = None) -> DataFrame:
     """Monthly buyers and revenue split into first-time and returning customers."""
     t = Tables(spark, root)
-    return analytics.new_customer_revenue_monthly(spark, t["fact_sales"], standard_calendar())
+    return analytics.new_customer_revenue_monthly(spark, t["fact_sales"], standard_calendar(load_day))
 
 
 def customer_concentration(spark: SparkSession, root: str) -> DataFrame:
@@ -200,10 +219,11 @@ def revenue_total(spark: SparkSession, root: str) -> DataFrame:
     return analytics.revenue_total(t["fact_sales"])
 
 
-def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+def late_arrivals(spark: SparkSession, root: str,
+                  load_day: dt.date | None = None) -> DataFrame:
     """Lines, late lines and the largest delay per sale month."""
     t = Tables(spark, root)
-    return analytics.late_arrivals(spark, t["fact_sales"], standard_calendar())
+    return analytics.late_arrivals(spark, t["fact_sales"], standard_calendar(load_day))
 
 
 def price_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -235,10 +255,11 @@ def check_unique(spark: SparkSession, root: str) -> DataFrame:
     return quality.check_unique(_warehouse_tables(Tables(spark, root)))
 
 
-def check_references(spark: SparkSession, root: str) -> DataFrame:
+def check_references(spark: SparkSession, root: str,
+                     load_day: dt.date | None = None) -> DataFrame:
     """Dangling references of the fact's keys and the customer's region."""
     return quality.check_references(spark, _warehouse_tables(Tables(spark, root)),
-                                    standard_calendar())
+                                    standard_calendar(load_day))
 
 
 def check_rules(spark: SparkSession, root: str) -> DataFrame:
@@ -256,10 +277,11 @@ def check_min_rows(spark: SparkSession, root: str, minimum: int = 600) -> DataFr
     return quality.check_min_rows(Tables(spark, root)["fact_sales"], minimum)
 
 
-def validate_warehouse(spark: SparkSession, root: str) -> DataFrame:
+def validate_warehouse(spark: SparkSession, root: str,
+                       load_day: dt.date | None = None) -> DataFrame:
     """Every non-zero finding of all checks, marked blocking or not."""
     return quality.validate_warehouse(spark, _warehouse_tables(Tables(spark, root)),
-                                      standard_calendar())
+                                      standard_calendar(load_day))
 
 
 def fact_duplicates(spark: SparkSession, root: str) -> DataFrame:
@@ -267,11 +289,12 @@ def fact_duplicates(spark: SparkSession, root: str) -> DataFrame:
     return quality.fact_duplicates(Tables(spark, root)["fact_sales"], FACT_BUSINESS_COLUMNS)
 
 
-def orphan_sales(spark: SparkSession, root: str) -> DataFrame:
+def orphan_sales(spark: SparkSession, root: str,
+                 load_day: dt.date | None = None) -> DataFrame:
     """Sale rows with a reference to an unknown day, product, customer, region or channel."""
     t = Tables(spark, root)
     return quality.orphan_sales(spark, t["fact_sales"], t["dim_product"], t["dim_customer"],
-                                t["dim_region"], t["dim_channel"], standard_calendar())
+                                t["dim_region"], t["dim_channel"], standard_calendar(load_day))
 
 
 def shared_emails(spark: SparkSession, root: str) -> DataFrame:
@@ -299,47 +322,57 @@ def sales_amount(spark: SparkSession, root: str) -> DataFrame:
 
 # -- dimension loads (each writes a new table version) ---------------------------------------
 
-def _source_digest(root: str) -> str:
-    return hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+def _place(spark: SparkSession, kind: str, root: str, *streamed: str) -> str:
+    """The lasting folder of what is made from the raw tables under ``root``.
+
+    A stream's state also belongs to the stored file, if a table it reads is a
+    single one: a replaced file is a new stream. Folders only gain files.
+    """
+    single = [n for n in streamed if not fs.is_directory(spark, table_path(root, n))]
+    name = " ".join([root.rstrip("/"), *([files_version(spark, root, single)] if single else [])])
+    return work_dir(spark, kind, hashlib.sha1(name.encode("utf-8")).hexdigest()[:16])
+
+
+def published_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse that every load of the raw tables under ``root`` publishes to."""
+    return Warehouse(spark, _place(spark, "warehouse", root))
 
 
-def shared_warehouse_root(spark: SparkSession, root: str) -> str:
-    """The warehouse built from the raw tables under ``root``, in the shared folder."""
-    return work_dir(spark, "warehouse", _source_digest(root))
+def _raw(spark: SparkSession, root: str) -> warehouse.RawInputs:
+    return warehouse.RawInputs.from_tables(Tables(spark, root))
 
 
-def _publish_one(spark: SparkSession, table: str, df: DataFrame, **options) -> DataFrame:
-    wh = Warehouse(spark, new_run_dir(spark, "loads"))
-    path = wh.write_table(table, df, **options)
-    wh.publish({table: path})
+def _publish_one(spark: SparkSession, root: str, table: str, df: DataFrame) -> DataFrame:
+    wh = published_warehouse(spark, root)
+    wh.publish({table: wh.write_table(table, df)})
     return wh.read(table)
 
 
 def load_channels(spark: SparkSession, root: str) -> DataFrame:
     """Add missing channels from the source list; writes and returns the new version."""
     t = Tables(spark, root)
-    return _publish_one(spark, "dim_channel",
+    return _publish_one(spark, root, "dim_channel",
                         warehouse.load_channels(t["dim_channel"], t["channel_names"]))
 
 
 def load_regions(spark: SparkSession, root: str) -> DataFrame:
     """Upsert the city list into the region dimension; writes and returns the new version."""
     t = Tables(spark, root)
-    return _publish_one(spark, "dim_region",
+    return _publish_one(spark, root, "dim_region",
                         warehouse.load_regions(t["dim_region"], t["region_updates"]))
 
 
 def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
     """Apply customer changes and new customers; writes and returns the new version."""
     t = Tables(spark, root)
-    return _publish_one(spark, "dim_customer",
+    return _publish_one(spark, root, "dim_customer",
                         warehouse.upsert_customers(t["dim_customer"], t["customer_updates"]))
 
 
 def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
     """Add only customers whose id is new; writes and returns the new version."""
     t = Tables(spark, root)
-    return _publish_one(spark, "dim_customer",
+    return _publish_one(spark, root, "dim_customer",
                         warehouse.insert_new_customers(t["dim_customer"], t["customer_updates"]))
 
 
@@ -351,40 +384,40 @@ def assign_customer_keys(spark: SparkSession, root: str) -> DataFrame:
 
 # -- the fact load and the warehouse build --------------------------------------------------------
 
-def _decisions(spark: SparkSession, t: Tables) -> DataFrame:
+def _decisions(spark: SparkSession, t: Tables,
+               load_day: dt.date | None = None) -> DataFrame:
     return publish.decide(spark, t.feed(), t["dim_product"], t["dim_customer"], t["dim_region"],
-                          t["dim_channel"], standard_calendar())
+                          t["dim_channel"], standard_calendar(load_day))
 
 
-def publish_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+def publish_fact_sales(spark: SparkSession, root: str,
+                       load_day: dt.date | None = None) -> DataFrame:
     """Publish the deduplicated, validated fact (partitioned by month) and its quarantine."""
-    t = Tables(spark, root)
-    decided = _decisions(spark, t)
-    wh = Warehouse(spark, new_run_dir(spark, "fact-loads"))
-    fact_path = wh.write_table("fact_sales", publish.published_rows(decided),
-                               partition_by=["month_key"], sort_within=["date_key", "customer_key"],
-                          unique_by=["fact_sales_key"])
+    t, wh = Tables(spark, root), published_warehouse(spark, root)
+    inputs = warehouse.inputs_of(files_version(spark, root), standard_calendar(load_day))
+    decided = _decisions(spark, t, load_day)
+    fact_path = wh.write_table("fact_sales", publish.published_rows(decided), **warehouse.FACT_LAYOUT)
     q_path = wh.write_table("fact_quarantine", publish.quarantined_rows(t.feed(), decided))
     publish.release(decided)
-    wh.publish({"fact_sales": fact_path, "fact_quarantine": q_path})
+    wh.publish({"fact_sales": fact_path, "fact_quarantine": q_path}, inputs=inputs)
     return wh.read("fact_sales").select(*[f.name for f in FACT_PUBLISHED.fields])
 
 
-def quarantine_fact_sales(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_fact_sales(spark: SparkSession, root: str,
+                          load_day: dt.date | None = None) -> DataFrame:
     """Every feed row the fact load does not publish, with the reason (written, then read back)."""
-    t = Tables(spark, root)
-    decided = _decisions(spark, t)
-    wh = Warehouse(spark, new_run_dir(spark, "fact-loads"))
+    t, wh = Tables(spark, root), published_warehouse(spark, root)
+    decided = _decisions(spark, t, load_day)
     q_path = wh.write_table("fact_quarantine", publish.quarantined_rows(t.feed(), decided))
     publish.release(decided)
-    wh.publish({"fact_quarantine": q_path})
-    return wh.read("fact_quarantine")
+    return spark.read.parquet(q_path)
 
 
-def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
+def quarantine_summary(spark: SparkSession, root: str,
+                       load_day: dt.date | None = None) -> DataFrame:
     """Rows the fact load rejects, counted per reason and sale month."""
     t = Tables(spark, root)
-    decided = _decisions(spark, t)
+    decided = _decisions(spark, t, load_day)
     summary = publish.quarantine_summary(publish.quarantined_rows(t.feed(), decided))
     summary = summary.persist()
     summary.count()
@@ -392,53 +425,48 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     return summary
 
 
-def write_partitioned_fact(spark: SparkSession, root: str) -> DataFrame:
-    """Store the published fact by month and report each month folder's rows and revenue."""
-    t = Tables(spark, root)
-    wh = Warehouse(spark, new_run_dir(spark, "fact-layout"))
-    decided = _decisions(spark, t)
-    path = wh.write_table("fact_sales", publish.published_rows(decided),
-                          partition_by=["month_key"], sort_within=["date_key", "customer_key"],
-                          unique_by=["fact_sales_key"])
-    publish.release(decided)
-    wh.publish({"fact_sales": path})
-    view = f"fact_sales_{path.rstrip('/').split('/')[-1].replace('-', '_')}"
-    wh.spark.read.parquet(path).createOrReplaceTempView(view)
-    return (spark.table(view).groupBy("month_key")
+def write_partitioned_fact(spark: SparkSession, root: str,
+                           load_day: dt.date | None = None) -> DataFrame:
+    """Publish the fact by month as view ``fact_sales``; report each month folder's rows and revenue."""
+    publish_fact_sales(spark, root, load_day).createOrReplaceTempView("fact_sales")
+    return (spark.table("fact_sales").groupBy("month_key")
             .agg(F.count(F.lit(1)).alias("row_count"),
                  money.revenue(F.sum("sales_amount")).alias("revenue")))
 
 
-def read_fact_month(spark: SparkSession, root: str, month_key: int = 202605) -> DataFrame:
+def published_fact(spark: SparkSession, root: str, load_day: dt.date | None = None) -> DataFrame:
+    """The published fact, loaded again only if the raw files or the load day have changed."""
+    wh = published_warehouse(spark, root)
+    inputs = warehouse.inputs_of(files_version(spark, root), standard_calendar(load_day))
+    if not wh.holds(["fact_sales"], inputs):
+        return publish_fact_sales(spark, root, load_day)
+    return wh.read("fact_sales").select(*[f.name for f in FACT_PUBLISHED.fields])
+
+
+def read_fact_month(spark: SparkSession, root: str, month_key: int = 202605,
+                    load_day: dt.date | None = None) -> DataFrame:
     """One month of the published fact; only that month's folder is read."""
-    wh_root = shared_warehouse_root(spark, root)
-    warehouse.load_if_absent(spark, warehouse.RawInputs.from_tables(Tables(spark, root)), wh_root,
-                             standard_calendar(), log=lambda *_: None)
-    fact = Warehouse(spark, wh_root).read("fact_sales")
-    return (fact.where(F.col("month_key") == int(month_key))
-            .select(*[f.name for f in FACT_PUBLISHED.fields]))
+    return published_fact(spark, root, load_day).where(F.col("month_key") == int(month_key))
 
 
-def build_warehouse(spark: SparkSession, root: str) -> DataFrame:
-    """Rebuild every table from the raw feeds into a fresh warehouse and publish it."""
-    raw = warehouse.RawInputs.from_tables(Tables(spark, root))
-    return warehouse.build_warehouse(spark, raw, new_run_dir(spark, "warehouse-builds"),
-                                     standard_calendar())
+def build_warehouse(spark: SparkSession, root: str, load_day: dt.date | None = None) -> DataFrame:
+    """Rebuild every table from the raw feeds and publish them as one release."""
+    return warehouse.build_warehouse(spark, _raw(spark, root), published_warehouse(spark, root).root,
+                                     standard_calendar(load_day))
 
 
-def load_if_absent(spark: SparkSession, root: str) -> DataFrame:
-    """Build the shared warehouse of ``root`` only if it is missing or incomplete."""
-    raw = warehouse.RawInputs.from_tables(Tables(spark, root))
-    return warehouse.load_if_absent(spark, raw, shared_warehouse_root(spark, root),
-                                    standard_calendar())
+def load_if_absent(spark: SparkSession, root: str, load_day: dt.date | None = None) -> DataFrame:
+    """Build the warehouse of ``root`` only if it is missing or incomplete."""
+    return warehouse.load_if_absent(spark, _raw(spark, root), published_warehouse(spark, root).root,
+                                    standard_calendar(load_day))
 
 
-def resume_warehouse_load(spark: SparkSession, root: str,
-                          warehouse_root: str | None = None) -> DataFrame:
+def resume_warehouse_load(spark: SparkSession, root: str, warehouse_root: str | None = None,
+                          load_day: dt.date | None = None) -> DataFrame:
     """Finish a stopped build of the warehouse (or build it if none is complete)."""
-    raw = warehouse.RawInputs.from_tables(Tables(spark, root))
     return warehouse.resume_warehouse_load(
-        spark, raw, warehouse_root or shared_warehouse_root(spark, root), standard_calendar())
+        spark, _raw(spark, root), warehouse_root or published_warehouse(spark, root).root,
+        standard_calendar(load_day))
 
 
 # -- sampling and random lookups --------------------------------------------------------------
@@ -478,10 +506,11 @@ def approx_distinct_customers_by_category(spark: SparkSession, root: str) -> Dat
     return estimates.approx_distinct_customers_by_category(t["fact_sales"], t["dim_product"])
 
 
-def approx_distinct_buyers_daily(spark: SparkSession, root: str) -> DataFrame:
+def approx_distinct_buyers_daily(spark: SparkSession, root: str,
+                                 load_day: dt.date | None = None) -> DataFrame:
     """Estimated distinct buying customers per calendar day."""
     t = Tables(spark, root)
-    return estimates.approx_distinct_buyers_daily(spark, t["fact_sales"], standard_calendar())
+    return estimates.approx_distinct_buyers_daily(spark, t["fact_sales"], standard_calendar(load_day))
 
 
 def approx_sales_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -516,50 +545,60 @@ def generate_customers(spark: SparkSession, root: str, n: int = 400, pool: int =
 
 
 def generate_sales(spark: SparkSession, root: str, n: int = 1_000_000, seed: int = 1,
-                   log=print) -> DataFrame:
-    """Generate ``n`` sale lines over the given dimensions and append them to a fact table."""
-    t = Tables(spark, root)
+                   into: str | None = None, log=print, load_day: dt.date | None = None) -> DataFrame:
+    """Generate ``n`` sale lines over the given dimensions, append them to a fact and return them.
+
+    ``into`` is the root of the warehouse whose fact grows; the new lines take
+    keys after its largest. By default they start a fact of their own, so that
+    made-up sales never mix with real ones unasked.
+    """
+    t, wh = Tables(spark, root), Warehouse(spark, into or new_run_dir(spark, "generated-sales"))
     rows = generate.generate_sales(spark, t["dim_product"], t["dim_customer"], t["dim_region"],
-                                   t["dim_channel"], standard_calendar(), n, seed)
-    target = new_run_dir(spark, "generated-sales")
-    rows.write.mode("append").parquet(target)
-    written = spark.read.parquet(target)
-    volume = quality.check_min_rows(written).first()
+                                   t["dim_channel"], standard_calendar(load_day), n, seed)
+    if wh.path("fact_sales"):
+        last = wh.read("fact_sales").agg(F.coalesce(F.max("fact_sales_key"), F.lit(0))).first()[0]
+        rows = rows.withColumn("fact_sales_key", F.col("fact_sales_key") + F.lit(last))
+    written = wh.append("fact_sales", rows.withColumn("month_key", month_key_of("date_key")),
+                        **warehouse.FACT_LAYOUT)
+    volume = quality.check_min_rows(wh.read("fact_sales")).first()
     if volume["warning"]:
         log(f"warning: the fact holds {volume['row_count']} rows, fewer than 600")
-    return written
+    return written.drop("month_key")
 
 
 # -- streams -------------------------------------------------------------------------------------
 
-def _stream_fact(spark: SparkSession, root: str) -> fact_stream.FactStream:
+def _stream_fact(spark: SparkSession, root: str,
+                 load_day: dt.date | None = None) -> fact_stream.FactStream:
     """Run (or resume) the continuous fact load of ``root`` in its shared state folder.
 
     A second call restarts the stream from its checkpoint: files already
     processed are skipped and the committed tables are read as they are.
     """
     t = Tables(spark, root)
-    state = work_dir(spark, "fact-stream", _source_digest(root))
+    state = _place(spark, "fact-stream", root, "fact_sales")
     stream = fact_stream.FactStream(spark, state, t["dim_product"], t["dim_customer"],
-                                    t["dim_region"], t["dim_channel"], standard_calendar())
+                                    t["dim_region"], t["dim_channel"], standard_calendar(load_day))
     stream.run(stream_path(spark, root, "fact_sales"), state + "/_checkpoint")
     return stream
 
 
-def stream_fact_append(spark: SparkSession, root: str) -> DataFrame:
+def stream_fact_append(spark: SparkSession, root: str,
+                       load_day: dt.date | None = None) -> DataFrame:
     """Load the feed as a stream into the fact; returns the fact after the stream."""
-    return _stream_fact(spark, root).fact()
+    return _stream_fact(spark, root, load_day).fact()
 
 
-def stream_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, root: str,
+                         load_day: dt.date | None = None) -> DataFrame:
     """Daily revenue kept current by the fact stream; returns the final table."""
-    return _stream_fact(spark, root).daily_revenue()
+    return _stream_fact(spark, root, load_day).daily_revenue()
 
 
 def stream_customer_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Apply customer changes as a stream; returns the dimension after the stream."""
     t = Tables(spark, root)
-    state = new_run_dir(spark, "customer-stream")
+    state = _place(spark, "customer-stream", root, "customer_updates", "dim_customer")
     stream = customer_stream.CustomerStream(spark, state, t["dim_customer"])
     stream.run(stream_path(spark, root, "customer_updates"), state + "/_checkpoint")
     return stream.current()
@@ -579,9 +618,8 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
     return export.exported_lines(spark, path)
 
 
-def report_suite(spark: SparkSession, root: str) -> DataFrame:
+def report_suite(spark: SparkSession, root: str, load_day: dt.date | None = None) -> DataFrame:
     """Run and export the seven standard reports over one published warehouse version."""
-    wh_root = shared_warehouse_root(spark, root)
-    warehouse.load_if_absent(spark, warehouse.RawInputs.from_tables(Tables(spark, root)), wh_root,
-                             standard_calendar(), log=lambda *_: None)
+    wh_root = published_warehouse(spark, root).root
+    warehouse.load_if_changed(spark, _raw(spark, root), wh_root, standard_calendar(load_day))
     return suite.report_suite(spark, wh_root, new_run_dir(spark, "report-suite"))

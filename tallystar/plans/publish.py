@@ -25,7 +25,7 @@ from __future__ import annotations
 from decimal import Decimal
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_key_of, ntz_micros
@@ -42,28 +42,6 @@ POSITION = ["_row_file", "_row_pos"]
 QUARANTINE_COLUMNS = FEED_COLUMNS[:-1] + ["loaded_at", "reason"]
 
 
-def with_arrival_order(feed: DataFrame, position: list[str] = POSITION) -> DataFrame:
-    """Add ``_order``: a unique decimal(38,0) that sorts rows by arrival.
-
-    Rows sort by ``loaded_at``, then by the stored file (files numbered in
-    name order through a broadcast table with one row per file), then by row
-    index within the file. Packing the three into one value keeps the
-    per-key aggregations hash-based (a struct minimum would force a sort
-    aggregation). Layout: microseconds x 10^22 + file number x 10^15 + row
-    index, exact for times before the year 2286, 10^7 files and 10^15 rows
-    per file.
-    """
-    file_col, pos_col = position
-    files = feed.select(file_col).distinct()
-    numbered = files.select(file_col, (F.row_number().over(Window.orderBy(file_col)) - 1)
-                            .alias("_file_no"))
-    wide = "decimal(38,0)"
-    order = (ntz_micros("loaded_at").cast(wide) * F.lit(Decimal(10) ** 22)
-             + F.col("_file_no").cast(wide) * F.lit(Decimal(10) ** 15)
-             + F.col(pos_col).cast(wide)).cast(wide)
-    return feed.join(F.broadcast(numbered), file_col).withColumn("_order", order).drop("_file_no")
-
-
 def _body_hashes() -> list[Column]:
     """Two independent hashes of a row's business columns, nulls made explicit."""
     parts = []
@@ -73,16 +51,13 @@ def _body_hashes() -> list[Column]:
 
 
 def first_rows(feed: DataFrame, position: list[str] = POSITION,
-               ties_by_position: bool = False) -> DataFrame:
+               by: tuple[str, ...] = ("fact_sales_key",)) -> DataFrame:
     """One row per key: its first-arriving row, its copy count and a conflict flag.
 
     The candidate is the row with the earliest ``loaded_at``. A key is in
     conflict when its rows differ outside ``loaded_at``, detected by two
-    independent 64- and 32-bit row hashes (a miss needs both to collide).
-    Rows of a key loaded at the same instant are either identical (so any of
-    them is the candidate) or a conflict; with ``ties_by_position`` they are
-    instead ordered by their stored position (file, then row index), as a
-    continuous load needs where the first arrival decides.
+    independent 64- and 32-bit row hashes (a miss needs both to collide), so
+    rows of a key loaded at the same instant are either identical or a conflict.
 
     ``_first_id`` identifies the candidate row (a 64-bit hash of its stored
     position) so exactly one of several identical copies counts as checked.
@@ -90,19 +65,28 @@ def first_rows(feed: DataFrame, position: list[str] = POSITION,
     aggregation with map-side partial aggregation: a key repeated millions
     of times costs one buffer per task.
     """
-    if ties_by_position:
-        ordered = with_arrival_order(feed, position)
-    else:
-        ordered = feed.withColumn("_order", ntz_micros("loaded_at"))
-    ordered = ordered.withColumn("_row_id", F.xxhash64(*[F.col(c) for c in position]))
+    ordered = (feed.withColumn("_order", ntz_micros("loaded_at"))
+               .withColumn("_row_id", F.xxhash64(*[F.col(c) for c in position])))
     h1, h2 = _body_hashes()
-    first_of = [F.min_by(c, "_order").alias(c) for c in FEED_COLUMNS if c != "fact_sales_key"]
-    return (ordered.groupBy("fact_sales_key")
+    first_of = [F.min_by(c, "_order").alias(c) for c in FEED_COLUMNS if c not in by]
+    return (ordered.groupBy(*by)
             .agg(*first_of, F.min_by("_row_id", "_order").alias("_first_id"),
                  F.count(F.lit(1)).alias("copies"),
                  ((F.min(h1) != F.max(h1)) | (F.min(h2) != F.max(h2))).alias("conflict")))
 
 
+def first_arrivals(feed: DataFrame, position: list[str] = POSITION) -> DataFrame:
+    """Like :func:`first_rows`, but only rows that share a key's earliest ``loaded_at`` can conflict.
+
+    A continuous load decides a key by them and never by what arrives later.
+    """
+    instants = first_rows(feed, position, by=("fact_sales_key", "loaded_at"))
+    order = ntz_micros("loaded_at")
+    first_of = [F.min_by(c, order).alias(c) for c in instants.columns
+                if c not in ("fact_sales_key", "copies")]
+    return instants.groupBy("fact_sales_key").agg(*first_of, F.sum("copies").alias("copies"))
+
+
 def check_candidates(spark: SparkSession, candidates: DataFrame, product: DataFrame,
                      customer: DataFrame, region: DataFrame, channel: DataFrame,
                      calendar: Calendar) -> DataFrame:
@@ -169,20 +153,27 @@ def published_rows(decisions: DataFrame) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in FACT_PUBLISHED.fields])
 
 
-def quarantined_rows(feed: DataFrame, decisions: DataFrame,
-                     position: list[str] = POSITION) -> DataFrame:
+def quarantined_rows(feed: DataFrame, decisions: DataFrame, position: list[str] = POSITION,
+                     later_conflict: bool = True) -> DataFrame:
     """Every feed row not published, with its reason.
 
+    Without ``later_conflict``, only the first arrivals of a key in conflict are
+    marked so, and later ones count as duplicates.
+
     Only keys with a reason, a conflict or several copies can reject a row, so the
     feed meets no others. Rows without a key can't be grouped by it: each is
     rejected by itself.
     """
     telling = F.col("reason").isNotNull() | F.col("conflict") | (F.col("copies") > 1)
     verdict = decisions.where(telling).select("fact_sales_key", "conflict",
-                                              F.col("reason").alias("_reason"), "_first_id")
+                                              F.col("reason").alias("_reason"), "_first_id",
+                                              F.col("loaded_at").alias("_first_at"))
     row_id = F.xxhash64(*[F.col(c) for c in position])
-    reason = (F.when(F.col("conflict"), F.lit("conflict"))
-              .when(row_id == F.col("_first_id"), F.col("_reason"))
+    in_conflict = F.col("conflict")
+    if not later_conflict:
+        in_conflict = in_conflict & F.col("loaded_at").eqNullSafe(F.col("_first_at"))
+    reason = (F.when(in_conflict, F.lit("conflict"))
+              .when(~F.col("conflict") & (row_id == F.col("_first_id")), F.col("_reason"))
               .otherwise(F.lit("duplicate")))
     keyless = feed.where(F.col("fact_sales_key").isNull()).withColumn("reason", F.lit("null"))
     return (feed.join(verdict, "fact_sales_key")
@@ -253,11 +244,16 @@ FROM ({PUBLISH_FACT_SALES_SQL}) GROUP BY month_key
 
 READ_FACT_MONTH_SQL = f"SELECT * FROM ({PUBLISH_FACT_SALES_SQL}) WHERE month_key = 202605"
 
-# The continuous load decides a key by its first-arriving row (no conflict rule).
-_ARRIVAL_SQL = """
-WITH numbered AS (
-  SELECT f.*, row_number() OVER (PARTITION BY f.fact_sales_key ORDER BY f.loaded_at) AS rn
-  FROM fact_sales f)
+# The continuous load decides a key by its earliest arrivals only.
+_ARRIVAL_SQL = f"""
+WITH earliest AS (
+  SELECT * FROM fact_sales
+  QUALIFY loaded_at = min(loaded_at) OVER (PARTITION BY fact_sales_key)),
+k AS (SELECT fact_sales_key AS key FROM earliest
+      GROUP BY 1 HAVING count(DISTINCT {_BODY_SQL}) = 1),
+numbered AS (
+  SELECT f.*, row_number() OVER (PARTITION BY f.fact_sales_key) AS rn
+  FROM earliest f JOIN k ON k.key = f.fact_sales_key)
 """
 
 STREAM_FACT_APPEND_SQL = _ARRIVAL_SQL + f"""

@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,12 @@ def new_version() -> str:
     return f"{now}-{uuid.uuid4().hex[:8]}"
 
 
+def read_folders(spark: SparkSession, folders: str | list[str]) -> DataFrame:
+    """A table stored in one folder, or in one for each time that rows were appended."""
+    frames = [spark.read.parquet(f) for f in ([folders] if isinstance(folders, str) else folders)]
+    return reduce(DataFrame.unionByName, frames)
+
+
 class Warehouse:
     """Published tables under one root."""
 
@@ -61,8 +68,7 @@ class Warehouse:
             # rows is split over many tasks instead of landing in one, and each
             # task writes sorted files for one or two partition folders.
             order = [*partition_by, *(sort_within or []), *(unique_by or [])]
-            parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-            writer_df = writer_df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+            writer_df = writer_df.repartitionByRange(*order).sortWithinPartitions(*order)
         elif sort_within:
             writer_df = writer_df.sortWithinPartitions(*sort_within)
         writer = writer_df.write.mode("errorifexists")
@@ -71,24 +77,29 @@ class Warehouse:
         writer.parquet(path)
         return path
 
-    def publish(self, tables: dict[str, str], version: str | None = None,
-                extra: dict | None = None) -> str:
+    def publish(self, tables: dict[str, str | list[str]], version: str | None = None,
+                extra: dict | None = None, inputs: str | None = None) -> str:
         """Make a release of ``tables`` (name to path) visible; returns its version.
 
-        Tables not named keep the path of the current release.
+        Tables not named keep the path of the current release. ``inputs`` says what
+        the tables were made from, for :meth:`holds`.
         """
         current = self.current() or {"tables": {}}
-        merged = dict(current["tables"])
-        merged.update(tables)
         version = version or new_version()
-        body = {"version": version, "tables": merged,
-                "complete": bool(current.get("complete", False)),
+        body = {**current, "version": version, "tables": current["tables"] | tables,
+                "inputs": current.get("inputs", {}) | dict.fromkeys(tables, inputs),
                 "published_at": dt.datetime.now(dt.timezone.utc).isoformat()}
         body.update(extra or {})
         fs.write_text(self.spark, f"{self.root}/manifests/{version}.json",
                       json.dumps(body, sort_keys=True))
         return version
 
+    def append(self, table: str, df: DataFrame, **layout) -> DataFrame:
+        """Publish ``table`` with the rows of ``df`` added; stored rows stay where they are."""
+        path, old = self.write_table(table, df, **layout), self.path(table) or []
+        self.publish({table: [*([old] if isinstance(old, str) else old), path]})
+        return self.spark.read.parquet(path)
+
     # -- reading ------------------------------------------------------------------
     def current(self) -> dict | None:
         """The newest published manifest, or None."""
@@ -98,7 +109,7 @@ class Warehouse:
             return None
         return json.loads(fs.read_text(self.spark, f"{self.root}/manifests/{max(names)}"))
 
-    def path(self, table: str) -> str | None:
+    def path(self, table: str) -> str | list[str] | None:
         cur = self.current()
         return None if cur is None else cur["tables"].get(table)
 
@@ -106,7 +117,7 @@ class Warehouse:
         path = self.path(table)
         if path is None:
             raise FileNotFoundError(f"{table} is not published under {self.root}")
-        return self.spark.read.parquet(path)
+        return read_folders(self.spark, path)
 
     def is_complete(self, tables: list[str]) -> bool:
         """Whether the current release is marked complete and names every table
@@ -114,9 +125,16 @@ class Warehouse:
         cur = self.current()
         if cur is None or not cur.get("complete"):
             return False
-        return all(t in cur["tables"] and fs.exists(self.spark, cur["tables"][t] + "/_SUCCESS")
+        return all(t in cur["tables"] and all(
+            fs.exists(self.spark, f"{f}/_SUCCESS")
+            for f in ([cur["tables"][t]] if isinstance(cur["tables"][t], str) else cur["tables"][t]))
                    for t in tables)
 
+    def holds(self, tables: list[str], inputs: str) -> bool:
+        """Whether the current release has these tables, made from ``inputs``."""
+        cur = self.current() or {"tables": {}}
+        return all(t in cur["tables"] and cur["inputs"].get(t) == inputs for t in tables)
+
     def register(self, prefix: str = "") -> dict[str, str]:
         """Register every table of the current release as a temporary view.
 
@@ -130,6 +148,6 @@ class Warehouse:
         views = {}
         for table, path in cur["tables"].items():
             name = f"{prefix}{table}"
-            self.spark.read.parquet(path).createOrReplaceTempView(name)
+            read_folders(self.spark, path).createOrReplaceTempView(name)
             views[name] = path
         return views

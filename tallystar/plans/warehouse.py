@@ -26,7 +26,7 @@ from tallystar.plans import publish
 from tallystar.plans.storage import Warehouse, new_version
 from tallystar.schema import CUSTOMER_ATTRIBUTES, REGION_NATURAL_KEY, WAREHOUSE_TABLES
 from tallystar.sources import fs
-from tallystar.sources.tables import Tables
+from tallystar.sources.tables import Tables, files_version
 
 
 class BuildInterrupted(RuntimeError):
@@ -45,13 +45,21 @@ class RawInputs:
     customer_updates: DataFrame
     region_updates: DataFrame
     channel_names: DataFrame
+    #: Changes with the stored files.
+    version: str = ""
 
     @classmethod
     def from_tables(cls, tables: Tables) -> "RawInputs":
         return cls(feed=tables.feed(), dim_customer=tables["dim_customer"],
                    dim_product=tables["dim_product"], dim_region=tables["dim_region"],
                    dim_channel=tables["dim_channel"], customer_updates=tables["customer_updates"],
-                   region_updates=tables["region_updates"], channel_names=tables["channel_names"])
+                   region_updates=tables["region_updates"], channel_names=tables["channel_names"],
+                   version=files_version(tables.spark, tables.root))
+
+
+def inputs_of(version: str, calendar: Calendar) -> str:
+    """What a table was made from: the raw files and the last day of the calendar."""
+    return f"{version} {calendar.end}"
 
 
 # -- dimension loads ------------------------------------------------------------------
@@ -92,6 +100,8 @@ def new_customer_keys(dim_customer: DataFrame, customer_updates: DataFrame) -> D
 
 # -- the build ---------------------------------------------------------------------------
 
+FACT_LAYOUT = {"partition_by": ["month_key"], "sort_within": ["date_key", "customer_key"],
+               "unique_by": ["fact_sales_key"]}
 STEPS = ["dim_date", "dim_channel", "dim_region", "dim_customer", "dim_product", "fact_sales",
          "fact_quarantine"]
 
@@ -108,6 +118,7 @@ class WarehouseBuild:
         self.build_id = build_id or new_version()
         self.state = f"{self.wh.root}/builds/{self.build_id}"
         self.log = log
+        self.inputs = inputs_of(raw.version, calendar)
         self._decisions: DataFrame | None = None
 
     def _marker(self, step: str) -> str:
@@ -141,9 +152,7 @@ class WarehouseBuild:
         if step == "dim_product":
             return r.dim_product, {}
         if step == "fact_sales":
-            return publish.published_rows(self._decided()), {
-                "partition_by": ["month_key"], "sort_within": ["date_key", "customer_key"],
-                "unique_by": ["fact_sales_key"]}
+            return publish.published_rows(self._decided()), FACT_LAYOUT
         if step == "fact_quarantine":
             return publish.quarantined_rows(r.feed, self._decided()), {}
         raise ValueError(step)
@@ -165,6 +174,8 @@ class WarehouseBuild:
         follow. With ``stop_after`` every step runs in order and the build
         stops right after that step has been recorded.
         """
+        if not fs.exists(self.spark, self._marker("inputs")):
+            fs.write_text(self.spark, self._marker("inputs"), json.dumps(self.inputs))
         done = self.done_steps()
         todo = [s for s in STEPS if s not in done]
         dims = [s for s in todo if s.startswith("dim_")]
@@ -182,8 +193,7 @@ class WarehouseBuild:
             publish.release(self._decisions)
             self._decisions = None
         self.validate(done)
-        self.wh.publish(done, version=self.build_id,
-                        extra={"complete": True, "build": self.build_id})
+        self.wh.publish(done, extra={"complete": True, "build": self.build_id}, inputs=self.inputs)
         return self.wh.current()
 
     def validate(self, done: dict[str, str]) -> None:
@@ -219,27 +229,23 @@ def build_warehouse(spark: SparkSession, raw: RawInputs, root: str, calendar: Ca
     return table_counts_of(Warehouse(spark, root))
 
 
-def pending_build(spark: SparkSession, root: str) -> str | None:
-    """The newest build under ``root`` that started but was never published."""
+def pending_build(spark: SparkSession, root: str, inputs: str) -> str | None:
+    """The newest build under ``root``, if it was never published and its inputs are unchanged."""
     wh = Warehouse(spark, root)
-    started = fs.list_names(spark, f"{wh.root}/builds")
-    published = {n[:-5] for n in fs.list_names(spark, f"{wh.root}/manifests") if n.endswith(".json")}
-    pending = [b for b in started if b not in published]
-    current = wh.current()
-    if current is not None:
-        pending = [b for b in pending if b > current["version"]]
-    return max(pending) if pending else None
+    newest = max(fs.list_names(spark, f"{wh.root}/builds"), default="")
+    if newest <= (wh.current() or {}).get("build", ""):
+        return None
+    started_with = fs.read_text(spark, f"{wh.root}/builds/{newest}/inputs.json")
+    return newest if started_with == json.dumps(inputs) else None
 
 
 def resume_warehouse_load(spark: SparkSession, raw: RawInputs, root: str,
                           calendar: Calendar) -> DataFrame:
     """Finish a stopped build, or build when no complete release exists."""
     wh = Warehouse(spark, root)
-    build_id = pending_build(spark, root)
-    if build_id is not None:
+    build_id = pending_build(spark, root, inputs_of(raw.version, calendar))
+    if build_id is not None or not wh.is_complete(WAREHOUSE_TABLES):
         WarehouseBuild(spark, raw, root, calendar, build_id=build_id).run()
-    elif not wh.is_complete(WAREHOUSE_TABLES):
-        WarehouseBuild(spark, raw, root, calendar).run()
     return table_counts_of(wh)
 
 
@@ -258,6 +264,14 @@ def load_if_absent(spark: SparkSession, raw: RawInputs, root: str, calendar: Cal
     return table_counts_of(wh)
 
 
+def load_if_changed(spark: SparkSession, raw: RawInputs, root: str, calendar: Calendar) -> None:
+    """Build unless the published tables were made from these files and this calendar."""
+    wh = Warehouse(spark, root)
+    if not (wh.is_complete(WAREHOUSE_TABLES)
+            and wh.holds(WAREHOUSE_TABLES, inputs_of(raw.version, calendar))):
+        WarehouseBuild(spark, raw, root, calendar).run()
+
+
 # -- reference SQL (DuckDB) -------------------------------------------------------------
 # The loads restated in SQL over tables registered as views under their names.
 
@@ -355,8 +369,9 @@ def _build_counts_sql() -> str:
 
 BUILD_WAREHOUSE_COUNTS_SQL = _build_counts_sql()
 
-# The continuous upsert applies the latest change per key.
+# The continuous upsert applies the latest change per key; a new id keeps its first spelling.
 STREAM_CUSTOMER_UPSERT_SQL = UPSERT_CUSTOMERS_SQL.replace(
     "customer_updates s",
-    "(SELECT * FROM customer_updates QUALIFY row_number() OVER "
+    "(SELECT * REPLACE (first_value(customer_id) OVER (PARTITION BY lower(rtrim(customer_id, ' ')) "
+    "ORDER BY updated_at, customer_id) AS customer_id) FROM customer_updates QUALIFY row_number() OVER "
     "(PARTITION BY lower(rtrim(customer_id, ' ')) ORDER BY updated_at DESC) = 1) s")

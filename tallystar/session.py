@@ -48,6 +48,10 @@ def build_session(master: str | None = None, app_name: str = "tallystar",
     return spark
 
 
+def _setting(spark: SparkSession, key: str) -> str | None:
+    return spark.conf.get(key, None) or spark.sparkContext.getConf().get(key, None)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, creating one only for local runs.
 
@@ -61,8 +65,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    configured = _setting(spark, "spark.checkpoint.dir")
     if configured:
         sc.setCheckpointDir(configured)
         return sc.getCheckpointDir() or configured
@@ -75,9 +78,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A path under the shared working folder (not created here)."""
-    base = spark.conf.get("tallystar.work.dir", None)
+    base = _setting(spark, "spark.tallystar.work.dir")
     if not base:
-        base = checkpoint_dir(spark).rstrip("/") + "/tallystar"
+        # The configured folder itself: what getCheckpointDir() returns is new in each session.
+        shared = _setting(spark, "spark.checkpoint.dir") or checkpoint_dir(spark)
+        base = shared.rstrip("/") + "/tallystar"
     return "/".join([base.rstrip("/"), *parts])
 
 

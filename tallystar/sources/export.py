@@ -1,8 +1,7 @@
 """Delimited text export of reports.
 
-Reports are written with Spark's CSV writer: a header row, `` | `` between
-values, ``NULL`` for nulls, and values containing the separator or a quote
-are quoted. Reports are small by construction (one row per group of a
+A header, then one line per row: values as they are, joined by `` | ``, and
+``NULL`` for nulls. Reports are small by construction (one row per group of a
 bounded dimension), so a sorted report is written as a single file whose
 lines keep the report's order.
 """
@@ -19,10 +18,14 @@ NULL_TEXT = "NULL"
 
 
 def export_report(report: DataFrame, path: str) -> str:
-    """Write ``report`` (already in report order) as one delimited text file."""
-    (report.coalesce(1).write.mode("errorifexists")
-     .option("header", True).option("sep", SEPARATOR).option("nullValue", NULL_TEXT)
-     .option("emptyValue", "").csv(path))
+    """Write ``report`` (already in report order) as one text file."""
+    values = [F.coalesce(F.col(c).cast("string"), F.lit(NULL_TEXT)) for c in report.columns]
+    lines = report.select(F.monotonically_increasing_id().alias("_row"),
+                          F.concat_ws(SEPARATOR, *values).alias("value"))
+    header = report.sparkSession.range(1).select(F.lit(-1).cast("long").alias("_row"),
+                                                 F.lit(SEPARATOR.join(report.columns)).alias("value"))
+    (header.union(lines).repartition(1).sortWithinPartitions("_row").select("value")
+     .write.mode("errorifexists").text(path))
     return path
 
 

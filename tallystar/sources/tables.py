@@ -11,6 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.schema import RAW_SCHEMAS
+from tallystar.sources import fs
+
+#: The raw tables that a build of the warehouse reads.
+WAREHOUSE_INPUTS = ["fact_sales", "dim_customer", "dim_product", "dim_region", "dim_channel",
+                    "customer_updates", "region_updates", "channel_names"]
 
 
 def table_path(root: str, name: str) -> str:
@@ -32,6 +37,14 @@ def with_row_position(df: DataFrame) -> DataFrame:
               .withColumn("_row_pos", F.col("_metadata.row_index")))
 
 
+def files_version(spark: SparkSession, root: str, names: list[str] | None = None) -> str:
+    """A value that changes when any stored file of the raw tables does (by name, size or time)."""
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True)
+             .load([table_path(root, n) for n in names or WAREHOUSE_INPUTS]))
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    return str(files.agg(F.sum(each)).first()[0])
+
+
 class Tables:
     """The raw tables under one root, read on first use."""
 
@@ -57,11 +70,5 @@ def stream_path(spark: SparkSession, root: str, name: str) -> str:
     matched by a glob whose last character is a one-letter class, which
     names that file alone.
     """
-    from tallystar.sources import fs
     path = table_path(root, name)
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(
-            hpath).isDirectory():
-        return path
-    return f"{path[:-1]}[{path[-1]}]" if fs.exists(spark, path) else path
+    return path if fs.is_directory(spark, path) else f"{path[:-1]}[{path[-1]}]"

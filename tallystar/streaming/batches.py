@@ -4,15 +4,14 @@ Structured Streaming records source progress in its checkpoint and replays
 an unfinished micro-batch after a restart (at-least-once delivery to
 ``foreachBatch``). To turn that into exactly-once results every attempt at
 batch ``N`` writes its outputs to new folders ``<table>/batch=N/attempt=<id>``
-and, last, a commit marker ``commits/N.json`` naming its attempt. Readers only
-read the attempt a marker names, so output of an attempt that stopped before
+and, last, an empty commit marker ``commits/N.<id>``. One listing tells readers
+which attempts count, so output of an attempt that stopped before
 committing is never seen, nothing is overwritten or deleted, and a batch that
 finds its own marker does nothing.
 """
 
 from __future__ import annotations
 
-import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +28,16 @@ class BatchLog:
         self.root = root.rstrip("/")
         self._attempts: dict[int, str] = {}
 
-    def _marker(self, batch_id: int) -> str:
-        return f"{self.root}/commits/{batch_id:020d}.json"
+    def attempts(self) -> dict[int, str]:
+        """The committed attempt of each batch, in batch order."""
+        names = fs.list_names(self.spark, f"{self.root}/commits")
+        return {int(n.split(".")[0]): n.split(".")[1] for n in names if n[0].isdigit()}
 
     def committed(self) -> list[int]:
-        return sorted(int(n.split(".")[0]) for n in fs.list_names(self.spark, f"{self.root}/commits")
-                      if n.endswith(".json") and not n.startswith("_"))
+        return list(self.attempts())
 
     def is_committed(self, batch_id: int) -> bool:
-        return fs.exists(self.spark, self._marker(batch_id))
+        return batch_id in self.attempts()
 
     def begin(self, batch_id: int) -> str:
         """Start a new attempt at ``batch_id``; its outputs go to fresh folders."""
@@ -45,17 +45,11 @@ class BatchLog:
         self._attempts[batch_id] = attempt
         return attempt
 
-    def commit(self, batch_id: int, info: dict | None = None) -> None:
-        body = dict(info or {})
-        body["attempt"] = self._attempts[batch_id]
-        fs.write_text(self.spark, self._marker(batch_id), json.dumps(body))
-
-    def committed_attempt(self, batch_id: int) -> str:
-        return json.loads(fs.read_text(self.spark, self._marker(batch_id)))["attempt"]
+    def commit(self, batch_id: int) -> None:
+        fs.write_text(self.spark, f"{self.root}/commits/{batch_id:020d}.{self._attempts[batch_id]}", "")
 
     def folder(self, table: str, batch_id: int, attempt: str | None = None) -> str:
-        attempt = attempt or self._attempts.get(batch_id) or self.committed_attempt(batch_id)
-        return f"{self.root}/{table}/batch={batch_id}/attempt={attempt}"
+        return f"{self.root}/{table}/batch={batch_id}/attempt={attempt or self._attempts[batch_id]}"
 
     def write(self, table: str, batch_id: int, df: DataFrame,
               partition_by: list[str] | None = None) -> None:
@@ -64,19 +58,19 @@ class BatchLog:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.folder(table, batch_id))
 
-    def read(self, table: str, schema: T.StructType, before: int | None = None,
-             only: int | None = None) -> DataFrame:
-        """Rows of ``table`` from committed batches (all, those before a batch, or one)."""
-        ids = self.committed()
-        if before is not None:
-            ids = [b for b in ids if b < before]
-        if only is not None:
-            ids = [b for b in ids if b == only]
+    def read(self, table: str, schema: T.StructType, since: int = 0, before: int | None = None
+             ) -> DataFrame:
+        """Rows of ``table`` from the committed batches ``since`` one and ``before`` another."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()),
                                                    T.StructField("attempt", T.StringType())])
-        paths = [self.folder(table, b, self.committed_attempt(b)) for b in ids]
-        paths = [p for p in paths if fs.exists(self.spark, p)]
+        paths = [self.folder(table, b, attempt) for b, attempt in self.attempts().items()
+                 if b >= since and (before is None or b < before)]
         if not paths:
             return self.spark.createDataFrame([], full).drop("attempt")
         return (self.spark.read.schema(full).option("basePath", f"{self.root}/{table}")
                 .parquet(*paths).drop("attempt"))
+
+    def latest(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
+        """``table`` as the last committed batch (before one) left it; None without any."""
+        done = [b for b in self.committed() if before is None or b < before]
+        return self.read(table, schema, max(done), max(done) + 1).drop("batch") if done else None

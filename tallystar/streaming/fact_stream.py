@@ -1,10 +1,11 @@
 """Continuous fact load and the daily revenue it keeps current.
 
-The feed is read as a file stream with its declared schema. In each
-micro-batch, rows of keys decided in an earlier batch are quarantined as
-``duplicate``; among the remaining rows the first to arrive per key (earliest
-``loaded_at``, then stored position) is checked with the publish rules and
-either appended to the fact (partitioned by ``month_key``) or quarantined
+The feed is read as a file stream with its declared schema. A micro-batch takes
+all files that wait, so the order in which they landed doesn't matter. Rows of
+keys decided in an earlier batch are quarantined as ``duplicate``. Among the
+others, the rows with a key's earliest ``loaded_at`` decide it: if they differ, all
+are quarantined as ``conflict``; otherwise one is checked with the publish rules
+and either appended to the fact (partitioned by ``month_key``) or quarantined
 with its reason, and the key is recorded as decided. The daily revenue table
 is a snapshot per batch: the previous snapshot plus the batch's published
 sums per day, so late rows update their day whatever their delay. All batch
@@ -34,6 +35,16 @@ DAILY = T.StructType([T.StructField("full_date", T.DateType()),
                       T.StructField("sale_rows", T.LongType())])
 
 
+#: After so many batches, the keys decided so far are written together, so that a
+#: batch reads a bounded number of folders.
+MERGE_EVERY = 50
+
+
+def merged_at(batch_id: int) -> int:
+    """The last batch up to ``batch_id`` that holds the decided keys of all before it."""
+    return max(batch_id, 0) // MERGE_EVERY * MERGE_EVERY
+
+
 class FactStream:
     """State and outputs of one continuous fact load under ``root``."""
 
@@ -54,28 +65,25 @@ class FactStream:
         rows = (batch.withColumn("_row_file", F.lit(f"{batch_id:020d}"))
                 .withColumn("_row_pos", F.monotonically_increasing_id())
                 .persist(StorageLevel.MEMORY_AND_DISK))
-        if any(b < batch_id for b in self.log.committed()):
-            seen = self.log.read("seen", SEEN, before=batch_id).select("fact_sales_key")
-            late = rows.join(seen, "fact_sales_key", "left_semi")
-            fresh = rows.join(seen, "fact_sales_key", "left_anti")
-        else:
-            late, fresh = rows.limit(0), rows
-        first = (publish.first_rows(fresh, ties_by_position=True)
-                 .withColumn("conflict", F.lit(False)).persist(StorageLevel.MEMORY_AND_DISK))
+        seen = self.log.read("seen", SEEN, since=merged_at(batch_id - 1), before=batch_id)
+        seen = seen.select("fact_sales_key")
+        late = rows.join(seen, "fact_sales_key", "left_semi")
+        fresh = rows.join(seen, "fact_sales_key", "left_anti")
+        first = publish.first_arrivals(fresh).persist(StorageLevel.MEMORY_AND_DISK)
         decided = publish.check_candidates(self.spark, first, *self.dims, self.calendar)
         decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
         published = publish.published_rows(decided)
-        quarantined = publish.quarantined_rows(fresh, decided).unionByName(
+        quarantined = publish.quarantined_rows(fresh, decided, later_conflict=False).unionByName(
             late.select(*publish.QUARANTINE_COLUMNS[:-1]).withColumn("reason", F.lit("duplicate")))
-        parts = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
         self.log.write("fact", batch_id,
-                       published.repartitionByRange(parts, "month_key", "date_key", "customer_key",
+                       published.repartitionByRange("month_key", "date_key", "customer_key",
                                                     "fact_sales_key")
                        .sortWithinPartitions("month_key", "date_key", "customer_key",
                                              "fact_sales_key"),
                        partition_by=["month_key"])
         self.log.write("quarantine", batch_id, quarantined)
-        self.log.write("seen", batch_id, decided.select("fact_sales_key"))
+        keys = decided.select("fact_sales_key")
+        self.log.write("seen", batch_id, keys.union(seen) if merged_at(batch_id) == batch_id else keys)
         self.log.write("daily", batch_id, self._daily_snapshot(batch_id))
         self.log.commit(batch_id)
         for df in (decided, first, rows):
@@ -85,10 +93,8 @@ class FactStream:
         added = (self.spark.read.schema(FACT_PUBLISHED).parquet(self.log.folder("fact", batch_id))
                  .groupBy(date_of_key("date_key").alias("full_date"))
                  .agg(F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("sale_rows")))
-        prior_ids = [b for b in self.log.committed() if b < batch_id]
-        if prior_ids:
-            prior = self.log.read("daily", DAILY, only=max(prior_ids)).drop("batch")
-        else:
+        prior = self.log.latest("daily", DAILY, before=batch_id)
+        if prior is None:
             prior = self.spark.createDataFrame([], DAILY)
         merged = prior.unionByName(added).groupBy("full_date").agg(
             revenue(F.sum("revenue")).alias("revenue"),
@@ -96,11 +102,15 @@ class FactStream:
         return merged.coalesce(1)
 
     # -- running ----------------------------------------------------------------------
-    def run(self, source: str, checkpoint: str, max_files_per_trigger: int = 1) -> None:
-        """Process every file available under ``source``, then stop."""
-        stream = (self.spark.readStream.schema(FACT_FEED)
-                  .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source))
-        query = (stream.writeStream.foreachBatch(self.process)
+    def run(self, source: str, checkpoint: str, max_files_per_trigger: int | None = None) -> None:
+        """Process every file that waits under ``source``, then stop.
+
+        A file limit makes smaller batches; files must then land in the order of their rows.
+        """
+        reader = self.spark.readStream.schema(FACT_FEED)
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+        query = (reader.parquet(source).writeStream.foreachBatch(self.process)
                  .option("checkpointLocation", checkpoint)
                  .trigger(availableNow=True).start())
         query.awaitTermination()
@@ -117,7 +127,5 @@ class FactStream:
         return self.log.read("quarantine", QUARANTINE).drop("batch")
 
     def daily_revenue(self) -> DataFrame:
-        ids = self.log.committed()
-        if not ids:
-            return self.spark.createDataFrame([], DAILY)
-        return self.log.read("daily", DAILY, only=max(ids)).drop("batch")
+        daily = self.log.latest("daily", DAILY)
+        return self.spark.createDataFrame([], DAILY) if daily is None else daily

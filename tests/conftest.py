@@ -6,6 +6,8 @@ import pytest
 
 # Small matrices are slower on many threads; read when numpy is first imported.
 os.environ.setdefault("OMP_NUM_THREADS", "1")
+# The last day of the test tables.
+os.environ["TALLYSTAR_LOAD_DAY"] = "2026-06-30"
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 

@@ -1,6 +1,7 @@
 import os
 import shutil
 import tempfile
+from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
@@ -56,27 +57,7 @@ def test_fact_stream_survives_restart(spark, data_dir, scratch):
     stream = fact_stream(spark, root, state)
     stream.run(landing, state + "/_checkpoint")
     con = duck(root)
-    # Keys whose earliest copies share one arrival instant but differ are decided by the
-    # copy stored first; the reference SQL has no stored order, so they are checked apart.
-    tied = {r[0] for r in con.execute(
-        "SELECT fact_sales_key FROM (SELECT *, min(loaded_at) OVER (PARTITION BY fact_sales_key) AS m "
-        "FROM fact_sales) WHERE loaded_at = m GROUP BY 1 HAVING count(DISTINCT (date_key, product_key, "
-        "customer_key, region_key, channel_key, quantity, unit_price, discount)) > 1").fetchall()}
-    got = [r for r in rows_of_spark(stream.fact()) if r[0] not in tied]
-    expected = [r for r in rows_of_duck(con, publish.STREAM_FACT_APPEND_SQL) if r[0] not in tied]
-    assert_same(got, expected)
-    table = pq.read_table(os.path.join(root, "fact_sales.parquet")).to_pandas()
-    published = {r[0]: r for r in rows_of_spark(stream.fact())}
-    for key in tied:
-        rows = table[table.fact_sales_key == key]
-        first = rows[rows.loaded_at == rows.loaded_at.min()].iloc[0]
-        if key in published:
-            row = published[key]
-            assert (row[1], row[2], row[3], row[4], row[5]) == (
-                first.date_key, first.product_key, first.customer_key, first.region_key,
-                first.channel_key)
-        else:
-            assert stream.quarantine().where(f"fact_sales_key = {key} AND reason <> 'duplicate'").count() == 1
+    assert_same(rows_of_spark(stream.fact()), rows_of_duck(con, publish.STREAM_FACT_APPEND_SQL))
     daily = sorted(rows_of_spark(stream.daily_revenue()))
     regrouped = sorted(rows_of_spark(
         stream.fact().groupBy(F.to_date(F.col("date_key").cast("string"), "yyyyMMdd").alias("d"))
@@ -129,3 +110,43 @@ def test_customer_stream_applies_latest_change(spark, data_dir, scratch):
             assert row[0] == expected[cid][0]
         else:
             assert row[0] > old_max
+
+
+def test_files_in_any_order_and_conflicts_at_one_instant(spark, small_root, scratch):
+    t = Tables(spark, small_root)
+    keys = [t[f"dim_{n}"].agg(F.max(f"{n}_key")).first()[0] for n in ("product", "customer", "region", "channel")]
+    one = spark.createDataFrame([(0, 20260105, *keys, 1, Decimal("2.50"), Decimal("0.00"), None)], FACT_FEED)
+    at = "timestamp_ntz'2026-04-0{} 00:00:00'"
+
+    def sale(key, day, quantity):
+        return (one.withColumn("fact_sales_key", F.lit(key).cast("long"))
+                .withColumn("loaded_at", F.expr(at.format(day)))
+                .withColumn("quantity", F.lit(quantity).cast("int")))
+
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    # Key 1 lands late copy first; key 2 has two versions at once and an agreeing one later.
+    sale(1, 5, 4).union(sale(2, 3, 1)).coalesce(1).write.parquet(landing)
+    sale(1, 2, 3).union(sale(2, 3, 2)).union(sale(2, 4, 1)).coalesce(1).write.mode("append").parquet(landing)
+    stream = fact_stream(spark, small_root, state)
+    stream.run(landing, state + "/_checkpoint")
+    assert [(r.fact_sales_key, r.quantity) for r in stream.fact().collect()] == [(1, 3)]
+    assert sorted((r.fact_sales_key, r.quantity, r.reason) for r in stream.quarantine().collect()) == [
+        (1, 4, "duplicate"), (2, 1, "conflict"), (2, 1, "duplicate"), (2, 2, "conflict")]
+
+
+def test_older_customer_change_never_undoes_a_newer_one(spark, small_root, scratch):
+    t = Tables(spark, small_root)
+    known = t["dim_customer"].where("customer_key = 2").first()["customer_id"]
+    change = t["customer_updates"].limit(1)
+
+    def changed(customer_id, day, phone):
+        return (change.withColumn("customer_id", F.lit(customer_id)).withColumn("phone", F.lit(phone))
+                .withColumn("updated_at", F.expr(f"timestamp_ntz'2026-05-0{day} 00:00:00'")))
+
+    stream = CustomerStream(spark, os.path.join(scratch, "state"), t["dim_customer"])
+    # Made-up numbers and ids.
+    stream.process(changed(known, 5, "newest").union(changed("New-1", 2, "a")).union(changed("NEW-1 ", 3, "b")), 0)
+    stream.process(changed(known.lower(), 4, "older").union(changed("new-1", 4, "c")), 1)
+    rows = {r.customer_id: r.phone for r in stream.current().collect()}
+    assert rows[known] == "newest"
+    assert rows["New-1"] == "c" and "NEW-1 " not in rows and "new-1" not in rows

@@ -6,10 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar import jobs
-from tallystar.plans import warehouse
+from tallystar.plans import publish, warehouse
 from tallystar.plans.storage import Warehouse
 from tallystar.schema import WAREHOUSE_TABLES
-from tallystar.sources import fs
+from tallystar.sources import export, fs
 from tallystar.sources.tables import Tables
 from tests.helpers import assert_same, duck, rows_of_duck, rows_of_spark
 
@@ -100,3 +100,38 @@ def test_release_views_serve_ad_hoc_sql(spark, small_root, reference_build):
         GROUP BY p.category ORDER BY revenue DESC""", args={"anchor": dt.date(2026, 6, 30), "days": 90})
     published = rows_of_spark(jobs.category_revenue_recent(spark, small_root))
     assert {r[0] for r in rows_of_spark(top)} <= {r[0] for r in published}
+
+
+def test_published_tables_outlive_the_session(spark, small_root, tmp_path):
+    spark.conf.set("spark.tallystar.work.dir", str(tmp_path))
+    try:
+        jobs.load_if_absent(spark, small_root)
+        jobs.generate_sales(spark, small_root, n=700, into=jobs.published_warehouse(spark, small_root).root)
+        # A session of its own has other temporary views and settings, but finds the same release.
+        other = spark.newSession()
+        other.conf.set("spark.tallystar.work.dir", str(tmp_path))
+        wh = jobs.published_warehouse(other, small_root)
+        before = fs.list_names(spark, f"{wh.root}/manifests")
+        counts = {r.table_name: r.row_count for r in jobs.load_if_absent(other, small_root).collect()}
+        assert fs.list_names(spark, f"{wh.root}/manifests") == before
+        fact = wh.read("fact_sales")
+        assert fact.count() == counts["fact_sales"] == fact.select("fact_sales_key").distinct().count()
+        # The appended fact isn't what the raw files give, so the month is loaded anew.
+        month = jobs.read_fact_month(other, small_root)
+        assert_same(rows_of_spark(month), rows_of_duck(duck(small_root), publish.READ_FACT_MONTH_SQL))
+    finally:
+        spark.conf.unset("spark.tallystar.work.dir")
+
+
+def test_load_day_bounds_the_published_sales(spark, small_root):
+    early = jobs.publish_fact_sales(spark, small_root, load_day=dt.date(2026, 3, 31))
+    assert early.agg(F.max("date_key")).first()[0] <= 20260331
+    late = jobs.publish_fact_sales(spark, small_root, load_day=dt.date(2027, 1, 1))
+    assert late.agg(F.max("date_key")).first()[0] > 20260630
+
+
+def test_export_keeps_spaces_and_quotes(spark, tmp_path):
+    report = spark.createDataFrame([(' a "b" ', None), ("#c", 2)], "name string, n int")
+    path = export.export_report(report, str(tmp_path / "report"))
+    assert [r.line for r in export.exported_lines(spark, path).orderBy("line_number").collect()] == [
+        "name | n", ' a "b"  | NULL', "#c | 2"]
