@@ -20,7 +20,7 @@ from tallystar.functions import money
 from tallystar.functions.dates import month_key_of
 from tallystar.operators import generate, graph, loading, quality, sampling
 from tallystar.operators.calendar import Calendar
-from tallystar.plans import analytics, estimates, publish, regions, reports, suite, warehouse
+from tallystar.plans import analytics, customers, estimates, publish, regions, reports, suite, warehouse
 from tallystar.plans.storage import Warehouse
 from tallystar.schema import CUSTOMER_ATTRIBUTES, FACT_BUSINESS_COLUMNS, FACT_PUBLISHED
 from tallystar.session import new_run_dir, work_dir
@@ -469,6 +469,48 @@ def resume_warehouse_load(spark: SparkSession, root: str, warehouse_root: str |
         standard_calendar(load_day))
 
 
+# -- tables for analysis --------------------------------------------------------------------------
+
+def flatten_sales(spark: SparkSession, root: str, load_day: dt.date | None = None) -> DataFrame:
+    """Every published sale with its day, product, customer, region and channel, as one wide table."""
+    t = Tables(spark, root)
+    return _publish_one(spark, root, "sales_wide", customers.flat_sales(
+        spark, published_fact(spark, root, load_day), t["dim_product"], t["dim_customer"],
+        t["dim_region"], t["dim_channel"], standard_calendar(load_day)))
+
+
+def customer_retention(spark: SparkSession, root: str, load_day: dt.date | None = None) -> DataFrame:
+    """Share of the customers won in each month that buys again in each later month."""
+    return customers.customer_retention(spark, Tables(spark, root)["fact_sales"],
+                                        standard_calendar(load_day))
+
+
+def customer_region_history(spark: SparkSession, root: str,
+                            load_day: dt.date | None = None) -> DataFrame:
+    """Per customer, the regions its sales were booked to, as periods."""
+    t = Tables(spark, root)
+    return customers.customer_region_history(spark, t["fact_sales"], t["dim_customer"],
+                                             standard_calendar(load_day))
+
+
+def customer_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each customer with the time it held, published as a table."""
+    t = Tables(spark, root)
+    return _publish_one(spark, root, "customer_history",
+                        customers.customer_history(t["dim_customer"], t["customer_updates"]))
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Merge records that share a customer id; publish them together with their sales."""
+    t, wh = Tables(spark, root), published_warehouse(spark, root)
+    keys = customers.surviving_keys(t["dim_customer"])
+    merged = customers.merged_customers(t["dim_customer"], t["fact_sales"], keys)
+    wh.publish({"merged_customers": wh.write_table("merged_customers", merged),
+                "merged_sales": wh.write_table("merged_sales",
+                                               customers.merged_sales(t["fact_sales"], keys))})
+    return wh.read("merged_customers")
+
+
 # -- sampling and random lookups --------------------------------------------------------------
 
 def sample_customers_exact(spark: SparkSession, root: str, n: int = 1000,
