@@ -20,8 +20,15 @@ LEAST_LANGUAGE_SCORE = 0.3
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop texts without letters and those that resemble none of the languages."""
-    found = language.identify_language(docs, language.train_language_model(docs))
+    """Drop texts without letters and those that resemble none of the languages.
+
+    Where no row names a language there is nothing to compare with, and only texts
+    without letters are dropped.
+    """
+    model = language.train_language_model(docs)
+    if not model[1]:
+        return language.with_letters(docs)
+    found = language.identify_language(docs, model)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
     return found.where(known).select(docs.columns)
 

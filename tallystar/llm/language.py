@@ -61,6 +61,12 @@ def identify_language(docs: DataFrame, model: tuple[ByteConvNet, list[str]]) ->
             .drop("_guess"))
 
 
+def with_letters(docs: DataFrame) -> DataFrame:
+    """The documents whose text holds a letter."""
+    lettered = per_text("boolean", lambda texts: pa.array([bool(LETTER.search(t)) for t in texts], pa.bool_()))
+    return docs.withColumn("_lettered", lettered("text")).where("_lettered").drop("_lettered")
+
+
 def document_languages(spark: SparkSession, root: str) -> DataFrame:
     """The language of every document, learned from two thirds of the labelled ones."""
     docs = read(spark, root).withColumn("held_out", id_remainder("doc_id", 3) == 1)

@@ -221,6 +221,13 @@ def test_language_on_held_out_documents(spark, mid_root):
     assert got.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).head()[0] > 0.97
 
 
+def test_unlabelled_texts_pass_the_language_stage(spark, data_dir):
+    rows = [(1, "plain words", None, "s", 11, None), (2, "слова", None, "s", 5, None), (3, "12 + 3", None, "s", 6, None),
+            (4, None, None, "s", None, None)]
+    kept = corpus_pipeline.keep_known_languages(spark, spark.createDataFrame(rows, SCHEMA), data_dir)
+    assert sorted(r["doc_id"] for r in kept.collect()) == [1, 2]
+
+
 def test_quality_models_on_held_out_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.1")
     labels = spark.read.parquet(f"{root}/labels.parquet").where("crc32(cast(doc_id as string)) % 5 = 0")
