@@ -39,7 +39,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that hold an item of the benchmark."""
+    """Drop documents that hold an item of the benchmark or a passage of one."""
     return decontamination.without_benchmark_items(docs, read(spark, root, "benchmark"))
 
 

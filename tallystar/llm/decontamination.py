@@ -7,6 +7,10 @@ diagonal bands of width ``2k``, each overlapping the next by half, and only band
 reach the bound are aligned. The alignment, limited to the band, tells the true number
 of edits.
 
+Items longer than ``PASSAGE`` characters are also cut into overlapping passages, each
+with a budget of its own, so that a document holding a good part of an item is found
+too: any copied run of ``PASSAGE + PASSAGE_STEP`` characters holds a whole passage.
+
 Texts are compared without regard to case, and any white space counts as one space.
 The items are broadcast in blocks of a bounded size, and each block meets every text.
 
@@ -31,6 +35,9 @@ from tallystar.llm.common import per_text, read
 #: Characters in a q-gram, and edits allowed in each hundred characters of an item.
 Q = 12
 EDITS_PER_100 = 7
+#: Characters in a passage of a longer item, and from one passage's start to the next.
+PASSAGE = 64
+PASSAGE_STEP = 32
 #: Bytes of items that are broadcast at once.
 BLOCK_BYTES = 8 << 20
 #: Places in the table that tells quickly whether a q-gram may belong to an item.
@@ -65,29 +72,46 @@ def _place(values: np.ndarray) -> np.ndarray:
     return (values >> np.uint64(44)).astype(np.int64)
 
 
+def passages(item: bytes) -> list[bytes]:
+    """The overlapping passages of a long item, the last one at its end; none of a short one."""
+    last = len(item) - PASSAGE
+    return [item[at:at + PASSAGE] for at in [*range(0, last, PASSAGE_STEP), last]] if last > 0 else []
+
+
 @dataclass
 class BenchmarkIndex:
-    """The q-grams of a block of items, sorted, with the item and place of each."""
+    """The q-grams of a block of items, sorted, with the part and place of each.
+
+    The parts of an item are the whole of it, which comes first, and its passages.
+    """
 
     items: list[tuple[int, bytes]]
+    parts: list[tuple[int, bytes]] = field(init=False)
+    sizes: np.ndarray = field(init=False)
     grams: np.ndarray = field(init=False)
-    item: np.ndarray = field(init=False)
+    part: np.ndarray = field(init=False)
     at: np.ndarray = field(init=False)
     marks: np.ndarray = field(init=False)
 
     def __post_init__(self) -> None:
-        each = [grams(np.frombuffer(text, np.uint8)) for _, text in self.items]
+        self.parts = [(i, part) for i, (_, text) in enumerate(self.items) for part in (text, *passages(text))]
+        self.sizes = np.array([len(text) for _, text in self.parts], np.int64)
+        each = [grams(np.frombuffer(text, np.uint8)) for _, text in self.parts]
         every = np.concatenate([np.zeros(0, np.uint64), *each])
         order = np.argsort(every, kind="stable")
         self.grams = every[order]
-        self.item = np.repeat(np.arange(len(each)), [len(g) for g in each])[order]
-        self.at = np.concatenate([np.zeros(0, np.int64), *[np.arange(len(g)) for g in each]])[order]
+        self.part = np.repeat(np.arange(len(each), dtype=np.int32), [len(g) for g in each])[order]
+        self.at = np.concatenate([np.zeros(0, np.int32), *[np.arange(len(g), dtype=np.int32) for g in each]])[order]
         self.marks = np.zeros(_MARKS, bool)
         self.marks[_place(every)] = True
 
     def matches(self, texts: list[str]) -> list[list[Hit]]:
-        """For each text, ``(item number, edits, place)`` of the items that it holds."""
+        """For each text, ``(item number, edits, place)`` of the items that it holds.
+
+        Of an item that is not there as a whole, the closest passage counts.
+        """
         found: list[list[Hit]] = [[] for _ in texts]
+        whole = set()
         data = [plain(t) for t in texts]
         # All texts in a row; a q-gram that crosses from one to the next is never an item's.
         joined = np.frombuffer(b"\0".join(data), np.uint8)
@@ -98,49 +122,53 @@ class BenchmarkIndex:
         count = np.searchsorted(self.grams, here[seen], "right") - first
         place = np.repeat(seen, count)
         entry = np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
-        for text, item, shift in self._bands(place, self.item[entry], place - self.at[entry], starts):
-            hit = self._align(data[text], item, shift - int(starts[text]))
+        # The bands come in the order of texts and parts, an item's whole before its passages.
+        for text, part, shift in self._bands(place, self.part[entry], place - self.at[entry], starts):
+            item, is_whole = self.parts[part][0], self._is_whole(part)
+            if not is_whole and (text, item) in whole:
+                continue
+            hit = self._align(data[text], part, shift - int(starts[text]))
             if hit is not None:
-                found[text].append((item, *hit))
-        for item, (_, short) in enumerate(self.items):
-            if 0 < len(short) < Q:
-                for text, d in enumerate(data):
-                    if (at := d.find(short)) >= 0:
-                        found[text].append((item, 0, at))
+                found[text].append((part, *hit))
+                if is_whole:
+                    whole.add((text, item))
+        for part in np.flatnonzero((self.sizes > 0) & (self.sizes < Q)).tolist():
+            for text, d in enumerate(data):
+                if (at := d.find(self.parts[part][1])) >= 0:
+                    found[text].append((part, 0, at))
         return [self._best(hits) for hits in found]
 
-    def budget(self, item: int | np.ndarray) -> np.ndarray:
-        """Edits allowed in an item, at most as many as leave one shared q-gram for sure."""
-        size = self._sizes[item]
+    def budget(self, part: int | np.ndarray) -> np.ndarray:
+        """Edits allowed in a part, at most as many as leave one shared q-gram for sure."""
+        size = self.sizes[part]
         return np.clip(size * EDITS_PER_100 // 100, 0, np.maximum(size - Q, 0) // Q)
 
-    @property
-    def _sizes(self) -> np.ndarray:
-        return np.array([len(text) for _, text in self.items], np.int64)
+    def _is_whole(self, part: int) -> bool:
+        return part == 0 or self.parts[part - 1][0] != self.parts[part][0]
 
-    def _bands(self, place: np.ndarray, item: np.ndarray, shift: np.ndarray,
+    def _bands(self, place: np.ndarray, part: np.ndarray, shift: np.ndarray,
                starts: np.ndarray) -> list[tuple[int, int, int]]:
-        """Text, item and first diagonal of the bands with enough shared q-grams."""
+        """Text, part and first diagonal of the bands with enough shared q-grams."""
         if not len(place):
             return []
         text = np.searchsorted(starts, place, "right") - 1
-        edits = self.budget(item)
+        edits = self.budget(part)
         half = np.maximum(edits, 1)
-        band = (shift + self._sizes[item]) // half
+        band = (shift + self.sizes[part]) // half
         # Each diagonal lies in two bands, which begin half a width apart.
-        keys = np.stack([np.tile(text, 2), np.tile(item, 2), np.concatenate([band, band - 1]),
+        keys = np.stack([np.tile(text, 2), np.tile(part, 2), np.concatenate([band, band - 1]),
                          np.tile(place - shift, 2)])
         keys = np.unique(keys, axis=1)[:3]
         bands, counts = np.unique(keys, axis=1, return_counts=True)
-        size = self._sizes[bands[1]]
+        size = self.sizes[bands[1]]
         enough = counts >= size - Q + 1 - self.budget(bands[1]) * Q
-        text, item, band = bands[:, enough]
-        return [*zip(text.tolist(), item.tolist(),
-                     (band * np.maximum(self.budget(item), 1) - self._sizes[item]).tolist(), strict=True)]
+        text, part, band = bands[:, enough]
+        return [*zip(text.tolist(), part.tolist(),
+                     (band * np.maximum(self.budget(part), 1) - self.sizes[part]).tolist(), strict=True)]
 
     def _align(self, text: bytes, number: int, shift: int) -> tuple[int, int] | None:
-        """Fewest edits and place of the item near the band's diagonals, if within its budget."""
-        item, edits = self.items[number][1], int(self.budget(number))
+        """Fewest edits and place of the part near the band's diagonals, if within its budget."""
+        item, edits = self.parts[number][1], int(self.budget(number))
         reach = 2 * max(edits, 1)
         low = max(0, shift - edits)
         part = text[low:max(0, shift + reach + len(item) + edits)]
@@ -160,12 +188,12 @@ class BenchmarkIndex:
         end = int(row.argmin())
         return (int(row[end]), max(0, low + end - len(item))) if row[end] <= edits else None
 
-    @staticmethod
-    def _best(hits: list[Hit]) -> list[Hit]:
-        """The closest passage of each item."""
+    def _best(self, hits: list[Hit]) -> list[Hit]:
+        """The closest place of each item, or of one of its passages if the whole isn't there."""
         best: dict[int, Hit] = {}
-        for hit in sorted(hits, key=lambda h: (h[1], h[2])):
-            best.setdefault(hit[0], hit)
+        for part, edits, at in sorted(hits, key=lambda h: (not self._is_whole(h[0]), h[1], h[2])):
+            item = self.parts[part][0]
+            best.setdefault(item, (item, edits, at))
         return sorted(best.values())
 
 
@@ -184,7 +212,8 @@ def benchmark_blocks(benchmark: DataFrame) -> list[BenchmarkIndex]:
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``docs`` with ``leaks``: an array of ``item_id``, ``edits`` and ``place``, empty if clean.
 
-    ``place`` counts characters of the text with single spaces.
+    ``place`` counts characters of the text with single spaces. If only passages of an item
+    are there, ``edits`` and ``place`` are those of the closest one.
     """
     kind = "array<struct<item_id:long, edits:int, place:long>>"
     columns = []
@@ -205,7 +234,7 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
+    """The documents that hold no benchmark item and no passage of one."""
     return find_benchmark_items(docs, benchmark).where(F.size("leaks") == 0).drop("leaks")
 
 

@@ -194,6 +194,18 @@ def test_benchmark_items_with_edits_are_found(spark, odd):
     assert decontamination.find_benchmark_items(docs, benchmark.limit(0)).where("size(leaks) > 0").isEmpty()
 
 
+def test_part_of_a_benchmark_item_is_found(spark):
+    # A made-up item; the documents hold its first 85 %, its last 85 % with an edit, and a few words.
+    item = ("A farmer has nineteen sheep and sells all but seven of them at the market on Monday. How many "
+            "sheep are left in the barn when the farmer comes home, and how many were sold that day?")
+    most = len(item) * 85 // 100
+    texts = [f"so {item[:most]} or not", f"so {item[-most:].replace('barn', 'brn')}", f"so {item[:40]} or not"]
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id long, text string")
+    found = decontamination.find_benchmark_items(docs, spark.createDataFrame([(5, item)], "item_id long, text string"))
+    got = {r["doc_id"]: [x["item_id"] for x in r["leaks"]] for r in found.collect()}
+    assert got == {0: [5], 1: [5], 2: []}
+
+
 def test_patterns_match_plain_regular_expressions():
     patterns = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+){3}",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
