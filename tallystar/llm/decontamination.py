@@ -12,7 +12,9 @@ with a budget of its own, so that a document holding a good part of an item is f
 too: any copied run of ``PASSAGE + PASSAGE_STEP`` characters holds a whole passage.
 
 Texts are compared without regard to case, and any white space counts as one space.
-The items are broadcast in blocks of a bounded size, and each block meets every text.
+A benchmark too large for one index is dealt into blocks. Each block meets every text,
+and its finds are written before the next one is indexed, so that no process holds more
+than one.
 
 * Null and empty texts and items match nothing.
 * Items shorter than ``q`` characters are only found as they are written.
@@ -24,13 +26,15 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass, field
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallystar.llm.common import per_text, read
+from tallystar.llm.common import per_text, read, written
 
 #: Characters in a q-gram, and edits allowed in each hundred characters of an item.
 Q = 12
@@ -38,8 +42,10 @@ EDITS_PER_100 = 7
 #: Characters in a passage of a longer item, and from one passage's start to the next.
 PASSAGE = 64
 PASSAGE_STEP = 32
-#: Bytes of items that are broadcast at once.
-BLOCK_BYTES = 8 << 20
+#: About as many characters of items are indexed and broadcast at once; with its passages,
+#: a character takes some 50 bytes of the index.
+BLOCK_CHARS = 4 << 20
+LEAKS = "array<struct<item_id:long, edits:int, place:long>>"
 #: Places in the table that tells quickly whether a q-gram may belong to an item.
 _MARKS = 1 << 20
 _SPACES = re.compile(r"\s+")
@@ -197,16 +203,36 @@ class BenchmarkIndex:
         return sorted(best.values())
 
 
-def benchmark_blocks(benchmark: DataFrame) -> list[BenchmarkIndex]:
-    """Indexes of all items, each over at most ``BLOCK_BYTES`` of text or a single item."""
-    blocks, items, size = [], [], 0
-    rows = benchmark.where("item_id is not null and length(trim(text)) > 0").select("item_id", "text")
-    for item_id, text in rows.orderBy("item_id", "text").toLocalIterator():
-        items.append((item_id, plain(text)))
-        size += len(items[-1][1])
-        if size >= BLOCK_BYTES:
-            blocks, items, size = [*blocks, BenchmarkIndex(items)], [], 0
-    return [*blocks, BenchmarkIndex(items)] if items else blocks
+def _leaks(docs: DataFrame, index: BenchmarkIndex) -> tuple[DataFrame, Broadcast]:
+    """``docs`` with the finds of one block as ``leaks``, and the block's broadcast."""
+    shared = docs.sparkSession.sparkContext.broadcast(index)
+
+    def find(texts: list[str]) -> pa.Array:
+        index = shared.value
+        return pa.array([[{"item_id": index.items[i][0], "edits": k, "place": at}
+                          for i, k, at in hits] for hits in index.matches(texts)],
+                        pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()),
+                                            ("place", pa.int64())])))
+
+    return docs.withColumn("leaks", per_text(LEAKS, find)("text")), shared
+
+
+def _index(items: DataFrame) -> BenchmarkIndex:
+    rows = items.select("item_id", "text").collect()
+    return BenchmarkIndex([(i, plain(text)) for i, text in sorted(rows)])
+
+
+def _block_finds(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """What the texts hold of one block, written: ``_text`` (a digest) and ``leaks``, once for each text."""
+    found, shared = _leaks(docs.select("text"), _index(items))
+    finds = written(found.where(F.size("leaks") > 0).select(_digest().alias("_text"), "leaks")
+                    .dropDuplicates(["_text"]), "benchmark-finds")
+    shared.destroy()
+    return finds
+
+
+def _digest() -> Column:
+    return F.sha2(F.col("text").cast("binary"), 256)
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -215,22 +241,18 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``place`` counts characters of the text with single spaces. If only passages of an item
     are there, ``edits`` and ``place`` are those of the closest one.
     """
-    kind = "array<struct<item_id:long, edits:int, place:long>>"
-    columns = []
-    for number, block in enumerate(benchmark_blocks(benchmark)):
-        shared = docs.sparkSession.sparkContext.broadcast(block)
-
-        def find(texts: list[str], shared=shared) -> pa.Array:
-            index = shared.value
-            return pa.array([[{"item_id": index.items[i][0], "edits": k, "place": at}
-                              for i, k, at in hits] for hits in index.matches(texts)],
-                            pa.list_(pa.struct([("item_id", pa.int64()), ("edits", pa.int32()),
-                                                ("place", pa.int64())])))
-
-        columns.append(f"_leaks{number}")
-        docs = docs.withColumn(columns[-1], per_text(kind, find)("text"))
-    found = F.concat(*columns) if columns else F.array().cast(kind)
-    return docs.withColumn("leaks", found).drop(*columns)
+    items = benchmark.where("item_id is not null and length(trim(text)) > 0").select("item_id", "text")
+    size = items.agg(F.sum(F.length("text"))).head()[0] or 0
+    if size <= BLOCK_CHARS:
+        return _leaks(docs, _index(items))[0]
+    blocks = -(-size // BLOCK_CHARS)
+    numbered = written(items.withColumn("block", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(blocks))),
+                       "benchmark-blocks")
+    finds = [_block_finds(docs, numbered.where(F.col("block") == n)) for n in range(blocks)]
+    every = (reduce(DataFrame.unionAll, finds).groupBy("_text")
+             .agg(F.sort_array(F.flatten(F.collect_list("leaks"))).alias("leaks")))
+    return (docs.drop("leaks").withColumn("_text", _digest()).join(every, "_text", "left").drop("_text")
+            .withColumn("leaks", F.coalesce("leaks", F.array().cast(LEAKS))))
 
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

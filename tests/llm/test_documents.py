@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import weakref
 from functools import cache
 
 import numpy as np
@@ -206,6 +207,29 @@ def test_part_of_a_benchmark_item_is_found(spark):
     assert got == {0: [5], 1: [5], 2: []}
 
 
+def test_large_benchmarks_are_indexed_block_by_block(spark, odd, data_dir, monkeypatch):
+    benchmark = spark.read.parquet(os.path.join(data_dir, "odd", "benchmark.parquet"))
+    docs = odd.where("length(text) < 20000 or text is null")
+
+    def finds():
+        found = decontamination.find_benchmark_items(docs, benchmark)
+        return sorted((str(r["doc_id"]), r["text"] or "", sorted(map(tuple, r["leaks"]))) for r in found.collect())
+
+    want, indexes, alive = finds(), [], []
+
+    build = decontamination.BenchmarkIndex.__post_init__
+
+    def watched(index):
+        build(index)
+        indexes.append(weakref.ref(index))
+        alive.append(sum(x() is not None for x in indexes))
+
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", 3000)
+    monkeypatch.setattr(decontamination.BenchmarkIndex, "__post_init__", watched)
+    assert finds() == want and any(leaks for *_, leaks in want)
+    assert len(alive) > 2 and max(alive) == 1
+
+
 def test_patterns_match_plain_regular_expressions():
     patterns = (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+){3}",
                 r"[0-9]([\x20-]?[0-9])+", r"\+[0-9][\x20().0-9-]+[0-9]")
