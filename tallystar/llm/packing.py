@@ -1,11 +1,13 @@
 """Packing documents into fixed-length sequences that keep a target mixture.
 
-Each source has a queue of its documents' token ids. Slots of a few hundred ids
-are dealt to the queues by deficit round-robin: the next slot goes to the queue
+Each source has a queue of its documents' token ids. Slots of at most a few hundred
+ids are dealt to the queues by deficit round-robin: the next slot goes to the queue
 that is furthest behind its share of the mixture, and what a queue is owed is
 carried on from one sequence to the next. The slots in a row, cut every
-``length`` ids, are the sequences, so every one of them holds each source close
-to its share and only the last one is padded.
+``length`` ids, are the sequences, and only the last one is padded. A slot is half of what
+the smallest of the larger sources, those due ``LARGER`` ids a sequence or more, is to have
+in each. So every sequence holds each of them, close to its share; smaller sources get a
+slot now and then.
 
 The deficits after any number of slots follow from the shares alone: slot ``j``
 of a queue with share ``w`` is due at time ``(2j + 1) / w``. So every partition
@@ -37,9 +39,10 @@ from tallystar.llm.tokens import default_tokenizer, encoder
 
 END_ID = 1
 LENGTH = 2048
-#: Ids in a slot: a source with a small share gets a slot of this size now and then,
-#: not a few ids in every sequence.
+#: Most ids in a slot.
 SLOT = 256
+#: A source due fewer ids a sequence gets a slot now and then, not a few ids in every one.
+LARGER = 64
 #: Shares are whole numbers of about this sum, so that times are compared exactly.
 SHARES = 1 << 20
 
@@ -67,6 +70,12 @@ class Schedule:
         return np.minimum(earlier * self.slot, self.sizes).sum(axis=1)
 
 
+def slot_size(shares: np.ndarray, length: int) -> int:
+    """Ids in a slot with which each larger source enters every sequence."""
+    ids = length * shares / max(shares.sum(), 1)
+    return min(length, int(ids[ids >= LARGER].min(initial=2 * SLOT)) // 2)
+
+
 def cut(schedule: Schedule, length: int, queue: np.ndarray, begin: np.ndarray,
         n_tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The pieces of documents that begin at id ``begin`` of their queue.
@@ -123,14 +132,14 @@ def encode_queues(docs: DataFrame, sources: list[str | None], tokenizer: str, en
 
 
 def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None,
-         length: int = LENGTH, slot: int = SLOT, end_id: int = END_ID,
+         length: int = LENGTH, slot: int | None = None, end_id: int = END_ID,
          max_queues: int = 1000) -> DataFrame:
     """Pieces of documents with their place in sequences of ``length`` ids.
 
     Every id lies in exactly one piece. ``ids`` are little-endian unsigned 32-bit
-    integers; the pieces of a sequence follow each other without a gap.
+    integers; the pieces of a sequence follow each other without a gap. ``slot`` is
+    derived from the shares unless given.
     """
-    slot = min(slot, length)
     sizes = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(max_queues)
     sources = [r["source"] for r in sizes.collect()]
     encoded = written(encode_queues(docs, sources, tokenizer, end_id), "packing-ids")
@@ -146,8 +155,8 @@ def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None
     wanted = total.astype(float)
     if shares:
         wanted = np.array([0.0] + [float(shares.get(s, 0)) for s in sources])
-    schedule = Schedule(total, np.maximum(1, np.rint(
-        wanted * (SHARES / max(wanted.sum(), 1e-9)))).astype(np.int64), slot)
+    parts = np.maximum(1, np.rint(wanted * (SHARES / max(wanted.sum(), 1e-9)))).astype(np.int64)
+    schedule = Schedule(total, parts, min(slot or slot_size(parts, length), length))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

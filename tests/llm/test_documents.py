@@ -104,6 +104,20 @@ def test_packing_follows_given_shares():
     assert abs((at[0] < 20480).sum() - 60) <= 1
 
 
+def test_larger_sources_enter_every_sequence():
+    draw = np.random.default_rng(3)
+    sizes = np.concatenate([[0], draw.integers(90_000, 110_000, 20), [900]])
+    shares = np.maximum(1, sizes)
+    schedule = packing.Schedule(sizes, shares, packing.slot_size(shares, packing.LENGTH))
+    held = np.zeros((len(sizes), -(-sizes.sum() // packing.LENGTH)), np.int64)
+    for q, n in enumerate(sizes.tolist()):
+        if n:
+            _, _, size, at = packing.cut(schedule, packing.LENGTH, np.array([q]), np.array([0]), np.array([n]))
+            np.add.at(held[q], at // packing.LENGTH, size)
+    assert held.sum() == sizes.sum()
+    assert (held[1:21, :-1].T > 0.4 * packing.LENGTH * sizes[1:21] / sizes.sum()).all()
+
+
 def test_sharding_gives_exact_sizes_and_keeps_rows(odd):
     n = odd.count()
     got = sharding.shuffle_into_shards(odd, 7, bucket_rows=20).collect()
