@@ -14,11 +14,11 @@ of a queue with share ``w`` is due at time ``(2j + 1) / w``. So every partition
 works out where its own ids go, without passing over the others' first.
 
 * A null text is an empty one; its document holds only the end id.
-* A null source is a source of its own, shared with the smallest sources if there
-  are more than ``max_queues``.
+* A null source is a source of its own. If there are more than ``max_queues`` sources,
+  the smallest share a queue, except those with a given share.
 * A queue that runs out leaves its share to the others. A share may be given for
-  any source; without shares, sources are mixed in proportion to their ids, so that
-  all queues last to the end.
+  any source; the other sources divide what the given shares leave of 1 in proportion
+  to their ids. Without shares, all sources are mixed so, and all queues last to the end.
 * No documents make no pieces. Repeated rows are packed once each. The result has
   the columns of ``PIECES`` only, so others can't clash.
 """
@@ -110,7 +110,8 @@ def encode_queues(docs: DataFrame, sources: list[str | None], tokenizer: str, en
     """The ids of each document and their place among those of its queue and partition."""
     numbers = F.create_map(*[F.lit(x) for i, s in enumerate(sources, 1) if s is not None
                              for x in (s, i)]) if any(s is not None for s in sources) else None
-    queue = F.lit(0) if numbers is None else F.coalesce(numbers[F.col("source")], F.lit(0))
+    null = F.when(F.col("source").isNull(), sources.index(None) + 1 if None in sources else 0)
+    queue = F.coalesce(null, *[] if numbers is None else [numbers[F.col("source")]], F.lit(0))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, known, filled = TaskContext.get().partitionId(), encoder(tokenizer), Counter()
@@ -131,7 +132,14 @@ def encode_queues(docs: DataFrame, sources: list[str | None], tokenizer: str, en
                        ).mapInArrow(encode, ENCODED)
 
 
-def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None,
+def mixture(total: np.ndarray, sources: list[str | None], shares: dict[str | None, float]) -> np.ndarray:
+    """The share of every queue; the first one holds ``total[0]`` ids of sources not in ``sources``."""
+    given = np.array([0.0, *[float(shares.get(s, 0)) for s in sources]])
+    free = np.where([False, *[s in shares for s in sources]], 0, total)
+    return given + max(0.0, 1 - given.sum()) * free / max(free.sum(), 1)
+
+
+def pack(docs: DataFrame, tokenizer: str, shares: dict[str | None, float] | None = None,
          length: int = LENGTH, slot: int | None = None, end_id: int = END_ID,
          max_queues: int = 1000) -> DataFrame:
     """Pieces of documents with their place in sequences of ``length`` ids.
@@ -140,8 +148,10 @@ def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None
     integers; the pieces of a sequence follow each other without a gap. ``slot`` is
     derived from the shares unless given.
     """
-    sizes = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(max_queues)
-    sources = [r["source"] for r in sizes.collect()]
+    shares = shares or {}
+    sizes = docs.groupBy("source").count().orderBy(F.desc("count"), "source").limit(max_queues + len(shares))
+    others = [r["source"] for r in sizes.collect() if r["source"] not in shares]
+    sources = [*shares, *others[:max(0, max_queues - len(shares))]]
     encoded = written(encode_queues(docs, sources, tokenizer, end_id), "packing-ids")
 
     # The ids of a queue before each partition: one small row for each pair of them.
@@ -152,9 +162,7 @@ def pack(docs: DataFrame, tokenizer: str, shares: dict[str, float] | None = None
     total = np.zeros(len(sources) + 1, np.int64)
     for r in bases.groupBy("queue").agg(F.sum("size").alias("size")).collect():
         total[r["queue"]] = r["size"]
-    wanted = total.astype(float)
-    if shares:
-        wanted = np.array([0.0] + [float(shares.get(s, 0)) for s in sources])
+    wanted = mixture(total, sources, shares)
     parts = np.maximum(1, np.rint(wanted * (SHARES / max(wanted.sum(), 1e-9)))).astype(np.int64)
     schedule = Schedule(total, parts, min(slot or slot_size(parts, length), length))
 

@@ -5,6 +5,7 @@ import os
 import random
 import re
 import weakref
+from collections import Counter
 from functools import cache
 
 import numpy as np
@@ -118,6 +119,19 @@ def test_larger_sources_enter_every_sequence():
     assert (held[1:21, :-1].T > 0.4 * packing.LENGTH * sizes[1:21] / sizes.sum()).all()
 
 
+def test_every_given_share_counts(spark):
+    # Made-up documents: two large sources, a small one, and one without a name.
+    rows = [(i, "some plain words " * 40, s) for i, s in enumerate(["a"] * 90 + ["b"] * 80 + ["c"] * 40 + [None] * 40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    pieces = packing.pack(docs, default_tokenizer(), {"c": 0.3, None: 0.2}, max_queues=3).collect()
+    held = Counter()
+    for p in pieces:
+        if p["sequence_id"] < 5:
+            held[rows[p["doc_id"]][2]] += p["length"] / (5 * packing.LENGTH)
+    assert abs(held["c"] - 0.3) < 0.05 and abs(held[None] - 0.2) < 0.05
+    assert held["a"] > 0.2 and held["b"] > 0.15
+
+
 def test_sharding_gives_exact_sizes_and_keeps_rows(odd):
     n = odd.count()
     got = sharding.shuffle_into_shards(odd, 7, bucket_rows=20).collect()
