@@ -4,7 +4,8 @@ Fixed patterns find what is written in the usual ways. A character-level LSTM wi
 a CRF, trained on the spans that the patterns find and on rewritten ones, adds
 what is written differently, such as a phone number without its plus sign. Each
 text is covered by overlapping windows; a span is taken from the window that has it
-nearest to its middle, and overlapping finds are settled over the whole text.
+nearest to its middle. The pieces of one that is too long for a window are joined, and
+overlapping finds are settled over the whole text.
 
 Whatever the network finds must still hold an at sign or enough digits, so windows
 without either are passed over: they can't add anything.
@@ -180,7 +181,18 @@ def tagged_spans(texts: list[str], tagger: CharTagger) -> list[list[Span]]:
                 # Of the windows that see a span, the one with it in its middle half counts.
                 if WINDOW // 4 <= (a + b) // 2 < WINDOW // 4 + STEP:
                     found[i].append((kind, first + a, first + b))
-    return found
+    return [[*spans, *_joined(spans)] for spans in found]
+
+
+def _joined(spans: list[Span]) -> list[Span]:
+    """What overlapping spans of one kind cover together."""
+    joined: list[Span] = []
+    for kind, a, b in sorted(spans):
+        if joined and joined[-1][0] == kind and a < joined[-1][2]:
+            joined[-1] = (kind, joined[-1][1], max(b, joined[-1][2]))
+        else:
+            joined.append((kind, a, b))
+    return [s for s in joined if s not in spans]
 
 
 def _runs(tags: np.ndarray) -> Iterator[Span]:

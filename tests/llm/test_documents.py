@@ -26,6 +26,7 @@ from tallystar.llm import (
     simhash,
     token_files,
 )
+from tallystar.llm.char_tagger import char_codes
 from tallystar.llm.tokens import WordEncoder, default_tokenizer
 from tallystar.session import new_run_dir
 
@@ -279,6 +280,23 @@ def test_tagger_adds_unusual_numbers_and_leaves_clean_text(odd):
     assert clean.count() == odd.count() and clean.columns == odd.columns
 
 
+def test_long_spans_are_joined_from_their_windows():
+    class Capitals:
+        """Tags runs of capitals, at signs and the blanks around them as emails."""
+
+        def tag(self, windows):
+            tags = np.where(np.isin(windows, char_codes("ABCDEFGHIJKLMNOPQRSTUVWXYZ@_")), 2, 0)
+            tags[:, 1:][(tags[:, 1:] == 2) & (tags[:, :-1] == 0)] = 1
+            return tags
+
+    # A made-up address, at every place relative to the windows.
+    email = "A" * 40 + "_@_" + "B" * 37
+    for before in range(100, 150):
+        text = "." * before + email + "." * 100
+        found = personal_data.tagged_spans([text], Capitals())[0]
+        assert personal_data.settled(text, [], found) == [(0, before, before + len(email))]
+
+
 def test_language_on_held_out_documents(spark, mid_root):
     got = language.document_languages(spark, mid_root).join(
         spark.read.parquet(f"{mid_root}/documents.parquet"), "doc_id").where("held_out")
