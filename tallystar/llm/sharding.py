@@ -33,20 +33,34 @@ from tallystar.llm.common import read
 BUCKET_ROWS = 5_000
 
 
+def large_draw(rng: np.random.Generator, good: int, bad: int, take: int) -> int:
+    """How many of ``good`` rows are among ``take`` drawn from ``good + bad``, whatever their number.
+
+    Inverts the hypergeometric law over all counts whose probability a double can tell from 0
+    beside the likeliest one's.
+    """
+    total = good + bad
+    mean = take * good / total
+    reach = 12 * np.sqrt(mean * (bad / total) * (1 - take / total)) + 60
+    k = np.arange(max(0, take - bad, int(mean - reach)), min(good, take, int(mean + reach)) + 1)
+    ratios = (good - k[:-1]) / k[1:] * ((take - k[:-1]) / (bad - take + k[1:]))
+    logs = np.concatenate([[0.0], np.cumsum(np.log(ratios))])
+    below = np.cumsum(np.exp(logs - logs.max()))
+    return int(k[np.searchsorted(below, rng.random() * below[-1], "right")])
+
+
 def split_draw(rng: np.random.Generator, sizes: np.ndarray, take: int) -> np.ndarray:
     """How many rows of each bucket are among ``take`` rows drawn without replacement."""
     total = int(sizes.sum())
     if total < 10**9:
         return rng.multivariate_hypergeometric(sizes, take, method="marginals")
-    # Beyond the generator's range, buckets are drawn in turn from the law's normal limit.
-    drawn, left = np.zeros_like(sizes), take
-    for i, size in enumerate(sizes):
-        rest = total - size
-        share = left / total
-        spread = np.sqrt(max(size * share * (1 - share) * rest / max(total - 1, 1), 0))
-        n = int(np.clip(round(rng.normal(size * share, spread)), max(0, left - rest), min(size, left)))
-        drawn[i], left, total = n, left - n, rest
-    return drawn
+    if len(sizes) == 1:
+        return np.array([take])
+    # Beyond the generator's range, the rows from the first half of the buckets are drawn first.
+    half = len(sizes) // 2
+    first = int(sizes[:half].sum())
+    n = large_draw(rng, first, total - first, take)
+    return np.concatenate([split_draw(rng, sizes[:half], n), split_draw(rng, sizes[half:], take - n)])
 
 
 def matrix_row(counts: np.ndarray, buckets: np.ndarray, part: int, seed: int) -> np.ndarray:

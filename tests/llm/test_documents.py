@@ -150,6 +150,14 @@ def test_matrix_rows_add_up():
     assert rows.sum(axis=0).tolist() == buckets.tolist()
 
 
+def test_draws_from_very_many_rows_follow_the_exact_law():
+    rng = np.random.default_rng(5)
+    drawn = np.array([sharding.split_draw(rng, np.array([10, 2 * 10**9]), 10**8) for _ in range(3000)])
+    assert (drawn.sum(axis=1) == 10**8).all()
+    for k, chance in enumerate((0.5987, 0.3151, 0.0746)):  # 10 rows, each taken with a chance of 5 %
+        assert abs((drawn[:, 0] == k).mean() - chance) < 0.04
+
+
 def test_near_duplicates_match_all_pairs(odd):
     got = simhash.near_duplicate_groups(odd.select("doc_id", "text")).collect()
     prints = np.array([int(r["fingerprint"], 16) for r in got], np.uint64)
