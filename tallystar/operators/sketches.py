@@ -1,70 +1,27 @@
-"""Bounded-memory frequent-item sketch (Misra-Gries) over a DataFrame column.
+"""Values that hold a large share of a column's rows, from a frequent-items sketch.
 
-Each task keeps at most ``k`` counters while streaming its Arrow batches:
-a batch's value counts are added, and when more than ``k`` counters exist
-the (k+1)-th largest count is subtracted from all of them and non-positive
-ones are dropped. A counter then underestimates its value's true count by at
-most n_task / (k + 1). The per-task summaries (at most ``k`` rows each, plus
-the task's row count) are summed by key with an ordinary aggregation; the
-summed counters underestimate by at most N / (k + 1) overall, where N is the
-total row count. Memory per task is O(k) whatever the data size or skew.
+Spark's ``approx_top_k`` counts in one pass and in bounded memory, whatever the data's
+size or skew. With ``m`` places in its map, an estimate is off by at most 3.5 / m of
+the rows, and the map has at least 4 / 3 places for each value that may be tracked.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-_SUMMARY = T.StructType([T.StructField("item", T.LongType()),
-                         T.StructField("count", T.LongType()),
-                         T.StructField("is_total", T.BooleanType())])
-
-
-def _summarise(k: int, column: str):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            values = batch[column]
-            rows += len(values)
-            counts = values.dropna().astype("int64").value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = int(counters.nlargest(k + 1).iloc[-1])
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"item": counters.index.astype("int64"),
-                            "count": counters.to_numpy(dtype="int64"), "is_total": False})
-        total = pd.DataFrame({"item": [None], "count": [rows], "is_total": [True]})
-        yield pd.concat([out, total], ignore_index=True).astype(
-            {"item": "Int64", "count": "int64", "is_total": bool})
-    return run
-
-
-def frequent_items(df: DataFrame, column: str, k: int) -> DataFrame:
-    """Summed Misra-Gries counters: ``item``, ``count`` (an underestimate) and ``total``.
-
-    ``total`` is the number of input rows N (nulls included), so a counter's
-    error is at most ``total / (k + 1)``.
-    """
-    summaries = df.select(column).mapInPandas(_summarise(k, column), _SUMMARY)
-    agg = summaries.groupBy("is_total", "item").agg(F.sum("count").alias("count"))
-    total = agg.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    return agg.where(~F.col("is_total")).select("item", "count", total.alias("total"))
 
 
 def heavy_hitters(df: DataFrame, column: str, share: float, slack: float) -> DataFrame:
     """Values holding at least ``share`` of the rows; none below ``share - slack``.
 
-    ``k`` is chosen so the sketch error N / (k + 1) is below half the slack, so
-    every value at or above ``share`` clears the reporting threshold
-    ``share - slack / 2`` and no value below ``share - slack`` can reach it.
+    The sketch is large enough for an error below half the slack, so every value at or
+    above ``share`` clears the reporting threshold ``share - slack / 2`` and no value
+    below ``share - slack`` can reach it. Null rows count towards the total only.
     """
-    k = int(2.0 / slack) + 1
-    items = frequent_items(df, column, k)
-    threshold = F.col("total") * F.lit(share - slack / 2.0)
-    return items.where(F.col("count") >= threshold).select(
+    tracked = math.ceil(0.75 * 3.5 / (slack / 2.0)) + 1
+    top = F.expr(f"approx_top_k(`{column}`, {tracked}, {tracked}) FILTER (WHERE `{column}` IS NOT NULL)")
+    found = df.agg(F.count(F.lit(1)).alias("total"), top.alias("top")).select("total", F.inline("top"))
+    return found.where(F.col("count") >= F.col("total") * F.lit(share - slack / 2.0)).select(
         F.col("item").alias(column), F.col("count").cast("double").alias("est_rows"))

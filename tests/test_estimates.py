@@ -30,6 +30,12 @@ def test_heavy_hitters_bounds_against_exact_counts(spark):
         assert abs(est - exact[key]) <= 0.001 * n
 
 
+def test_heavy_hitters_of_any_type_and_of_no_rows(spark):
+    df = spark.createDataFrame([("a",)] * 60 + [("b",)] * 30 + [(None,)] * 10, "name string")
+    assert {tuple(r) for r in sketches.heavy_hitters(df, "name", 0.5, 0.01).collect()} == {("a", 60.0)}
+    assert sketches.heavy_hitters(df.limit(0), "name", 0.5, 0.01).isEmpty()
+
+
 def test_distinct_and_quantile_estimates_within_bounds(spark, mid_root):
     t = Tables(spark, mid_root)
     fact, product = t["fact_sales"], t["dim_product"]
