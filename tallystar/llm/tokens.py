@@ -60,8 +60,7 @@ class WordEncoder:
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        # The end mark's own letters in a text are ordinary text.
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
         self._forget()
 
@@ -69,11 +68,19 @@ class WordEncoder:
         self.known: dict[str, bytes] = {}
         self.met = bytearray(MET_PLACES)
 
-    def encode(self, texts: list[str], end_id: int) -> list[bytes]:
-        """The ids of each text, followed by ``end_id``."""
+    def encode(self, texts: list[str], end_id: int | None = None) -> list[bytes]:
+        """The ids of each text, followed by ``end_id`` if there is one."""
         if len(self.known) > KEPT_WORDS:
             self._forget()
-        known, met, end = self.known, self.met, np.array([end_id], "<u4").tobytes()
+        known, met = self.known, self.met
+        end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
+        # The tokenizer looks for added tokens anywhere in a text, so it gets such texts whole.
+        whole = [i for i, t in enumerate(texts) if any(a in t for a in self.added)]
+        if whole:
+            texts = list(texts)
+            encoded_whole = self._library_ids([texts[i] for i in whole])
+            for i in whole:
+                texts[i] = ""
         parts = [words(t) for t in texts]
         new = list({w for p in parts for w in p[1:] if w not in known})
         known.update(self._new_words(new))
@@ -81,6 +88,8 @@ class WordEncoder:
         firsts = self._ids([p[0] for p in parts])
         encoded = [b"".join([f, *map(known.__getitem__, p[1:]), end])
                    for f, p in zip(firsts, parts, strict=True)]
+        for i in whole:
+            encoded[i] = encoded_whole.pop(0) + end
         for word in new:
             place = hash(word) % MET_PLACES
             if not met[place]:
@@ -94,17 +103,27 @@ class WordEncoder:
         A word of letters only, with or without a comma or full stop, needs no splitting
         and goes straight to the vocabulary's model.
         """
-        found, others = {}, []
+        plain, spelled, marks, others = [], [], [], []
         for word in new:
             letters, mark = (word, b"") if word.isalpha() else (word[:-1], self.marks.get(word[-1:]))
             if mark is not None and letters.isalpha():
-                plain = f" {letters}".encode().decode("latin-1").translate(BYTE_CHARS)
-                found[word] = array("I", [t.id for t in self.tokenizer.model.tokenize(plain)]).tobytes() + mark
+                plain.append(word)
+                spelled.append(f" {letters}".encode().decode("latin-1").translate(BYTE_CHARS))
+                marks.append(mark)
             else:
                 others.append(word)
+        found = {w: ids + m for w, ids, m in zip(plain, self._merged(spelled), marks, strict=True)}
         found.update(zip(others, self._ids([f" {w}" for w in others]), strict=True))
         return found
 
+    def _merged(self, spelled: list[str]) -> list[bytes]:
+        """The ids of words that are written in the vocabulary's own letters."""
+        return [array("I", [t.id for t in self.tokenizer.model.tokenize(w)]).tobytes() for w in spelled]
+
     def _ids(self, texts: list[str]) -> list[bytes]:
+        """The ids of texts that hold no added token."""
+        return self._library_ids(texts)
+
+    def _library_ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
                 for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]

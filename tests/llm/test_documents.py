@@ -49,7 +49,6 @@ def odd(spark, data_dir):
 @cache
 def whole_text_tokenizer():
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    tokenizer.encode_special_tokens = True
     return tokenizer
 
 
