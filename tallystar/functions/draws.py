@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MASK_53 = (1 << 53) - 1
-
 
 def hash_bits(seed: int, tag: str, *cols: str | Column) -> Column:
     """A 64-bit hash of the seed, a tag and the identity columns."""

@@ -3,8 +3,8 @@
 Every function takes ``(spark, root)``, where ``root`` is the folder holding
 one Parquet dataset per raw table (``fact_sales.parquet``, ``dim_customer.parquet``
 and so on). Parameters that a deployment would set (the load day, seeds,
-sizes, report dates) are keyword arguments; the load day is today by default. Jobs that publish tables write under the session's shared working
-folder (see :mod:`tallystar.session`).
+sizes, report dates) are keyword arguments; the load day is today by default. Jobs that
+publish tables write under the session's shared working folder (see :mod:`tallystar.session`).
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from tallystar.functions import money
 from tallystar.functions.dates import month_key_of
 from tallystar.operators import generate, graph, loading, quality, sampling
 from tallystar.operators.calendar import Calendar
-from tallystar.plans import analytics, customers, estimates, publish, regions, reports, suite, warehouse
+from tallystar.plans import analytics, customers, estimates, publish, regions, reports, sales_load, suite, update, warehouse
 from tallystar.plans.storage import Warehouse
-from tallystar.schema import CUSTOMER_ATTRIBUTES, FACT_BUSINESS_COLUMNS, FACT_PUBLISHED
+from tallystar.schema import CUSTOMER_ATTRIBUTES, FACT_BUSINESS_COLUMNS, FACT_PUBLISHED, FACT_QUARANTINE
 from tallystar.session import new_run_dir, work_dir
 from tallystar.sources import export, fs
 from tallystar.sources.tables import Tables, files_version, stream_path, table_path
@@ -76,12 +77,12 @@ def category_revenue_all_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def category_revenue_as_of(spark: SparkSession, root: str,
-                           as_of: dt.date = dt.date(2026, 5, 15), days: int = 90,
+                           as_of: dt.date | None = None, days: int = 90,
                            load_day: dt.date | None = None) -> DataFrame:
-    """Revenue by category from `days` before `as_of` to the calendar's end."""
+    """Revenue by category from `days` before `as_of` (today by default) to the calendar's end."""
     t = Tables(spark, root)
     return reports.category_revenue(spark, t["fact_sales"], t["dim_product"],
-                                    standard_calendar(load_day), days, as_of=as_of)
+                                    standard_calendar(load_day), days, as_of=as_of or dt.date.today())
 
 
 def top_customers(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -110,11 +111,11 @@ def daily_revenue_recent(spark: SparkSession, root: str, days: int = 7,
 
 
 def daily_revenue_as_of(spark: SparkSession, root: str,
-                        as_of: dt.date = dt.date(2026, 6, 15), days: int = 30,
+                        as_of: dt.date | None = None, days: int = 30,
                         load_day: dt.date | None = None) -> DataFrame:
-    """Revenue per day from `days` before `as_of` to the calendar's end."""
+    """Revenue per day from `days` before `as_of` (today by default) to the calendar's end."""
     t = Tables(spark, root)
-    return reports.daily_revenue(spark, t["fact_sales"], standard_calendar(load_day), days, as_of=as_of)
+    return reports.daily_revenue(spark, t["fact_sales"], standard_calendar(load_day), days, as_of=as_of or dt.date.today())
 
 
 # -- further analytics ------------------------------------------------------------------
@@ -342,44 +343,63 @@ def _raw(spark: SparkSession, root: str) -> warehouse.RawInputs:
     return warehouse.RawInputs.from_tables(Tables(spark, root))
 
 
+def _warehouse(spark: SparkSession, root: str, into: str | None) -> Warehouse:
+    return Warehouse(spark, into) if into else published_warehouse(spark, root)
+
+
 def _publish_one(spark: SparkSession, root: str, table: str, df: DataFrame) -> DataFrame:
     wh = published_warehouse(spark, root)
     wh.publish({table: wh.write_table(table, df)})
     return wh.read(table)
 
 
-def load_channels(spark: SparkSession, root: str) -> DataFrame:
-    """Add missing channels from the source list; writes and returns the new version."""
-    t = Tables(spark, root)
-    return _publish_one(spark, root, "dim_channel",
-                        warehouse.load_channels(t["dim_channel"], t["channel_names"]))
+def _load_dimension(spark: SparkSession, root: str, into: str | None, table: str, source: str,
+                    load: Callable[..., DataFrame]) -> DataFrame:
+    """Load ``source`` into the published dimension, or the raw one if none is, and publish it."""
+    t, wh = Tables(spark, root), _warehouse(spark, root, into)
+    loaded = load(warehouse.published_or(wh, table, t[table]), t[source], warehouse.issued_keys(wh, table))
+    wh.publish(warehouse.with_issued_keys(wh, table, wh.write_table(table, loaded)))
+    return wh.read(table)
 
 
-def load_regions(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert the city list into the region dimension; writes and returns the new version."""
-    t = Tables(spark, root)
-    return _publish_one(spark, root, "dim_region",
-                        warehouse.load_regions(t["dim_region"], t["region_updates"]))
+def load_channels(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """Add missing channels from the source list to the published ones.
 
+    ``into`` is the root of the warehouse to load into, here and in the next loads;
+    by default it is the published one of the raw tables.
+    """
+    return _load_dimension(spark, root, into, "dim_channel", "channel_names", warehouse.load_channels)
 
-def upsert_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Apply customer changes and new customers; writes and returns the new version."""
-    t = Tables(spark, root)
-    return _publish_one(spark, root, "dim_customer",
-                        warehouse.upsert_customers(t["dim_customer"], t["customer_updates"]))
 
+def load_regions(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """Upsert the city list into the published region dimension."""
+    return _load_dimension(spark, root, into, "dim_region", "region_updates", warehouse.load_regions)
+
+
+def upsert_customers(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """Apply customer changes and new customers to the published dimension."""
+    return _load_dimension(spark, root, into, "dim_customer", "customer_updates", warehouse.upsert_customers)
 
-def insert_new_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Add only customers whose id is new; writes and returns the new version."""
-    t = Tables(spark, root)
-    return _publish_one(spark, root, "dim_customer",
-                        warehouse.insert_new_customers(t["dim_customer"], t["customer_updates"]))
 
+def insert_new_customers(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """Add only customers whose id the published dimension lacks."""
+    return _load_dimension(spark, root, into, "dim_customer", "customer_updates",
+                           warehouse.insert_new_customers)
 
-def assign_customer_keys(spark: SparkSession, root: str) -> DataFrame:
+
+def assign_customer_keys(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
     """Keys the next load gives to new customer ids."""
-    t = Tables(spark, root)
-    return warehouse.new_customer_keys(t["dim_customer"], t["customer_updates"])
+    t, wh = Tables(spark, root), _warehouse(spark, root, into)
+    return warehouse.new_customer_keys(warehouse.published_or(wh, "dim_customer", t["dim_customer"]),
+                                       t["customer_updates"], warehouse.issued_keys(wh, "dim_customer"))
+
+
+def load_customer_batches(spark: SparkSession, root: str, into: str | None = None) -> DataFrame:
+    """Load each day's customer changes that are not loaded yet, publishing after every day."""
+    t, wh = Tables(spark, root), _warehouse(spark, root, into)
+    warehouse.CustomerBatches(wh, t["dim_customer"], t["customer_updates"].unionByName(
+        t["later_customer_updates"])).load()
+    return wh.read("dim_customer")
 
 
 # -- the fact load and the warehouse build --------------------------------------------------------
@@ -396,21 +416,47 @@ def publish_fact_sales(spark: SparkSession, root: str,
     t, wh = Tables(spark, root), published_warehouse(spark, root)
     inputs = warehouse.inputs_of(files_version(spark, root), standard_calendar(load_day))
     decided = _decisions(spark, t, load_day)
-    fact_path = wh.write_table("fact_sales", publish.published_rows(decided), **warehouse.FACT_LAYOUT)
-    q_path = wh.write_table("fact_quarantine", publish.quarantined_rows(t.feed(), decided))
+    tables = sales_load.write_sales(wh, t.feed(), decided)
     publish.release(decided)
-    wh.publish({"fact_sales": fact_path, "fact_quarantine": q_path}, inputs=inputs)
+    wh.publish(tables, extra=sales_load.loaded_until(t["fact_sales"]), inputs=inputs)
     return wh.read("fact_sales").select(*[f.name for f in FACT_PUBLISHED.fields])
 
 
+def load_new_sales(spark: SparkSession, root: str, load_day: dt.date | None = None,
+                   into: str | None = None) -> DataFrame:
+    """Publish the sales that arrived since the last load; one row per month that changed.
+
+    ``into`` is the root of the warehouse to bring up to date, by default the
+    published one of the raw tables.
+    """
+    t, calendar = Tables(spark, root), standard_calendar(load_day)
+    wh = _warehouse(spark, root, into)
+    if "sales_loaded_until" not in (wh.current() or {}):
+        warehouse.WarehouseBuild(spark, _raw(spark, root), wh.root, calendar).run()
+    return sales_load.load_new_sales(
+        sales_load.SalesLoad(wh, t["fact_sales"], t["dim_product"], t["dim_customer"],
+                             t["dim_region"], t["dim_channel"], calendar),
+        warehouse.inputs_of(files_version(spark, root), calendar))
+
+
+def update_warehouse(spark: SparkSession, root: str, load_day: dt.date | None = None,
+                     into: str | None = None) -> DataFrame:
+    """Bring every published table up to date in one release; one row of changes per table."""
+    raw, wh = _raw(spark, root), _warehouse(spark, root, into)
+    warehouse.load_if_absent(spark, raw, wh.root, standard_calendar(load_day))
+    return update.update_warehouse(wh, raw, Tables(spark, root)["later_customer_updates"],
+                                   standard_calendar(load_day))
+
+
 def quarantine_fact_sales(spark: SparkSession, root: str,
                           load_day: dt.date | None = None) -> DataFrame:
     """Every feed row the fact load does not publish, with the reason (written, then read back)."""
     t, wh = Tables(spark, root), published_warehouse(spark, root)
     decided = _decisions(spark, t, load_day)
-    q_path = wh.write_table("fact_quarantine", publish.quarantined_rows(t.feed(), decided))
+    rejected = publish.by_arrival(publish.quarantined_rows(t.feed(), decided))
+    q_path = wh.write_table("fact_quarantine", rejected, **publish.QUARANTINE_LAYOUT)
     publish.release(decided)
-    return spark.read.parquet(q_path)
+    return spark.read.schema(FACT_QUARANTINE).parquet(q_path).select(*publish.QUARANTINE_COLUMNS)
 
 
 def quarantine_summary(spark: SparkSession, root: str,
@@ -601,7 +647,7 @@ def generate_sales(spark: SparkSession, root: str, n: int = 1_000_000, seed: int
         last = wh.read("fact_sales").agg(F.coalesce(F.max("fact_sales_key"), F.lit(0))).first()[0]
         rows = rows.withColumn("fact_sales_key", F.col("fact_sales_key") + F.lit(last))
     written = wh.append("fact_sales", rows.withColumn("month_key", month_key_of("date_key")),
-                        **warehouse.FACT_LAYOUT)
+                        **publish.FACT_LAYOUT)
     volume = quality.check_min_rows(wh.read("fact_sales")).first()
     if volume["warning"]:
         log(f"warning: the fact holds {volume['row_count']} rows, fewer than 600")

@@ -61,11 +61,6 @@ class Calendar:
     def frame(self, spark: SparkSession) -> DataFrame:
         return build_calendar(spark, self.start, self.end)
 
-    def keys(self, spark: SparkSession) -> DataFrame:
-        """``date_key`` and ``full_date`` only, marked for broadcast when small."""
-        df = build_calendar(spark, self.start, self.end).select("date_key", "full_date")
-        return F.broadcast(df) if self.days <= MAX_BROADCAST_DAYS else df
-
 
 class _Period(Calendar):
     """A possibly empty sub-range of a calendar."""

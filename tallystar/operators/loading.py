@@ -5,6 +5,10 @@ stored spelling of an existing row never changes. New rows get dense keys
 after the largest key in use, in binary order of their natural key spelling,
 so reruns and any partitioning of the input give the same keys.
 
+A table of *issued* keys (``natural_key``, ``key``) makes them last beyond the
+dimension's current rows: a natural key that had a surrogate key before gets it back,
+and no key that was ever issued goes to another one.
+
 Every operator returns the whole resulting dimension as a new DataFrame; the
 caller writes it as a new table version (overwriting a path that the plan
 also reads would delete the input before it is read).
@@ -12,7 +16,7 @@ also reads would delete the input before it is read).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallystar.functions.keys import natural_key
@@ -40,11 +44,33 @@ def assert_unique_keys(source: DataFrame, key_cols: list[str], what: str) -> Non
             f"e.g. {shown!r}")
 
 
+def key_text(key_cols: list[str]) -> Column:
+    """A natural key as one text, equal for keys that count as equal."""
+    return F.to_json(F.struct(*[natural_key(c).alias(c) for c in key_cols]))
+
+
 def assign_keys(new_rows: DataFrame, existing: DataFrame, key_col: str,
-                order_cols: list[str]) -> DataFrame:
-    """Give ``new_rows`` keys max(existing)+1, +2, ... in the order of ``order_cols``."""
-    start = next_key_after(existing, key_col)
-    return dense_rank_rows(new_rows, order_cols, key_col, start=start)
+                order_cols: list[str], issued: DataFrame | None = None) -> DataFrame:
+    """Give ``new_rows`` keys max(existing)+1, +2, ... in the order of ``order_cols``.
+
+    With ``issued``, rows whose natural key (``order_cols``) it holds get that key,
+    and new keys also come after the largest issued one.
+    """
+    if issued is None:
+        return dense_rank_rows(new_rows, order_cols, key_col, start=next_key_after(existing, key_col))
+    had = issued.groupBy("natural_key").agg(F.min("key").alias(key_col))
+    rows = new_rows.withColumn("natural_key", key_text(order_cols))
+    used = existing.select(F.col(key_col).alias("key")).unionAll(issued.select("key"))
+    fresh = dense_rank_rows(rows.join(had, "natural_key", "left_anti"), order_cols, key_col,
+                            start=next_key_after(used, "key"))
+    return rows.join(had, "natural_key").unionByName(fresh).drop("natural_key")
+
+
+def newly_issued(dimension: DataFrame, key_cols: list[str], key_col: str,
+                 issued: DataFrame | None) -> DataFrame:
+    """The keys of ``dimension`` that the table of issued keys lacks."""
+    keys = dimension.select(key_text(key_cols).alias("natural_key"), F.col(key_col).alias("key"))
+    return keys if issued is None else keys.join(issued, ["natural_key", "key"], "left_anti")
 
 
 def new_natural_keys(target: DataFrame, source: DataFrame, key_cols: list[str]) -> DataFrame:
@@ -54,7 +80,7 @@ def new_natural_keys(target: DataFrame, source: DataFrame, key_cols: list[str])
 
 
 def insert_missing(target: DataFrame, source: DataFrame, key_cols: list[str], key_col: str,
-                   on_duplicate: str = "error") -> DataFrame:
+                   on_duplicate: str = "error", issued: DataFrame | None = None) -> DataFrame:
     """Add source rows with a new natural key; existing rows never change.
 
     ``on_duplicate`` decides what happens when several new source rows share
@@ -73,12 +99,12 @@ def insert_missing(target: DataFrame, source: DataFrame, key_cols: list[str], ke
     else:
         raise ValueError(f"unknown on_duplicate: {on_duplicate}")
     cols = [c for c in target.columns if c != key_col]
-    keyed = assign_keys(fresh.select(*cols), target, key_col, key_cols)
+    keyed = assign_keys(fresh.select(*cols), target, key_col, key_cols, issued)
     return target.unionByName(keyed.select(*target.columns))
 
 
 def upsert(target: DataFrame, source: DataFrame, key_cols: list[str], update_cols: list[str],
-           key_col: str) -> DataFrame:
+           key_col: str, issued: DataFrame | None = None) -> DataFrame:
     """Type 1 merge of ``source`` into ``target`` on the normalised natural key.
 
     Matched target rows take the source values of ``update_cols``, nulls
@@ -98,7 +124,7 @@ def upsert(target: DataFrame, source: DataFrame, key_cols: list[str], update_col
          else F.col(c)) for c in target.columns])
     fresh = new_natural_keys(target, source, key_cols)
     cols = [c for c in target.columns if c != key_col]
-    keyed = assign_keys(fresh.select(*cols), target, key_col, key_cols)
+    keyed = assign_keys(fresh.select(*cols), target, key_col, key_cols, issued)
     return updated.unionByName(keyed.select(*target.columns))
 
 

@@ -53,9 +53,3 @@ def flag_missing_many(child: DataFrame, specs: list[tuple[str, DataFrame, str, s
         out = (out.join(marked, F.col(col).cast("long") == F.col("_mk"), "left")
                .drop("_mk").withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
     return out
-
-
-def flag_missing(child: DataFrame, column: str, parent_keys: DataFrame, parent_column: str,
-                 flag: str, max_rows: int = MAX_BROADCAST_KEYS) -> DataFrame:
-    """Add boolean ``flag``: true where ``column`` is non-null and has no parent."""
-    return flag_missing_many(child, [(column, parent_keys, parent_column, flag)], max_rows)

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallystar.functions.draws import draw_index, draw_unit, hash_bits
+from tallystar.functions.draws import draw_index, hash_bits
 from tallystar.operators.ranking import dense_rank_rows
 
 # Up to this many rows an exact sample is a top-n (each task keeps n rows);
@@ -56,9 +56,3 @@ def random_lookup(df: DataFrame, dim: DataFrame, dim_order: list[str], seed: int
                               *[F.col(c).alias(prefix + c) for c in dim.columns])
     drawn = df.withColumn("_draw", draw_index(seed, tag, size, *id_cols))
     return drawn.join(renamed, "_draw").drop("_draw")
-
-
-def bernoulli(df: DataFrame, rate: float, seed: int, id_cols: list[str | Column],
-              tag: str = "keep") -> DataFrame:
-    """Keep each row independently with probability ``rate``."""
-    return df.where(draw_unit(seed, tag, *id_cols) < F.lit(float(rate)))

@@ -75,10 +75,14 @@ def customer_history(customer: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def surviving_keys(customer: DataFrame) -> DataFrame:
-    """``customer_key`` and ``survivor``, the smallest key of its customer id."""
+    """``customer_key`` and ``survivor``, the smallest key of its customer id.
+
+    A record without an id survives by itself.
+    """
     keyed = customer.select("customer_key", natural_key("customer_id").alias("_nk"))
     smallest = keyed.groupBy("_nk").agg(F.min("customer_key").alias("survivor"))
-    return keyed.join(smallest, "_nk").select("customer_key", "survivor")
+    return (keyed.join(smallest, "_nk", "left")
+            .select("customer_key", F.coalesce("survivor", "customer_key").alias("survivor")))
 
 
 def merged_sales(fact: DataFrame, keys: DataFrame) -> DataFrame:

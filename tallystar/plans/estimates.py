@@ -7,11 +7,10 @@
   near 0.8%.
 * Quantiles use ``percentile_approx`` whose buffers merge map-side; an
   accuracy of 10,000 bounds the rank error by 1/10,000 of the count.
-* Heavy customers use the Misra-Gries sketch of
-  :mod:`tallystar.operators.sketches`.
+* Heavy customers use Spark's frequent-items sketch (:mod:`tallystar.operators.sketches`).
 * The sampled revenue keeps each stored row independently with a seeded
-  draw over its file and row index, so identical copies are sampled
-  independently and the sample does not depend on the split layout.
+  draw over its file's place in the table and its row index, so identical copies are
+  sampled independently, and neither the split layout nor moving the table matters.
 """
 
 from __future__ import annotations
@@ -73,7 +72,8 @@ def revenue_by_category_sampled(fact: DataFrame, product: DataFrame, rate: float
     ``fact`` must carry ``_row_file`` and ``_row_pos``
     (:func:`tallystar.sources.tables.with_row_position`).
     """
-    kept = fact.where(draw_unit(seed, "sample_row", "_row_file", "_row_pos") < F.lit(float(rate)))
+    file = F.substring_index("_row_file", "/fact_sales.parquet", -1)
+    kept = fact.where(draw_unit(seed, "sample_row", file, "_row_pos") < F.lit(float(rate)))
     per_product = (with_amount(kept).groupBy("product_key")
                    .agg(F.sum("sales_amount").alias("revenue")))
     return (per_product.join(product.select("product_key", "category"), "product_key")

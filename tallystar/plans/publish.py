@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_key_of, ntz_micros
 from tallystar.functions.money import amount_exact, sales_amount, try_sales_amount
-from tallystar.operators.calendar import Calendar
+from tallystar.operators.calendar import MAX_BROADCAST_DAYS, Calendar
 from tallystar.operators.references import flag_missing_many
 from tallystar.schema import FACT_BUSINESS_COLUMNS, FACT_FEED, FACT_PUBLISHED, MAX_DISCOUNT
 
@@ -41,6 +41,15 @@ FEED_COLUMNS = [f.name for f in FACT_FEED.fields]
 POSITION = ["_row_file", "_row_pos"]
 QUARANTINE_COLUMNS = FEED_COLUMNS[:-1] + ["loaded_at", "reason"]
 
+#: How the fact and its companions are stored: the quarantine by month of arrival, the
+#: ledger of published keys by ranges of so many keys.
+FACT_LAYOUT = {"partition_by": ["month_key"], "sort_within": ["date_key", "customer_key"],
+               "unique_by": ["fact_sales_key"]}
+QUARANTINE_LAYOUT = {"partition_by": ["arrival_month"], "sort_within": ["fact_sales_key"],
+                     "unique_by": ["loaded_at"]}
+LEDGER_LAYOUT = {"partition_by": ["key_range"], "sort_within": ["fact_sales_key"]}
+KEYS_IN_RANGE = 10_000_000
+
 
 def _body_hashes() -> list[Column]:
     """Two independent hashes of a row's business columns, nulls made explicit."""
@@ -92,7 +101,9 @@ def check_candidates(spark: SparkSession, candidates: DataFrame, product: DataFr
                      calendar: Calendar) -> DataFrame:
     """Add ``reason``: null for a row that passes every rule, else the first failure."""
     cal = calendar.frame(spark).select("date_key", F.lit(True).alias("_day"))
-    checked = candidates.join(F.broadcast(cal), "date_key", "left")
+    if calendar.days <= MAX_BROADCAST_DAYS:
+        cal = F.broadcast(cal)
+    checked = candidates.join(cal, "date_key", "left")
     checked = flag_missing_many(checked, [
         ("product_key", product, "product_key", "_no_product"),
         ("customer_key", customer, "customer_key", "_no_customer"),
@@ -153,6 +164,24 @@ def published_rows(decisions: DataFrame) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in FACT_PUBLISHED.fields])
 
 
+def key_range() -> Column:
+    """The part of the ledger that a sale key belongs to."""
+    return F.floor(F.col("fact_sales_key") / KEYS_IN_RANGE).cast("long")
+
+
+def published_keys(decisions: DataFrame) -> DataFrame:
+    """The ledger's rows: every published key with its month and its row's arrival."""
+    return decisions.where(F.col("reason").isNull()).select(
+        "fact_sales_key", month_key_of("date_key").alias("month_key"), "loaded_at",
+        key_range().alias("key_range"))
+
+
+def by_arrival(quarantined: DataFrame) -> DataFrame:
+    """Quarantined rows with the month in which they arrived, as they are stored."""
+    month = F.year("loaded_at") * 100 + F.month("loaded_at")
+    return quarantined.withColumn("arrival_month", F.coalesce(month, F.lit(0)).cast("int"))
+
+
 def quarantined_rows(feed: DataFrame, decisions: DataFrame, position: list[str] = POSITION,
                      later_conflict: bool = True) -> DataFrame:
     """Every feed row not published, with its reason.

@@ -117,16 +117,25 @@ GROUP BY c.full_date ORDER BY c.full_date
 # -- shared plan pieces ------------------------------------------------------
 
 def with_amount(fact: DataFrame) -> DataFrame:
-    """Add ``sales_amount`` to raw sale lines (exact, rounded per row)."""
-    return fact.withColumn("sales_amount", sales_amount())
+    """The lines with ``sales_amount``: the stored one, or worked out for raw lines."""
+    return fact if "sales_amount" in fact.columns else fact.withColumn("sales_amount", sales_amount())
+
+
+def priced(fact: DataFrame, *keys: str) -> DataFrame:
+    """Only the columns that sums of amounts by ``keys`` and period need."""
+    amount = ["sales_amount"] if "sales_amount" in fact.columns else ["quantity", "unit_price", "discount"]
+    return fact.select(*keys, *amount, *[c for c in ("month_key",) if c in fact.columns])
 
 
 def in_period(fact: DataFrame, period: Calendar) -> DataFrame:
     """Keep lines whose ``date_key`` lies in the period's key range.
 
     A literal range the Parquet reader can use for row-group skipping; the
-    calendar join that follows removes keys that are not real days.
+    calendar join that follows removes keys that are not real days. The published
+    fact is stored by month, and only the period's months are opened.
     """
+    if "month_key" in fact.columns:
+        fact = fact.where(F.col("month_key").between(period.start_key // 100, period.end_key // 100))
     return fact.where(F.col("date_key").between(period.start_key, period.end_key))
 
 
@@ -165,7 +174,7 @@ def recent_sales_count(spark: SparkSession, fact: DataFrame, calendar: Calendar,
                        days: int = 90, as_of: dt.date | None = None) -> DataFrame:
     """Sale lines on calendar days of the trailing period (0 if none)."""
     period = calendar.trailing(days, as_of)
-    lines = on_calendar(spark, fact.select("date_key"), period, columns=())
+    lines = on_calendar(spark, priced(fact, "date_key"), period, columns=())
     return lines.agg(F.count(F.lit(1)).alias("row_count"))
 
 
@@ -178,7 +187,7 @@ def category_revenue(spark: SparkSession, fact: DataFrame, product: DataFrame,
     to the calendar's end, the anchor being the calendar's last day or
     ``as_of``; without it every sale counts and dates are not checked.
     """
-    lines = fact.select("date_key", "product_key", "quantity", "unit_price", "discount")
+    lines = priced(fact, "date_key", "product_key")
     if days is not None:
         lines = on_calendar(spark, lines, calendar.trailing(days, as_of), columns=())
     per_product = sums_by(lines, ["product_key"])
@@ -196,8 +205,7 @@ def top_customers(fact: DataFrame, customer: DataFrame, k: int = 10,
     customer key first; only those sums meet the customer dimension.
     """
     group = ["customer_id", "first_name", "last_name"] + (["segment"] if with_segment else [])
-    per_key = sums_by(fact.select("customer_key", "quantity", "unit_price", "discount"),
-                      ["customer_key"])
+    per_key = sums_by(priced(fact, "customer_key"), ["customer_key"])
     spend = (per_key.join(customer.select("customer_key", *group), "customer_key")
              .groupBy(*group).agg(revenue(F.sum("revenue")).alias("spend")))
     return spend.orderBy(F.desc_nulls_last("spend"), *[F.asc(c) for c in group]).limit(k)
@@ -209,8 +217,7 @@ def channel_mix(fact: DataFrame, region: DataFrame, channel: DataFrame) -> DataF
     Uses the sale's own region; a null region key matches nothing and a
     null region group is its own group, sorted first.
     """
-    per_key = sums_by(fact.select("region_key", "channel_key", "quantity", "unit_price",
-                                  "discount"), ["region_key", "channel_key"])
+    per_key = sums_by(priced(fact, "region_key", "channel_key"), ["region_key", "channel_key"])
     out = (per_key.join(region.select("region_key", "region_group"), "region_key")
            .join(channel.select("channel_key", "channel_name"), "channel_key")
            .groupBy("region_group", "channel_name")
@@ -222,7 +229,7 @@ def channel_mix(fact: DataFrame, region: DataFrame, channel: DataFrame) -> DataF
 def daily_revenue(spark: SparkSession, fact: DataFrame, calendar: Calendar, days: int = 7,
                   as_of: dt.date | None = None) -> DataFrame:
     """Revenue per calendar day of the trailing period, oldest first."""
-    lines = fact.select("date_key", "quantity", "unit_price", "discount")
+    lines = priced(fact, "date_key")
     per_day = on_calendar(spark, lines, calendar.trailing(days, as_of))
     out = (with_amount(per_day).groupBy("full_date")
            .agg(revenue(F.sum("sales_amount")).alias("revenue")))

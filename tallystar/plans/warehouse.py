@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 
 from tallystar.operators import loading, quality
 from tallystar.operators.calendar import Calendar, build_calendar
-from tallystar.plans import publish
-from tallystar.plans.storage import Warehouse, new_version
+from tallystar.plans import publish, sales_load
+from tallystar.plans.storage import Folders, Warehouse, new_version
 from tallystar.schema import CUSTOMER_ATTRIBUTES, REGION_NATURAL_KEY, WAREHOUSE_TABLES
 from tallystar.sources import fs
 from tallystar.sources.tables import Tables, files_version
@@ -64,46 +64,109 @@ def inputs_of(version: str, calendar: Calendar) -> str:
 
 # -- dimension loads ------------------------------------------------------------------
 
-def load_channels(dim_channel: DataFrame, channel_names: DataFrame) -> DataFrame:
+def load_channels(dim_channel: DataFrame, channel_names: DataFrame,
+                  issued: DataFrame | None = None) -> DataFrame:
     """Insert-if-absent of channel names; names sharing a new key add one channel."""
     return loading.insert_missing(dim_channel, channel_names, ["channel_name"], "channel_key",
-                                  on_duplicate="smallest")
+                                  on_duplicate="smallest", issued=issued)
 
 
-def load_regions(dim_region: DataFrame, region_updates: DataFrame) -> DataFrame:
+def load_regions(dim_region: DataFrame, region_updates: DataFrame,
+                 issued: DataFrame | None = None) -> DataFrame:
     """Upsert of cities: known cities take the new region group, even a null one."""
     return loading.upsert(dim_region, region_updates, REGION_NATURAL_KEY, ["region_group"],
-                          "region_key")
+                          "region_key", issued)
 
 
-def upsert_customers(dim_customer: DataFrame, customer_updates: DataFrame) -> DataFrame:
+def upsert_customers(dim_customer: DataFrame, customer_updates: DataFrame,
+                     issued: DataFrame | None = None) -> DataFrame:
     """Type 1 upsert of customer changes and new customers on customer_id."""
     source = customer_updates.drop("updated_at")
     return loading.upsert(dim_customer, source, ["customer_id"], CUSTOMER_ATTRIBUTES,
-                          "customer_key")
+                          "customer_key", issued)
 
 
-def insert_new_customers(dim_customer: DataFrame, customer_updates: DataFrame) -> DataFrame:
+def insert_new_customers(dim_customer: DataFrame, customer_updates: DataFrame,
+                         issued: DataFrame | None = None) -> DataFrame:
     """Insert-if-absent of customers on customer_id; existing rows never change."""
     return loading.insert_missing(dim_customer, customer_updates.drop("updated_at"),
-                                  ["customer_id"], "customer_key", on_duplicate="error")
+                                  ["customer_id"], "customer_key", on_duplicate="error", issued=issued)
 
 
-def new_customer_keys(dim_customer: DataFrame, customer_updates: DataFrame) -> DataFrame:
+def new_customer_keys(dim_customer: DataFrame, customer_updates: DataFrame,
+                      issued: DataFrame | None = None) -> DataFrame:
     """Keys the next load would give to new customer ids (one per new natural key)."""
     fresh = loading.new_natural_keys(dim_customer, customer_updates, ["customer_id"])
     ids = fresh.groupBy("_nk").agg(F.min("customer_id").alias("customer_id"))
     keyed = loading.assign_keys(ids.select("customer_id"), dim_customer, "customer_key",
-                                ["customer_id"])
+                                ["customer_id"], issued)
     return keyed.select("customer_id", "customer_key")
 
 
+# -- loads into the published dimensions ----------------------------------------------------
+
+#: The natural key of each dimension whose surrogate keys loads assign.
+NATURAL_KEYS = {"dim_channel": ["channel_name"], "dim_region": REGION_NATURAL_KEY,
+                "dim_customer": ["customer_id"]}
+
+
+def _key_column(table: str) -> str:
+    return table.removeprefix("dim_") + "_key"
+
+
+def issued_keys(wh: Warehouse, table: str) -> DataFrame | None:
+    """Every surrogate key that a release of ``table`` ever had, if there was one."""
+    return wh.read(f"{table}_issued") if wh.path(f"{table}_issued") else None
+
+
+def with_issued_keys(wh: Warehouse, table: str, path: str) -> dict[str, Folders]:
+    """A written version of a dimension, and the issued keys with its new ones added."""
+    fresh = loading.newly_issued(wh.spark.read.parquet(path), NATURAL_KEYS[table], _key_column(table),
+                                 issued_keys(wh, table))
+    name = f"{table}_issued"
+    return {table: path} if fresh.isEmpty() else {
+        table: path, name: wh.extended(name, wh.write_table(name, fresh.coalesce(1)))}
+
+
+def published_or(wh: Warehouse, table: str, given: DataFrame) -> DataFrame:
+    """The published version of a dimension that a load builds on; without one, the given rows."""
+    return wh.read(table) if wh.path(table) else given
+
+
+class CustomerBatches:
+    """Loads the customer changes of one day after another, each onto what the one before left.
+
+    The release lists the days that are loaded, so none is applied again.
+    """
+
+    def __init__(self, wh: Warehouse, dim_customer: DataFrame, changes: DataFrame):
+        self.wh, self.changes = wh, changes.withColumn("_day", F.to_date("updated_at").cast("string"))
+        self.loaded: list[str] = (wh.current() or {}).get("customer_batches", [])
+        if not wh.path("dim_customer"):
+            wh.publish(with_issued_keys(wh, "dim_customer", wh.write_table("dim_customer", dim_customer)))
+
+    def latest(self, day: str) -> DataFrame:
+        """The last change of each customer on one day, ties broken by the attributes."""
+        order = ["updated_at", *CUSTOMER_ATTRIBUTES, "customer_id"]
+        rows = loading.with_natural_key(self.changes.where(F.col("_day") == day), ["customer_id"])
+        return rows.groupBy("_nk").agg(F.max(F.struct(*order)).alias("_last")).select("_last.*")
+
+    def load(self) -> bool:
+        """Load all days that are not loaded yet; tells whether there were any."""
+        days = sorted({r[0] for r in self.changes.select("_day").distinct().collect()} - set(self.loaded))
+        for day in days:
+            merged = upsert_customers(self.wh.read("dim_customer"), self.latest(day),
+                                      issued_keys(self.wh, "dim_customer"))
+            path = self.wh.write_table("dim_customer", merged)
+            self.loaded = [*self.loaded, day]
+            self.wh.publish(with_issued_keys(self.wh, "dim_customer", path), extra={"customer_batches": self.loaded})
+        return bool(days)
+
+
 # -- the build ---------------------------------------------------------------------------
 
-FACT_LAYOUT = {"partition_by": ["month_key"], "sort_within": ["date_key", "customer_key"],
-               "unique_by": ["fact_sales_key"]}
 STEPS = ["dim_date", "dim_channel", "dim_region", "dim_customer", "dim_product", "fact_sales",
-         "fact_quarantine"]
+         "fact_quarantine", "sale_keys"]
 
 
 class WarehouseBuild:
@@ -144,17 +207,20 @@ class WarehouseBuild:
         if step == "dim_date":
             return build_calendar(self.spark, self.calendar.start, self.calendar.end), {}
         if step == "dim_channel":
-            return load_channels(r.dim_channel, r.channel_names), {}
+            return load_channels(r.dim_channel, r.channel_names, issued_keys(self.wh, step)), {}
         if step == "dim_region":
-            return load_regions(r.dim_region, r.region_updates), {}
+            return load_regions(r.dim_region, r.region_updates, issued_keys(self.wh, step)), {}
         if step == "dim_customer":
-            return upsert_customers(r.dim_customer, r.customer_updates), {}
+            return upsert_customers(r.dim_customer, r.customer_updates, issued_keys(self.wh, step)), {}
         if step == "dim_product":
             return r.dim_product, {}
         if step == "fact_sales":
-            return publish.published_rows(self._decided()), FACT_LAYOUT
+            return publish.published_rows(self._decided()), publish.FACT_LAYOUT
         if step == "fact_quarantine":
-            return publish.quarantined_rows(r.feed, self._decided()), {}
+            return (publish.by_arrival(publish.quarantined_rows(r.feed, self._decided())),
+                    publish.QUARANTINE_LAYOUT)
+        if step == "sale_keys":
+            return publish.published_keys(self._decided()), publish.LEDGER_LAYOUT
         raise ValueError(step)
 
     def _run_step(self, step: str) -> str:
@@ -193,7 +259,10 @@ class WarehouseBuild:
             publish.release(self._decisions)
             self._decisions = None
         self.validate(done)
-        self.wh.publish(done, extra={"complete": True, "build": self.build_id}, inputs=self.inputs)
+        for table in NATURAL_KEYS:
+            done |= with_issued_keys(self.wh, table, done[table])
+        self.wh.publish(done, extra={"complete": True, "build": self.build_id, "customer_batches": [],
+                                     **sales_load.loaded_until(self.raw.feed)}, inputs=self.inputs)
         return self.wh.current()
 
     def validate(self, done: dict[str, str]) -> None:
@@ -318,6 +387,27 @@ FROM customer_updates s
 WHERE NOT EXISTS (SELECT 1 FROM dim_customer t WHERE {_nk(['customer_id'])})
 """
 
+LOAD_CUSTOMER_BATCHES_SQL = f"""
+WITH latest AS (
+  SELECT *, lower(rtrim(customer_id, ' ')) AS nk, CAST(updated_at AS DATE) AS day
+  FROM (SELECT * FROM customer_updates UNION ALL BY NAME SELECT * FROM later_customer_updates)
+  QUALIFY row_number() OVER (PARTITION BY nk, day ORDER BY updated_at DESC,
+    {', '.join(f'{a} DESC NULLS LAST' for a in [*CUSTOMER_ATTRIBUTES, 'customer_id'])}) = 1),
+last AS (SELECT * FROM latest QUALIFY row_number() OVER (PARTITION BY nk ORDER BY day DESC) = 1),
+fresh AS (
+  SELECT nk, customer_id, row_number() OVER (ORDER BY day, customer_id) AS n
+  FROM (SELECT * FROM latest QUALIFY row_number() OVER (PARTITION BY nk ORDER BY day) = 1)
+  WHERE nk NOT IN (SELECT lower(rtrim(customer_id, ' ')) FROM dim_customer))
+SELECT t.customer_key, t.customer_id,
+       {', '.join(f"CASE WHEN s.nk IS NOT NULL THEN s.{a} ELSE t.{a} END AS {a}"
+                  for a in CUSTOMER_ATTRIBUTES)}
+FROM dim_customer t LEFT JOIN last s ON s.nk = lower(rtrim(t.customer_id, ' '))
+UNION ALL
+SELECT CAST((SELECT coalesce(max(customer_key), 0) FROM dim_customer) + n AS BIGINT),
+       fresh.customer_id, {', '.join('last.' + a for a in CUSTOMER_ATTRIBUTES)}
+FROM fresh JOIN last USING (nk)
+"""
+
 INSERT_NEW_CUSTOMERS_SQL = f"""
 SELECT customer_key, customer_id, {', '.join(CUSTOMER_ATTRIBUTES)} FROM dim_customer
 UNION ALL

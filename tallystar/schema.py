@@ -46,6 +46,16 @@ FACT_PUBLISHED = T.StructType([
     T.StructField("month_key", T.IntegerType()),
 ])
 
+#: Rejected feed rows and the ledger of published sale keys, as stored.
+FACT_QUARANTINE = T.StructType([*FACT_FEED.fields, T.StructField("reason", T.StringType()),
+                                T.StructField("arrival_month", T.IntegerType())])
+SALE_KEYS = T.StructType([
+    T.StructField("fact_sales_key", T.LongType()),
+    T.StructField("month_key", T.IntegerType()),
+    T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("key_range", T.LongType()),
+])
+
 DIM_CUSTOMER = T.StructType([
     T.StructField("customer_key", T.LongType()),
     T.StructField("customer_id", T.StringType()),
@@ -123,6 +133,7 @@ DIM_DATE = T.StructType([
 ])
 
 RAW_SCHEMAS = {
+    "later_customer_updates": CUSTOMER_UPDATES,
     "fact_sales": FACT_FEED,
     "dim_customer": DIM_CUSTOMER,
     "dim_product": DIM_PRODUCT,

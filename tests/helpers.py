@@ -10,7 +10,7 @@ from decimal import Decimal
 import duckdb
 
 TABLES = ["fact_sales", "dim_customer", "dim_product", "dim_region", "dim_channel",
-          "customer_updates", "region_updates", "channel_names", "catalog_items",
+          "customer_updates", "later_customer_updates", "region_updates", "channel_names", "catalog_items",
           "catalog_brands", "name_parts"]
 
 

@@ -60,11 +60,11 @@ def test_history_keeps_each_version(spark):
 
 
 def test_merged_customers_take_over_sales(spark):
-    stored = spark.createDataFrame([(3, "x"), (1, "X "), (2, "y")], "customer_key long, customer_id string")
+    stored = spark.createDataFrame([(3, "x"), (1, "X "), (2, "y"), (4, None), (5, None)], "customer_key long, customer_id string")
     sales = spark.createDataFrame([(10, 3), (11, 3), (12, 1), (13, 99)], "fact_sales_key long, customer_key long")
     keys = customers.surviving_keys(stored)
     assert sorted(map(tuple, customers.merged_customers(stored, sales, keys).collect())) == [
-        (1, "X ", 2, 3), (2, "y", 1, 0)]
+        (1, "X ", 2, 3), (2, "y", 1, 0), (4, None, 1, 0), (5, None, 1, 0)]
     assert sorted(map(tuple, customers.merged_sales(sales, keys).collect())) == [
         (10, 1), (11, 1), (12, 1), (13, 99)]
 
