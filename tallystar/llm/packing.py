@@ -4,8 +4,8 @@ Each source has a queue of its documents' token ids. Slots of at most a few hund
 ids are dealt to the queues by deficit round-robin: the next slot goes to the queue
 that is furthest behind its share of the mixture, and what a queue is owed is
 carried on from one sequence to the next. The slots in a row, cut every
-``length`` ids, are the sequences, and only the last one is padded. A slot is half of what
-the smallest of the larger sources, those due ``LARGER`` ids a sequence or more, is to have
+``length`` ids, are the sequences, and only the last one is padded. A slot is three quarters of
+what the smallest of the larger sources, those due ``LARGER`` ids a sequence or more, is to have
 in each. So every sequence holds each of them, close to its share; smaller sources get a
 slot now and then.
 
@@ -73,7 +73,7 @@ class Schedule:
 def slot_size(shares: np.ndarray, length: int) -> int:
     """Ids in a slot with which each larger source enters every sequence."""
     ids = length * shares / max(shares.sum(), 1)
-    return min(length, int(ids[ids >= LARGER].min(initial=2 * SLOT)) // 2)
+    return min(length, int(ids[ids >= LARGER].min(initial=4 * SLOT / 3) * 3) // 4)
 
 
 def cut(schedule: Schedule, length: int, queue: np.ndarray, begin: np.ndarray,

@@ -107,8 +107,10 @@ def read_token_files(files: DataFrame, folder: str) -> DataFrame:
                     {"doc_id": pa.array(key, mask=key == NULL_KEY), "start": part[:-1] + file["base"],
                      "n_tokens": np.diff(part), "ids": ids})
 
-    # One task per file; the table of files has a few columns only.
-    return files.repartition(F.col("path")).mapInArrow(load, DOCUMENTS)
+    # One task per file: a given number of partitions is never merged.
+    files = written(files, "token-file-table")
+    n = max(1, files.count())
+    return files.repartitionByRange(n, "part").mapInArrow(load, DOCUMENTS)
 
 
 def token_file_documents(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:

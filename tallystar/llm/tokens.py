@@ -32,6 +32,7 @@ _BETWEEN_WORDS = re.compile(r"(?<=\S) (?=\S)")
 #: themselves, the other bytes take the characters from 256 on in turn.
 _next = count(256)
 BYTE_CHARS = {b: b if chr(b).isprintable() and b != 32 else next(_next) for b in range(256)}
+SPACE = chr(BYTE_CHARS[32])
 
 _encoders: dict[str, WordEncoder] = {}
 
@@ -108,7 +109,8 @@ class WordEncoder:
             letters, mark = (word, b"") if word.isalpha() else (word[:-1], self.marks.get(word[-1:]))
             if mark is not None and letters.isalpha():
                 plain.append(word)
-                spelled.append(f" {letters}".encode().decode("latin-1").translate(BYTE_CHARS))
+                spelled.append(SPACE + letters if letters.isascii() else
+                               f" {letters}".encode().decode("latin-1").translate(BYTE_CHARS))
                 marks.append(mark)
             else:
                 others.append(word)
@@ -126,4 +128,4 @@ class WordEncoder:
 
     def _library_ids(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes()
-                for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+                for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]

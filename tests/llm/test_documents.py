@@ -341,3 +341,14 @@ def test_pipeline_takes_odd_and_empty_tables(spark, odd, data_dir):
             docs = spark.read.parquet(path)
             assert docs.columns == before.columns and docs.count() <= before.count()
         assert corpus_pipeline.STAGES[-1][1](spark, docs, root).count() >= docs.count()
+
+
+def test_each_token_file_is_read_by_its_own_task(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("some words").alias("text"))
+    folder, merging = new_run_dir(spark, "test-tokens"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(merging, False)  # else so few documents go to one file
+    files = token_files.write_token_files(docs, folder, default_tokenizer())
+    n = files.count()
+    spark.conf.set(merging, True)
+    read = token_files.read_token_files(files, folder).groupBy(F.spark_partition_id()).agg(F.count("*")).collect()
+    assert len(read) == n == 8
