@@ -21,7 +21,7 @@ from tallystar.functions import money
 from tallystar.functions.dates import month_key_of
 from tallystar.operators import generate, graph, loading, quality, sampling
 from tallystar.operators.calendar import Calendar
-from tallystar.plans import analytics, customers, estimates, publish, regions, reports, sales_load, suite, update, warehouse
+from tallystar.plans import analytics, customers, estimates, planning, publish, regions, reports, sales_load, suite, update, warehouse
 from tallystar.plans.storage import Warehouse
 from tallystar.schema import CUSTOMER_ATTRIBUTES, FACT_BUSINESS_COLUMNS, FACT_PUBLISHED, FACT_QUARANTINE
 from tallystar.session import new_run_dir, work_dir
@@ -557,6 +557,32 @@ def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
     return wh.read("merged_customers")
 
 
+# -- planning ---------------------------------------------------------------------------------
+
+def sales_cube(spark: SparkSession, root: str, load_day: dt.date | None = None) -> DataFrame:
+    """Every subtotal by month, category, region group and channel, published as one small table."""
+    t = Tables(spark, root)
+    return _publish_one(spark, root, "sales_cube", planning.sales_cube(
+        published_fact(spark, root, load_day), t["dim_product"], t["dim_region"], t["dim_channel"]))
+
+
+def customer_value_scores(spark: SparkSession, root: str, load_day: dt.date | None = None) -> DataFrame:
+    """How recently, how often and for how much each buyer buys, scored from 1 to 5."""
+    return planning.customer_value_scores(published_fact(spark, root, load_day))
+
+
+def bought_together(spark: SparkSession, root: str, load_day: dt.date | None = None) -> DataFrame:
+    """Pairs of product kinds bought by one customer on one day, against chance."""
+    return planning.bought_together(published_fact(spark, root, load_day), Tables(spark, root)["dim_product"])
+
+
+def revenue_forecast(spark: SparkSession, root: str, as_of: dt.date | None = None, days: int = 30,
+                     load_day: dt.date | None = None) -> DataFrame:
+    """Each category's expected daily revenue after ``as_of`` (the calendar's last day by default)."""
+    return planning.revenue_forecast(spark, published_fact(spark, root, load_day), Tables(spark, root)["dim_product"],
+                                     as_of or standard_calendar(load_day).end, days)
+
+
 # -- sampling and random lookups --------------------------------------------------------------
 
 def sample_customers_exact(spark: SparkSession, root: str, n: int = 1000,
