@@ -84,6 +84,13 @@ def passages(item: bytes) -> list[bytes]:
     return [item[at:at + PASSAGE] for at in [*range(0, last, PASSAGE_STEP), last]] if last > 0 else []
 
 
+def _distinct(columns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns in ascending order, and how often each occurs."""
+    ordered = columns[:, np.lexsort(columns[::-1])]
+    first = np.flatnonzero(np.append(True, (ordered[:, 1:] != ordered[:, :-1]).any(axis=0)))
+    return ordered[:, first], np.diff(np.append(first, ordered.shape[1]))
+
+
 @dataclass
 class BenchmarkIndex:
     """The q-grams of a block of items, sorted, with the part and place of each.
@@ -129,11 +136,11 @@ class BenchmarkIndex:
         place = np.repeat(seen, count)
         entry = np.arange(len(place)) - np.repeat(np.cumsum(count) - count, count) + np.repeat(first, count)
         # The bands come in the order of texts and parts, an item's whole before its passages.
-        for text, part, shift in self._bands(place, self.part[entry], place - self.at[entry], starts):
+        for text, part, shift, width in self._bands(place, self.part[entry], place - self.at[entry], starts):
             item, is_whole = self.parts[part][0], self._is_whole(part)
             if not is_whole and (text, item) in whole:
                 continue
-            hit = self._align(data[text], part, shift - int(starts[text]))
+            hit = self._align(data[text], part, shift - int(starts[text]), width)
             if hit is not None:
                 found[text].append((part, *hit))
                 if is_whole:
@@ -153,8 +160,11 @@ class BenchmarkIndex:
         return part == 0 or self.parts[part - 1][0] != self.parts[part][0]
 
     def _bands(self, place: np.ndarray, part: np.ndarray, shift: np.ndarray,
-               starts: np.ndarray) -> list[tuple[int, int, int]]:
-        """Text, part and first diagonal of the bands with enough shared q-grams."""
+               starts: np.ndarray) -> list[tuple[int, int, int, int]]:
+        """Text, part, first diagonal and width of the bands with enough shared q-grams.
+
+        Bands of one part that touch are taken together, as in a long run of one character.
+        """
         if not len(place):
             return []
         text = np.searchsorted(starts, place, "right") - 1
@@ -164,18 +174,24 @@ class BenchmarkIndex:
         # Each diagonal lies in two bands, which begin half a width apart.
         keys = np.stack([np.tile(text, 2), np.tile(part, 2), np.concatenate([band, band - 1]),
                          np.tile(place - shift, 2)])
-        keys = np.unique(keys, axis=1)[:3]
-        bands, counts = np.unique(keys, axis=1, return_counts=True)
+        bands, counts = _distinct(_distinct(keys)[0][:3])
         size = self.sizes[bands[1]]
         enough = counts >= size - Q + 1 - self.budget(bands[1]) * Q
+        if not enough.any():
+            return []
         text, part, band = bands[:, enough]
-        return [*zip(text.tolist(), part.tolist(),
-                     (band * np.maximum(self.budget(part), 1) - self.sizes[part]).tolist(), strict=True)]
-
-    def _align(self, text: bytes, number: int, shift: int) -> tuple[int, int] | None:
-        """Fewest edits and place of the part near the band's diagonals, if within its budget."""
+        first = np.ones(len(text), bool)
+        first[1:] = (np.diff(text) != 0) | (np.diff(part) != 0) | (np.diff(band) > 2)
+        first = np.flatnonzero(first)
+        last = np.append(first[1:], len(text)) - 1
+        half = np.maximum(self.budget(part[first]), 1)
+        return [*zip(text[first].tolist(), part[first].tolist(),
+                     (band[first] * half - self.sizes[part[first]]).tolist(),
+                     ((band[last] - band[first] + 2) * half).tolist(), strict=True)]
+
+    def _align(self, text: bytes, number: int, shift: int, reach: int) -> tuple[int, int] | None:
+        """Fewest edits and place of the part near ``reach`` diagonals, if within its budget."""
         item, edits = self.parts[number][1], int(self.budget(number))
-        reach = 2 * max(edits, 1)
         low = max(0, shift - edits)
         part = text[low:max(0, shift + reach + len(item) + edits)]
         if (at := part.find(item)) >= 0:
@@ -257,7 +273,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 def without_benchmark_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that hold no benchmark item and no passage of one."""
-    return find_benchmark_items(docs, benchmark).where(F.size("leaks") == 0).drop("leaks")
+    rows = docs.select(F.struct("*").alias("_row"), "text")  # whatever the columns' names
+    return find_benchmark_items(rows, benchmark).where(F.size("leaks") == 0).select("_row.*")
 
 
 def leaked_benchmark_items(spark: SparkSession, root: str) -> DataFrame:

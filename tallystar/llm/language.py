@@ -21,10 +21,15 @@ from pyspark.sql import functions as F
 from tallystar.llm.byte_cnn import ByteConvNet
 from tallystar.llm.common import balanced_sample, excerpt, id_remainder, per_text, read
 
-LETTER = re.compile(r"[^\W\d_]")
+#: Letters and signs like ½, which aren't any.
+_NEARLY_LETTER = re.compile(r"[^\W\d_]")
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    return any(m[0].isalpha() for m in _NEARLY_LETTER.finditer(text))
+
+
 def train_language_model(labelled: DataFrame, per_language: int = 800, chars: int = 480,
                          steps: int = 400) -> tuple[ByteConvNet, list[str]]:
     """Learn from ``text`` and ``lang`` of about ``per_language`` rows of each language."""
@@ -45,7 +50,7 @@ def identify_language(docs: DataFrame, model: tuple[ByteConvNet, list[str]]) ->
     net, languages = model
 
     def predict(texts: list[str]) -> pa.Array:
-        lettered = np.array([bool(LETTER.search(t)) for t in texts], bool) & bool(languages)
+        lettered = np.array([has_letter(t) for t in texts], bool) & bool(languages)
         found = np.full(len(texts), UNKNOWN, object)
         score = np.zeros(len(texts))
         if lettered.any():
@@ -63,7 +68,7 @@ def identify_language(docs: DataFrame, model: tuple[ByteConvNet, list[str]]) ->
 
 def with_letters(docs: DataFrame) -> DataFrame:
     """The documents whose text holds a letter."""
-    lettered = per_text("boolean", lambda texts: pa.array([bool(LETTER.search(t)) for t in texts], pa.bool_()))
+    lettered = per_text("boolean", lambda texts: pa.array([has_letter(t) for t in texts], pa.bool_()))
     return docs.withColumn("_lettered", lettered("text")).where("_lettered").drop("_lettered")
 
 

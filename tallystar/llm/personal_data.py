@@ -209,12 +209,13 @@ def settled(text: str, known: list[Span], found: list[Span]) -> list[Span]:
 
     Of found spans that overlap each other, the longest stays.
     """
-    taken = [(a, b) for _, a, b in known]
-    added = []
+    taken, added = bytearray(len(text) if found else 0), []
+    for _, a, b in known if found else ():
+        taken[a:b] = b"\1" * (b - a)
     for kind, a, b in sorted(found, key=lambda s: (s[1] - s[2], s[1])):
         a, b = a + len(text[a:b]) - len(text[a:b].lstrip()), a + len(text[a:b].rstrip())
-        if a < b and CHECKS[kind](text[a:b]) and all(b <= c or d <= a for c, d in taken):
-            taken.append((a, b))
+        if a < b and CHECKS[kind](text[a:b]) and taken.find(1, a, b) < 0:
+            taken[a:b] = b"\1" * (b - a)
             added.append((kind, a, b))
     return sorted(known + added)
 

@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import weakref
 from collections import Counter
 from functools import cache
@@ -352,3 +353,30 @@ def test_each_token_file_is_read_by_its_own_task(spark):
     spark.conf.set(merging, True)
     read = token_files.read_token_files(files, folder).groupBy(F.spark_partition_id()).agg(F.count("*")).collect()
     assert len(read) == n == 8
+
+
+def test_long_monotonous_texts_take_little_time():
+    """Made-up texts that are hard to search: one sign, and nothing but phone numbers."""
+    begun = time.monotonic()
+    index = decontamination.BenchmarkIndex([(1, b"see " + b"-" * 40 + b" above"), (2, b"-" * 40)])
+    assert [h[:2] for h in index.matches(["-" * 200_000])[0]] == [(1, 0)]
+    text = " ".join(f"+49 30 {i:07d}" for i in range(20_000))
+    known = personal_data.pattern_spans(text)
+    found = [(3, i, i + 12) for i in range(0, len(text) - 12, 14)]
+    assert personal_data.settled(text, known, found) == sorted(known)
+    assert time.monotonic() - begun < 30
+
+
+def test_signs_that_are_not_letters():
+    assert not any(map(language.has_letter, ["", "½ ² ①", "12 _ !", "٣"]))
+    assert all(map(language.has_letter, ["½ a", "é", "中"]))
+
+
+def test_stages_keep_the_values_of_columns_with_their_own_names(spark, small_root):
+    docs = spark.read.parquet(f"{small_root}/documents.parquet").limit(60).withColumns(
+        {c: F.concat(F.lit("own "), F.col("doc_id").cast("string")) for c in ("score", "lang_pred", "leaks")})
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_benchmark_leaks):
+        kept = stage(spark, docs, small_root)
+        rows = kept.collect()
+        assert kept.columns == docs.columns and len(rows) > 30
+        assert all(r[c] == f"own {r['doc_id']}" for r in rows for c in ("score", "lang_pred", "leaks"))
