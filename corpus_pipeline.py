@@ -28,9 +28,10 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, root: str) -> Dat
     model = language.train_language_model(docs)
     if not model[1]:
         return language.with_letters(docs)
-    found = language.identify_language(docs, model)
+    # The row is kept as one column, so that its own columns may have any name.
+    found = language.identify_language(docs.select(F.struct("*").alias("_row"), "text"), model)
     known = (F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)
-    return found.where(known).select(docs.columns)
+    return found.where(known).select("_row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
