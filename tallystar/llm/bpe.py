@@ -32,6 +32,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tallystar.llm.common import per_text, read
 from tallystar.llm.tokens import BYTE_CHARS, WordEncoder, default_tokenizer
@@ -182,7 +183,7 @@ def _encoder(path: str) -> SpeculativeEncoder:
 @cache
 def _token_bytes(path: str) -> list[bytes]:
     """The bytes that each id stands for; the last entry is for unknown ids."""
-    tokenizer = _encoder(path).tokenizer
+    tokenizer = Tokenizer.from_file(path)
     letters = {c if isinstance(c, str) else chr(c): b for b, c in BYTE_CHARS.items()}
     table = [b""] * (max(tokenizer.get_vocab().values()) + 2)
     for token, i in tokenizer.get_vocab().items():
