@@ -25,6 +25,7 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from functools import cache
+from hashlib import sha256
 from itertools import chain
 
 import ahocorasick
@@ -191,6 +192,12 @@ def _token_bytes(path: str) -> list[bytes]:
     return table
 
 
+def _decoded(rows: list[bytes | None], tokenizer: str) -> list[str]:
+    table = _token_bytes(tokenizer)
+    numbers = (np.minimum(np.frombuffer(r or b"", "<u4"), len(table) - 1).tolist() for r in rows)
+    return [b"".join(map(table.__getitem__, n)).decode("utf-8", "replace") for n in numbers]
+
+
 def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
     """``docs`` with the column ``ids``: each text's ids as little-endian unsigned 32-bit integers."""
 
@@ -202,20 +209,29 @@ def encode_texts(docs: DataFrame, tokenizer: str) -> DataFrame:
 
 def decode_ids(encoded: DataFrame, tokenizer: str) -> DataFrame:
     """``encoded`` with the column ``decoded``: the texts that its ``ids`` stand for."""
+    return encoded.withColumn("decoded", per_text(
+        "string", lambda rows: pa.array(_decoded(rows, tokenizer), pa.string()))("ids"))
+
+
+def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
+    """``docs`` with ``n_tokens`` and the SHA-256 of each text's ids and of what they decode to.
+
+    Both steps are made in one pass over small slices, so neither result is held for many texts.
+    """
 
-    def texts(rows: list[bytes]) -> pa.Array:
-        table = _token_bytes(tokenizer)
-        numbers = (np.minimum(np.frombuffer(r or b"", "<u4"), len(table) - 1).tolist() for r in rows)
-        return pa.array([b"".join(map(table.__getitem__, n)).decode("utf-8", "replace") for n in numbers],
-                        pa.string())
+    def digests(texts: list[str]) -> pa.Array:
+        ids = _encoder(tokenizer).encode(texts)
+        return pa.StructArray.from_arrays(
+            [pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array([sha256(x).hexdigest() for x in ids], pa.string()),
+             pa.array([sha256(t.encode()).hexdigest() for t in _decoded(ids, tokenizer)], pa.string())],
+            ["n_tokens", "ids_sha256", "decoded_sha256"])
 
-    return encoded.withColumn("decoded", per_text("string", texts)("ids"))
+    found = per_text("n_tokens long, ids_sha256 string, decoded_sha256 string", digests)
+    return (docs.withColumn("_found", found("text"))
+            .withColumns({c: F.col(f"_found.{c}") for c in ("n_tokens", "ids_sha256", "decoded_sha256")}).drop("_found"))
 
 
 def document_round_trip(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode every document; report the number of ids and what both steps gave."""
-    path = tokenizer or default_tokenizer()
-    both = decode_ids(encode_texts(read(spark, root).select("doc_id", "text"), path), path)
-    return both.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"),
-                       F.sha2("ids", 256).alias("ids_sha256"),
-                       F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+    docs = read(spark, root).select("doc_id", "text")
+    return round_trip_digests(docs, tokenizer or default_tokenizer()).drop("text")

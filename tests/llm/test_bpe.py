@@ -1,5 +1,6 @@
 """Speculative encoding and decoding against the tokenizer library."""
 
+import hashlib
 import random
 
 import numpy as np
@@ -53,6 +54,12 @@ def test_round_trip_of_odd_rows(spark):
         ids = np.frombuffer(row["ids"], "<u4").tolist()
         assert row["decoded"] == (row["text"] or "") == tokenizer.decode(ids, skip_special_tokens=False)
     assert bpe.encode_texts(docs.limit(0), default_tokenizer()).count() == 0
+    digests = {r["doc_id"]: r for r in bpe.round_trip_digests(docs, default_tokenizer()).collect()}
+    for row in encoded.collect():
+        found = digests[row["doc_id"]]
+        assert found["n_tokens"] == len(row["ids"]) // 4 and found["decoded"] == "kept"
+        assert found["ids_sha256"] == hashlib.sha256(row["ids"]).hexdigest()
+        assert found["decoded_sha256"] == hashlib.sha256((row["text"] or "").encode()).hexdigest()
 
 
 def test_any_ids_decode_as_the_library_does(spark):
