@@ -1,10 +1,12 @@
 import os
+from functools import partial
 
 import pytest
 
 from tallystar import jobs
 from tallystar.operators import quality
 from tallystar.plans import publish, warehouse
+from tallystar.session import new_run_dir
 from tests.helpers import assert_same, duck, rows_of_duck, rows_of_spark
 
 CASES = [
@@ -28,6 +30,9 @@ CASES = [
     ("quarantine_summary", jobs.quarantine_summary, publish.QUARANTINE_SUMMARY_SQL),
 ]
 
+# Loads build on what is published, so each gets a warehouse of its own here.
+LOADS = {"load_channels", "load_regions", "upsert_customers", "insert_new_customers", "assign_customer_keys"}
+
 # Loads that must refuse a source holding one natural key twice (the odd copy has such rows).
 REFUSES_DUPLICATE_SOURCE_KEYS = {"load_regions", "upsert_customers", "insert_new_customers"}
 
@@ -36,6 +41,8 @@ REFUSES_DUPLICATE_SOURCE_KEYS = {"load_regions", "upsert_customers", "insert_new
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_check_matches_reference_sql(spark, data_dir, scale, name, job, sql):
     root = os.path.join(data_dir, scale)
+    if name in LOADS:
+        job = partial(job, into=new_run_dir(spark, "test-loads"))
     if scale == "odd" and name in REFUSES_DUPLICATE_SOURCE_KEYS:
         with pytest.raises(Exception, match="more than once"):
             job(spark, root).collect()
