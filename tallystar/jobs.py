@@ -579,8 +579,9 @@ def bought_together(spark: SparkSession, root: str, load_day: dt.date | None = N
 def revenue_forecast(spark: SparkSession, root: str, as_of: dt.date | None = None, days: int = 30,
                      load_day: dt.date | None = None) -> DataFrame:
     """Each category's expected daily revenue after ``as_of`` (the calendar's last day by default)."""
-    return planning.revenue_forecast(spark, published_fact(spark, root, load_day), Tables(spark, root)["dim_product"],
-                                     as_of or standard_calendar(load_day).end, days)
+    published_fact(spark, root, load_day)
+    return planning.revenue_forecast(spark, sales_load.daily_sales(published_warehouse(spark, root)),
+                                     Tables(spark, root)["dim_product"], as_of or standard_calendar(load_day).end, days)
 
 
 # -- sampling and random lookups --------------------------------------------------------------
@@ -672,8 +673,7 @@ def generate_sales(spark: SparkSession, root: str, n: int = 1_000_000, seed: int
     if wh.path("fact_sales"):
         last = wh.read("fact_sales").agg(F.coalesce(F.max("fact_sales_key"), F.lit(0))).first()[0]
         rows = rows.withColumn("fact_sales_key", F.col("fact_sales_key") + F.lit(last))
-    written = wh.append("fact_sales", rows.withColumn("month_key", month_key_of("date_key")),
-                        **publish.FACT_LAYOUT)
+    written = sales_load.append_sales(wh, rows.withColumn("month_key", month_key_of("date_key")))
     volume = quality.check_min_rows(wh.read("fact_sales")).first()
     if volume["warning"]:
         log(f"warning: the fact holds {volume['row_count']} rows, fewer than 600")

@@ -4,7 +4,8 @@ Parquet stores accept nulls in required columns, over-long text and
 dangling references, so the declared rules are enforced by these jobs before
 a load is published. Each check is one or a few aggregations:
 
-* per-table rules (nulls, value rules, lengths) share a single scan per table;
+* rules that a row meets by itself (nulls, values, types, volume) are counted by one
+  aggregation per table, which a load can take from the rows while it writes them;
 * uniqueness groups by the compared key with partial aggregation, so a hot
   key is counted map-side;
 * reference checks reduce the child to (key, count) pairs first, so only
@@ -73,13 +74,13 @@ def check_unique(tables: dict[str, DataFrame], only: set[str] | None = None) ->
     for table, cols, natural in specs:
         df = tables[table]
         present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in cols])
-        parts = [(natural_key(c) if natural else F.col(c).cast("string")).alias(f"_p{i}")
+        parts = [(natural_key(c) if natural else F.col(c)).alias(f"_p{i}")
                  for i, c in enumerate(cols)]
         counted = (df.where(present).groupBy(*parts)
                    .agg(F.count(F.lit(1)).alias("occurrences"))
                    .where(F.col("occurrences") > 1)
                    .withColumn("key_value",
-                               F.concat_ws(" | ", *[F.col(f"_p{i}") for i in range(len(cols))])))
+                               F.concat_ws(" | ", *[F.col(f"_p{i}").cast("string") for i in range(len(cols))])))
         frames.append(counted.select(F.lit(table).alias("table_name"),
                                      F.lit(",".join(cols)).alias("key_name"),
                                      "key_value", "occurrences"))
@@ -175,40 +176,61 @@ def check_min_rows(fact: DataFrame, minimum: int = MIN_FACT_ROWS) -> DataFrame:
 
 # -- all checks ---------------------------------------------------------------------------------------
 
-FINDING_COLUMNS = ["check_name", "table_name", "subject", "violations", "blocking"]
+def _row_rules(table: str) -> dict[tuple[str, str], Column]:
+    """The condition that breaks each rule of single rows, by check and subject."""
+    rules = {("not_null", c): F.col(c).isNull() for c in REQUIRED_COLUMNS[table]}
+    rules |= {("types", c): F.length(c) > n for c, n in MAX_LENGTHS.get(table, {}).items()}
+    rules |= {("types", c): (F.col(c) < lo) | (F.col(c) > hi)
+              for c, (lo, hi) in INTEGER_RANGES.get(table, {}).items()}
+    if table == "fact_sales":
+        rules |= {("rules", name): broken for name, broken in zip(RULES, rule_breaks())}
+    return rules
+
+
+def row_counts(table: str) -> list[Column]:
+    """Aggregates that :func:`row_findings` judges: rows, and rows that break each rule."""
+    return [F.count(F.lit(1)).alias("row_count"), *_count_where(list(_row_rules(table).values()))]
+
+
+def row_findings(table: str, counts: DataFrame, minimum: int = MIN_FACT_ROWS) -> DataFrame:
+    """The findings that follow from the one row of :func:`row_counts`."""
+    def finding(check, subject, count, found, blocking=True):
+        return F.struct(F.lit(check).alias("check_name"), F.lit(table).alias("table_name"),
+                        F.lit(subject).alias("subject"), F.col(count).cast("bigint").alias("violations"),
+                        F.lit(blocking).alias("blocking"), found.alias("_found"))
+
+    findings = [finding(*rule, f"c{i}", F.col(f"c{i}") > 0) for i, rule in enumerate(_row_rules(table))]
+    if table == "fact_sales":
+        findings.append(finding("min_rows", "row_count", "row_count", F.col("row_count") < int(minimum), False))
+    return counts.select(F.inline(F.array(*findings))).where("_found").drop("_found")
 
 
 def validate_warehouse(spark: SparkSession, tables: dict[str, DataFrame], calendar: Calendar,
-                       minimum: int = MIN_FACT_ROWS, only: set[str] | None = None) -> DataFrame:
+                       minimum: int = MIN_FACT_ROWS, only: set[str] | None = None,
+                       counted: dict[str, dict[str, int]] | None = None) -> DataFrame:
     """Every non-zero finding of all checks; only the volume warning is not blocking.
 
     ``only`` restricts the checks to findings of the named tables (their
-    references are still resolved against every table).
+    references are still resolved against every table). ``counted`` holds the
+    :func:`row_counts` of tables for which they are known, so that these aren't scanned for them.
     """
-    def shape(df, check, subject, count, blocking=True):
+    def counts_of(table):
+        known = (counted or {}).get(table)
+        if known is None:
+            return tables[table].agg(*row_counts(table))
+        return spark.range(1).select(*[F.lit(n).alias(name) for name, n in known.items()])
+
+    def shape(df, check, subject, count):
         return df.select(F.lit(check).alias("check_name"), "table_name",
                          subject.alias("subject"), F.col(count).cast("bigint").alias("violations"),
-                         F.lit(blocking).alias("blocking"))
+                         F.lit(True).alias("blocking"))
 
-    frames = [
-        shape(check_not_null(tables, only).where(F.col("null_count") > 0), "not_null",
-              F.col("column_name"), "null_count"),
+    return _union([
+        *[row_findings(t, counts_of(t), minimum) for t in REQUIRED_COLUMNS if only is None or t in only],
         shape(check_references(spark, tables, calendar, only).where(F.col("violations") > 0),
               "references", F.col("column_name"), "violations"),
-        shape(check_types(tables, only).where(F.col("violations") > 0), "types",
-              F.col("column_name"), "violations"),
         shape(check_unique(tables, only), "unique",
-              F.concat_ws(" = ", "key_name", "key_value"), "occurrences"),
-    ]
-    if only is None or "fact_sales" in only:
-        fact = tables["fact_sales"]
-        rules = check_rules(fact).where(F.col("violations") > 0).withColumn(
-            "table_name", F.lit("fact_sales"))
-        vol = check_min_rows(fact, minimum).where("warning").withColumn(
-            "table_name", F.lit("fact_sales"))
-        frames += [shape(rules, "rules", F.col("rule_name"), "violations"),
-                   shape(vol, "min_rows", F.lit("row_count"), "row_count", blocking=False)]
-    return _union(frames)
+              F.concat_ws(" = ", "key_name", "key_value"), "occurrences")])
 
 
 class ValidationError(RuntimeError):

@@ -160,7 +160,7 @@ def revenue_forecast(spark: SparkSession, fact: DataFrame, product: DataFrame, a
     Both come from the past days, those without sales included: the range leaves out
     the lowest and highest few, and the expected revenue is the mean of the days within it, so
     that single bulk orders don't count as everyday business. Categories are those with any
-    sale up to ``as_of``.
+    sale up to ``as_of``. ``fact`` may hold single sales or daily totals.
     """
     past = Calendar(as_of - dt.timedelta(days=past_days - 1), as_of)
     known = fact.where(F.col("date_key") <= past.end_key)

@@ -29,7 +29,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import month_key_of, ntz_micros
-from tallystar.functions.money import amount_exact, sales_amount, try_sales_amount
+from tallystar.functions.money import amount_exact, revenue, sales_amount, try_sales_amount
 from tallystar.operators.calendar import MAX_BROADCAST_DAYS, Calendar
 from tallystar.operators.references import flag_missing_many
 from tallystar.schema import FACT_BUSINESS_COLUMNS, FACT_FEED, FACT_PUBLISHED, MAX_DISCOUNT
@@ -41,12 +41,13 @@ FEED_COLUMNS = [f.name for f in FACT_FEED.fields]
 POSITION = ["_row_file", "_row_pos"]
 QUARANTINE_COLUMNS = FEED_COLUMNS[:-1] + ["loaded_at", "reason"]
 
-#: How the fact and its companions are stored: the quarantine by month of arrival, the
+#: How the fact and its companions are stored: daily totals by month, the quarantine by month of arrival, the
 #: ledger of published keys by ranges of so many keys.
 FACT_LAYOUT = {"partition_by": ["month_key"], "sort_within": ["date_key", "customer_key"],
                "unique_by": ["fact_sales_key"]}
 QUARANTINE_LAYOUT = {"partition_by": ["arrival_month"], "sort_within": ["fact_sales_key"],
                      "unique_by": ["loaded_at"]}
+DAILY_LAYOUT = {"partition_by": ["month_key"], "sort_within": ["date_key", "product_key"]}
 LEDGER_LAYOUT = {"partition_by": ["key_range"], "sort_within": ["fact_sales_key"]}
 KEYS_IN_RANGE = 10_000_000
 
@@ -164,6 +165,16 @@ def published_rows(decisions: DataFrame) -> DataFrame:
     ).select(*[F.col(f.name).cast(f.dataType) for f in FACT_PUBLISHED.fields])
 
 
+def daily_totals(fact: DataFrame) -> DataFrame:
+    """Revenue and sale lines of each product and day.
+
+    Reports by day or product take these few rows in place of the fact. They are kept by
+    product, not category, as a product can move to another category.
+    """
+    return fact.groupBy("month_key", "date_key", "product_key").agg(
+        revenue(F.sum("sales_amount")).alias("sales_amount"), F.count(F.lit(1)).alias("sale_rows"))
+
+
 def key_range() -> Column:
     """The part of the ledger that a sale key belongs to."""
     return F.floor(F.col("fact_sales_key") / KEYS_IN_RANGE).cast("long")

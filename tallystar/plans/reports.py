@@ -12,13 +12,14 @@ by fact rows, and a hot key (one account holding a third of all rows) is
 collapsed map-side before any shuffle. The calendar is generated from its
 bounds, so it is broadcast with a known size; trailing periods are also
 applied as a literal ``date_key`` range so the filter reaches the Parquet scan.
+Reports by day or category also take the published daily totals in place of the fact.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions.money import revenue, sales_amount
@@ -124,7 +125,12 @@ def with_amount(fact: DataFrame) -> DataFrame:
 def priced(fact: DataFrame, *keys: str) -> DataFrame:
     """Only the columns that sums of amounts by ``keys`` and period need."""
     amount = ["sales_amount"] if "sales_amount" in fact.columns else ["quantity", "unit_price", "discount"]
-    return fact.select(*keys, *amount, *[c for c in ("month_key",) if c in fact.columns])
+    return fact.select(*keys, *amount, *[c for c in ("month_key", "sale_rows") if c in fact.columns])
+
+
+def line_count(fact: DataFrame) -> Column:
+    """The number of sale lines; rows of daily totals tell how many each stands for."""
+    return F.coalesce(F.sum("sale_rows"), F.lit(0)) if "sale_rows" in fact.columns else F.count(F.lit(1))
 
 
 def in_period(fact: DataFrame, period: Calendar) -> DataFrame:
@@ -151,7 +157,7 @@ def on_calendar(spark: SparkSession, fact: DataFrame, calendar: Calendar,
 def sums_by(fact: DataFrame, keys: list[str]) -> DataFrame:
     """Partial sums per key: revenue and sale-line count."""
     return (with_amount(fact).groupBy(*keys)
-            .agg(F.sum("sales_amount").alias("revenue"), F.count(F.lit(1)).alias("sale_rows")))
+            .agg(F.sum("sales_amount").alias("revenue"), line_count(fact).alias("sale_rows")))
 
 
 # -- reports -------------------------------------------------------------------
@@ -175,7 +181,7 @@ def recent_sales_count(spark: SparkSession, fact: DataFrame, calendar: Calendar,
     """Sale lines on calendar days of the trailing period (0 if none)."""
     period = calendar.trailing(days, as_of)
     lines = on_calendar(spark, priced(fact, "date_key"), period, columns=())
-    return lines.agg(F.count(F.lit(1)).alias("row_count"))
+    return lines.agg(line_count(lines).alias("row_count"))
 
 
 def category_revenue(spark: SparkSession, fact: DataFrame, product: DataFrame,

@@ -10,7 +10,8 @@ the others in the quarantine.
 What a load reads and writes follows from what arrived, not from what is stored.
 The ledger of published keys is stored by key ranges and tells in which months a key lies, so
 a load opens only the ranges and months it needs. Only months in which sales are
-added or withdrawn are written again; the release names the old folders of the others.
+added or withdrawn are written again, with their daily totals; the release names the old
+folders of the others.
 """
 
 from __future__ import annotations
@@ -23,8 +24,8 @@ from pyspark.sql import functions as F
 from tallystar.functions import money
 from tallystar.operators.calendar import Calendar, extend_calendar
 from tallystar.plans import publish
-from tallystar.plans.storage import Folders, Warehouse, read_folders
-from tallystar.schema import DIM_DATE, FACT_FEED, FACT_PUBLISHED, FACT_QUARANTINE, SALE_KEYS
+from tallystar.plans.storage import Folders, Warehouse, parts_of, read_folders
+from tallystar.schema import DAILY_SALES, DIM_DATE, FACT_FEED, FACT_PUBLISHED, FACT_QUARANTINE, SALE_KEYS
 from tallystar.session import new_run_dir
 from tallystar.sources.tables import with_row_position
 
@@ -40,13 +41,36 @@ def loaded_until(feed: DataFrame) -> dict[str, str]:
 
 
 def write_sales(wh: Warehouse, feed: DataFrame, decided: DataFrame) -> dict[str, str]:
-    """Write the fact, its quarantine and its ledger of keys in full."""
+    """Write the fact, its daily totals, its quarantine and its ledger of keys in full."""
     rejected = publish.by_arrival(publish.quarantined_rows(feed, decided))
-    return {"fact_sales": wh.write_table("fact_sales", publish.published_rows(decided), **publish.FACT_LAYOUT),
+    fact = wh.write_table("fact_sales", publish.published_rows(decided), **publish.FACT_LAYOUT)
+    return {"fact_sales": fact, "daily_sales": write_daily_totals(wh, fact),
             "fact_quarantine": wh.write_table("fact_quarantine", rejected, **publish.QUARANTINE_LAYOUT),
             "sale_keys": wh.write_table("sale_keys", publish.published_keys(decided), **publish.LEDGER_LAYOUT)}
 
 
+def write_daily_totals(wh: Warehouse, fact: Folders) -> str:
+    """Write the daily totals of the sales in these folders; returns their path."""
+    totals = publish.daily_totals(read_folders(wh.spark, fact, FACT_PUBLISHED))
+    return wh.write_table("daily_sales", totals, **publish.DAILY_LAYOUT)
+
+
+def daily_sales(wh: Warehouse) -> DataFrame:
+    """The published daily totals; a release without them has only the fact to sum up."""
+    return wh.read("daily_sales", DAILY_SALES) if wh.path("daily_sales") else wh.read("fact_sales", FACT_PUBLISHED)
+
+
+def append_sales(wh: Warehouse, rows: DataFrame) -> DataFrame:
+    """Publish further sales and their daily totals; stored rows stay where they are."""
+    path = wh.write_table("fact_sales", rows, **publish.FACT_LAYOUT)
+    tables: dict[str, Folders] = {"fact_sales": wh.extended("fact_sales", path)}
+    if wh.path("daily_sales") or not wh.path("fact_sales"):
+        # A day's total may then lie in several rows, which add up.
+        tables["daily_sales"] = wh.extended("daily_sales", write_daily_totals(wh, path))
+    wh.publish(tables)
+    return wh.spark.read.schema(rows.schema).parquet(path)
+
+
 def _stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared working folder, so that it is worked out once."""
     path = new_run_dir(df.sparkSession, name)
@@ -113,6 +137,7 @@ class SalesLoad:
         if changes:
             tables["fact_sales"] = wh.replace_parts("fact_sales", kept.unionByName(added), months,
                                                     **publish.FACT_LAYOUT)
+            tables["daily_sales"] = self._daily_totals(tables["fact_sales"], months)
             ledger = publish.published_keys(decided).join(before, "fact_sales_key", "left_anti")
             tables["sale_keys"] = wh.extended("sale_keys", wh.write_table("sale_keys", ledger, **publish.LEDGER_LAYOUT))
         tables["fact_quarantine"] = self._quarantine(keys, rows, decided)
@@ -125,6 +150,15 @@ class SalesLoad:
         tables["sales_load_report"] = wh.write_table("sales_load_report", self._report(tables, changes))
         return tables, loaded_until(self.feed)
 
+    def _daily_totals(self, fact: Folders, months: list[int]) -> Folders:
+        """The daily totals of the new fact: worked out for changed months, kept for the others."""
+        stored = parts_of(self.spark, fact)
+        if not self.wh.path("daily_sales"):
+            months = [int(m) for m in stored]
+        changed = {str(m): stored[str(m)] for m in months if str(m) in stored}
+        totals = publish.daily_totals(read_folders(self.spark, changed, FACT_PUBLISHED))
+        return self.wh.replace_parts("daily_sales", totals, months, **publish.DAILY_LAYOUT)
+
     def _quarantine(self, keys: DataFrame, rows: DataFrame, decided: DataFrame) -> Folders:
         """The quarantine with the rejected rows of these keys replaced, in the months they arrived in."""
         wh = self.wh

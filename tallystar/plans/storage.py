@@ -23,7 +23,7 @@ import re
 import uuid
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from tallystar.sources import fs
@@ -86,7 +86,8 @@ class Warehouse:
     def write_table(self, table: str, df: DataFrame, version: str | None = None,
                     partition_by: list[str] | None = None,
                     sort_within: list[str] | None = None,
-                    unique_by: list[str] | None = None) -> str:
+                    unique_by: list[str] | None = None,
+                    counts: dict[str, int] | None = None, counted: list[Column] | None = None) -> str:
         """Write ``df`` as a new version of ``table``; returns its path.
 
         With ``partition_by`` the rows are range-partitioned on the partition
@@ -94,7 +95,8 @@ class Warehouse:
         within files by ``sort_within`` for row-group skipping on those columns.
         ``unique_by`` names columns that make the range key unique, so even a
         single (partition, sort) value holding a large share of the rows is
-        split over several tasks.
+        split over several tasks. The aggregates ``counted`` are taken from the rows
+        while they are written, and put into ``counts`` by their names.
         """
         path = self.table_dir(table, version or new_version())
         writer_df = df
@@ -106,10 +108,16 @@ class Warehouse:
             writer_df = writer_df.repartitionByRange(*order).sortWithinPartitions(*order)
         elif sort_within:
             writer_df = writer_df.sortWithinPartitions(*sort_within)
+        # Only now: the ranges above are found by reading a sample of the rows first.
+        seen = Observation()
+        if counted:
+            writer_df = writer_df.observe(seen, *counted)
         writer = writer_df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        if counted and counts is not None:
+            counts.update(seen.get)
         return path
 
     def replace_parts(self, table: str, df: DataFrame, parts: list, **layout) -> dict[str, list[str]]:
@@ -141,12 +149,6 @@ class Warehouse:
                 "published_at": dt.datetime.now(dt.timezone.utc).isoformat()}
         return body | (extra or {})
 
-    def append(self, table: str, df: DataFrame, **layout) -> DataFrame:
-        """Publish ``table`` with the rows of ``df`` added; stored rows stay where they are."""
-        path = self.write_table(table, df, **layout)
-        self.publish({table: self.extended(table, path)})
-        return self.spark.read.parquet(path)
-
     def extended(self, table: str, path: str) -> list[Folders]:
         """The folders of ``table`` with another one."""
         old = self.path(table) or []

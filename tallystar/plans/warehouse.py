@@ -24,7 +24,7 @@ from tallystar.operators import loading, quality
 from tallystar.operators.calendar import Calendar, build_calendar
 from tallystar.plans import publish, sales_load
 from tallystar.plans.storage import Folders, Warehouse, new_version
-from tallystar.schema import CUSTOMER_ATTRIBUTES, REGION_NATURAL_KEY, WAREHOUSE_TABLES
+from tallystar.schema import CUSTOMER_ATTRIBUTES, FACT_PUBLISHED, REGION_NATURAL_KEY, WAREHOUSE_TABLES
 from tallystar.sources import fs
 from tallystar.sources.tables import Tables, files_version
 
@@ -166,7 +166,7 @@ class CustomerBatches:
 # -- the build ---------------------------------------------------------------------------
 
 STEPS = ["dim_date", "dim_channel", "dim_region", "dim_customer", "dim_product", "fact_sales",
-         "fact_quarantine", "sale_keys"]
+         "daily_sales", "fact_quarantine", "sale_keys"]
 
 
 class WarehouseBuild:
@@ -215,7 +215,11 @@ class WarehouseBuild:
         if step == "dim_product":
             return r.dim_product, {}
         if step == "fact_sales":
-            return publish.published_rows(self._decided()), publish.FACT_LAYOUT
+            return publish.published_rows(self._decided()), {**publish.FACT_LAYOUT,
+                                                             "counted": quality.row_counts(step)}
+        if step == "daily_sales":
+            fact = self.spark.read.schema(FACT_PUBLISHED).parquet(self.done_steps()["fact_sales"])
+            return publish.daily_totals(fact), publish.DAILY_LAYOUT
         if step == "fact_quarantine":
             return (publish.by_arrival(publish.quarantined_rows(r.feed, self._decided())),
                     publish.QUARANTINE_LAYOUT)
@@ -228,8 +232,9 @@ class WarehouseBuild:
         # Each attempt writes a fresh folder: an attempt that stopped half way
         # leaves a folder no marker points to, which readers never see.
         version = f"{self.build_id}-{uuid.uuid4().hex[:8]}"
-        path = self.wh.write_table(step, df, version=version, **options)
-        fs.write_text(self.spark, self._marker(step), json.dumps({"path": path}))
+        counts: dict[str, int] = {}
+        path = self.wh.write_table(step, df, version=version, counts=counts, **options)
+        fs.write_text(self.spark, self._marker(step), json.dumps({"path": path, "counts": counts}))
         return path
 
     def run(self, stop_after: str | None = None, parallel_steps: int = 4) -> dict:
@@ -270,12 +275,14 @@ class WarehouseBuild:
 
         The fact is checked against the dimensions of this release. Findings
         in the dimensions themselves come from the source systems, whose rows
-        the loads keep as given; ``validate_warehouse`` reports them.
+        the loads keep as given; ``validate_warehouse`` reports them. What can be
+        told from single rows was counted while the fact was written.
         """
+        counts = json.loads(fs.read_text(self.spark, self._marker("fact_sales"))).get("counts")
         tables = {t: self.spark.read.parquet(done[t]) for t in
                   ("fact_sales", "dim_customer", "dim_product", "dim_region", "dim_channel")}
         findings = quality.validate_warehouse(self.spark, tables, self.calendar,
-                                              only={"fact_sales"})
+                                              only={"fact_sales"}, counted={"fact_sales": counts})
         quality.enforce(findings, log=self.log)
 
 

@@ -49,6 +49,14 @@ FACT_PUBLISHED = T.StructType([
 #: Rejected feed rows and the ledger of published sale keys, as stored.
 FACT_QUARANTINE = T.StructType([*FACT_FEED.fields, T.StructField("reason", T.StringType()),
                                 T.StructField("arrival_month", T.IntegerType())])
+DAILY_SALES = T.StructType([
+    T.StructField("date_key", T.IntegerType()),
+    T.StructField("product_key", T.LongType()),
+    T.StructField("sales_amount", REVENUE),
+    T.StructField("sale_rows", T.LongType()),
+    T.StructField("month_key", T.IntegerType()),
+])
+
 SALE_KEYS = T.StructType([
     T.StructField("fact_sales_key", T.LongType()),
     T.StructField("month_key", T.IntegerType()),

@@ -58,13 +58,12 @@ class BatchLog:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.folder(table, batch_id))
 
-    def read(self, table: str, schema: T.StructType, since: int = 0, before: int | None = None
-             ) -> DataFrame:
-        """Rows of ``table`` from the committed batches ``since`` one and ``before`` another."""
+    def read(self, table: str, schema: T.StructType, batches: list[int] | None = None) -> DataFrame:
+        """Rows of ``table`` from all committed batches, or only these."""
         full = T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType()),
                                                    T.StructField("attempt", T.StringType())])
         paths = [self.folder(table, b, attempt) for b, attempt in self.attempts().items()
-                 if b >= since and (before is None or b < before)]
+                 if batches is None or b in batches]
         if not paths:
             return self.spark.createDataFrame([], full).drop("attempt")
         return (self.spark.read.schema(full).option("basePath", f"{self.root}/{table}")
@@ -73,4 +72,4 @@ class BatchLog:
     def latest(self, table: str, schema: T.StructType, before: int | None = None) -> DataFrame | None:
         """``table`` as the last committed batch (before one) left it; None without any."""
         done = [b for b in self.committed() if before is None or b < before]
-        return self.read(table, schema, max(done), max(done) + 1).drop("batch") if done else None
+        return self.read(table, schema, [max(done)]).drop("batch") if done else None

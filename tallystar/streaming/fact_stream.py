@@ -6,7 +6,8 @@ keys decided in an earlier batch are quarantined as ``duplicate``. Among the
 others, the rows with a key's earliest ``loaded_at`` decide it: if they differ, all
 are quarantined as ``conflict``; otherwise one is checked with the publish rules
 and either appended to the fact (partitioned by ``month_key``) or quarantined
-with its reason, and the key is recorded as decided. The daily revenue table
+with its reason, and the key is recorded as decided. Decided keys are stored by key
+ranges, and a batch reads only the ranges that its own keys lie in. The daily revenue table
 is a snapshot per batch: the previous snapshot plus the batch's published
 sums per day, so late rows update their day whatever their delay. All batch
 outputs follow :mod:`tallystar.streaming.batches`, so a restart at any point
@@ -28,21 +29,26 @@ from tallystar.plans import publish
 from tallystar.schema import FACT_FEED, FACT_PUBLISHED, REVENUE
 from tallystar.streaming.batches import BatchLog
 
-SEEN = T.StructType([T.StructField("fact_sales_key", T.LongType())])
+SEEN = T.StructType([T.StructField("fact_sales_key", T.LongType()), T.StructField("key_range", T.LongType())])
 QUARANTINE = T.StructType([f for f in FACT_FEED.fields] + [T.StructField("reason", T.StringType())])
 DAILY = T.StructType([T.StructField("full_date", T.DateType()),
                       T.StructField("revenue", REVENUE),
                       T.StructField("sale_rows", T.LongType())])
 
 
-#: After so many batches, the keys decided so far are written together, so that a
-#: batch reads a bounded number of folders.
-MERGE_EVERY = 50
+def merged_from(batch_id: int) -> int:
+    """The first of the batches whose decided keys are stored with those of ``batch_id``.
 
+    These are 1, 2, 4 or more batches: as many as the largest power of two that divides the
+    number of batches so far. So each key is written again only when its group
+    doubles, and few folders hold all keys.
+    """
+    return (batch_id + 1) & batch_id
 
-def merged_at(batch_id: int) -> int:
-    """The last batch up to ``batch_id`` that holds the decided keys of all before it."""
-    return max(batch_id, 0) // MERGE_EVERY * MERGE_EVERY
+
+def holding_keys(before: int) -> list[int]:
+    """The batches whose folders together hold every key decided before a batch, each once."""
+    return [before - 1, *holding_keys(merged_from(before - 1))] if before > 0 else []
 
 
 class FactStream:
@@ -65,8 +71,10 @@ class FactStream:
         rows = (batch.withColumn("_row_file", F.lit(f"{batch_id:020d}"))
                 .withColumn("_row_pos", F.monotonically_increasing_id())
                 .persist(StorageLevel.MEMORY_AND_DISK))
-        seen = self.log.read("seen", SEEN, since=merged_at(batch_id - 1), before=batch_id)
-        seen = seen.select("fact_sales_key")
+        earlier = holding_keys(batch_id)
+        ranges = [r[0] for r in rows.select(publish.key_range()).distinct().collect()]
+        seen = (self.log.read("seen", SEEN, earlier).where(F.col("key_range").isin(ranges))
+                .select("fact_sales_key"))
         late = rows.join(seen, "fact_sales_key", "left_semi")
         fresh = rows.join(seen, "fact_sales_key", "left_anti")
         first = publish.first_arrivals(fresh).persist(StorageLevel.MEMORY_AND_DISK)
@@ -82,8 +90,11 @@ class FactStream:
                                              "fact_sales_key"),
                        partition_by=["month_key"])
         self.log.write("quarantine", batch_id, quarantined)
-        keys = decided.select("fact_sales_key")
-        self.log.write("seen", batch_id, keys.union(seen) if merged_at(batch_id) == batch_id else keys)
+        keys = decided.where("fact_sales_key is not null").select("fact_sales_key", publish.key_range().alias("key_range"))
+        merged = self.log.read("seen", SEEN, [b for b in earlier if b >= merged_from(batch_id)])
+        # One file for each range, which holds a bounded number of keys.
+        self.log.write("seen", batch_id, keys.unionByName(merged.select(*SEEN.names)).repartition("key_range"),
+                       partition_by=["key_range"])
         self.log.write("daily", batch_id, self._daily_snapshot(batch_id))
         self.log.commit(batch_id)
         for df in (decided, first, rows):

@@ -8,11 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallystar import jobs
-from tallystar.plans import publish, sales_load, warehouse
+from tallystar.plans import publish, reports, sales_load, warehouse
 from tallystar.plans.storage import Draft, Warehouse, parts_of
 from tallystar.schema import (
     CUSTOMER_ATTRIBUTES,
     CUSTOMER_UPDATES,
+    DAILY_SALES,
     DIM_CHANNEL,
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -56,7 +57,7 @@ def feed(spark, rows):
 
 
 def stored(wh):
-    tables = {"fact_sales": None, "fact_quarantine": publish.QUARANTINE_COLUMNS}
+    tables = {"fact_sales": None, "daily_sales": None, "fact_quarantine": publish.QUARANTINE_COLUMNS}
     return [sorted(map(str, wh.read(t).select(*(c or ["*"])).collect())) for t, c in tables.items()]
 
 
@@ -98,6 +99,22 @@ def test_new_sales_leave_the_fact_as_a_full_load_would(spark, dims):
     assert sorted(map(tuple, again.collect())) == report and wh.current() == release
 
 
+def test_daily_totals_follow_appended_sales(spark, dims):
+    calendar = jobs.standard_calendar(dt.date(2026, 6, 30))
+    wh = in_full(spark, FIRST, dims, calendar)
+    more = wh.read("fact_sales").where("month_key = 202603").withColumn("fact_sales_key", F.lit(90).cast("long"))
+    sales_load.append_sales(wh, more)
+    fact, daily = wh.read("fact_sales"), sales_load.daily_sales(wh)
+    assert daily.columns == DAILY_SALES.names
+    for days in (7, 120, 400):
+        assert (reports.recent_sales_count(spark, daily, calendar, days).collect()
+                == reports.recent_sales_count(spark, fact, calendar, days).collect())
+        assert (reports.category_revenue(spark, daily, dims[0], calendar, days).collect()
+                == reports.category_revenue(spark, fact, dims[0], calendar, days).collect())
+        assert (reports.daily_revenue(spark, daily, calendar, days).collect()
+                == reports.daily_revenue(spark, fact, calendar, days).collect())
+
+
 def change(customer, day, name, hour=1):
     return (customer, name, "B", "a@b", None, "Trade", None, dt.datetime(2026, 7, day, hour))
 
