@@ -6,10 +6,13 @@ from decimal import Decimal as D
 import pytest
 from pyspark.sql import functions as F
 
+from tallystar.functions.dates import month_key_of
 from tallystar.operators import quality
 from tallystar.operators.calendar import Calendar
 from tallystar.plans import publish
+from tallystar.plans.storage import Warehouse
 from tallystar.schema import DIM_CHANNEL, DIM_CUSTOMER, DIM_PRODUCT, DIM_REGION, FACT_FEED
+from tallystar.session import new_run_dir
 
 CAL = Calendar(dt.date(2024, 1, 1), dt.date(2024, 1, 31))
 T0 = dt.datetime(2024, 1, 20, 9, 0)
@@ -87,6 +90,21 @@ def test_validation_blocks_and_publish_quarantines(spark, tables):
                        7: "product", 8: "date", 9: "quantity"}
 
 
+def test_rules_are_counted_while_rows_are_written(spark, tables):
+    """The counts belong to the written rows, each once, however the write is laid out."""
+    wh, counts = Warehouse(spark, new_run_dir(spark, "test-counts")), {}
+    rows = tables["fact_sales"].withColumn("month_key", month_key_of("date_key"))
+    wh.write_table("fact_sales", rows, **publish.FACT_LAYOUT, counts=counts, counted=quality.row_counts("fact_sales"))
+    assert counts["row_count"] == 9
+    only = {"fact_sales"}
+    known = quality.validate_warehouse(spark, tables, CAL, only=only, counted={"fact_sales": counts})
+    scanned = sorted(map(tuple, quality.validate_warehouse(spark, tables, CAL, only=only).collect()))
+    assert sorted(map(tuple, known.collect())) == scanned
+    assert [f[:4] for f in scanned if f[0] in ("min_rows", "not_null", "types")] == [
+        ("min_rows", "fact_sales", "row_count", 9), ("not_null", "fact_sales", "discount", 1),
+        ("types", "fact_sales", "quantity", 1)]
+
+
 def test_rows_without_a_key_are_quarantined_each(spark, tables):
     feed = tables["fact_sales"].selectExpr("*", "'f' AS _row_file", "fact_sales_key AS _row_pos")
     keyless = feed.limit(1).withColumn("fact_sales_key", F.lit(None).cast("long"))

@@ -65,6 +65,11 @@ def test_suite_exports_the_published_sales(spark, small_root):
     assert set(made) >= {"table_counts", "top_customers", "channel_mix"}
 
 
+def test_counts_read_no_columns(spark, small_root):
+    plan = jobs.table_counts(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<>") == 5 == plan.count("ReadSchema")
+
+
 def test_dated_reports_open_only_their_months(spark, small_root):
     fact = jobs.published_fact(spark, small_root)
     report = reports.daily_revenue(spark, fact, jobs.standard_calendar(), 40)

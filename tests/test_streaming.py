@@ -12,7 +12,7 @@ from tallystar.plans import publish, warehouse
 from tallystar.schema import FACT_FEED
 from tallystar.sources.tables import Tables
 from tallystar.streaming.customer_stream import CustomerStream
-from tallystar.streaming.fact_stream import FactStream
+from tallystar.streaming.fact_stream import QUARANTINE, FactStream, holding_keys, merged_from
 from tests.helpers import assert_same, duck, rows_of_duck, rows_of_spark
 
 
@@ -90,6 +90,28 @@ def test_replayed_batch_is_not_counted_twice(spark, data_dir, scratch, monkeypat
     assert stream.quarantine().where("batch = 1 AND reason <> 'duplicate'").count() == 0
 
 
+def test_few_folders_hold_every_decided_key_once():
+    for batch in range(70):
+        held = [b for last in holding_keys(batch) for b in range(merged_from(last), last + 1)]
+        assert sorted(held) == list(range(batch)) and len(holding_keys(batch)) <= 7
+
+
+def test_batches_meet_the_keys_of_earlier_ones(spark, small_root, scratch):
+    """Keys of several ranges over five batches, each repeated in a later one."""
+    stream = fact_stream(spark, small_root, os.path.join(scratch, "state"))
+    row = spark.read.schema(FACT_FEED).parquet(os.path.join(small_root, "fact_sales.parquet")).limit(1)
+
+    def batch(*keys):
+        return row.drop("fact_sales_key").crossJoin(spark.createDataFrame([(k,) for k in keys], "fact_sales_key long")
+                                                    ).select(*FACT_FEED.names)
+
+    far = publish.KEYS_IN_RANGE
+    for i, keys in enumerate([(1, far), (2, 1), (3 * far, None), (far, 2, 4), (4, 3 * far, 5)]):
+        stream.process(batch(*keys), i)
+    again = stream.log.read("quarantine", QUARANTINE).where("reason = 'duplicate'").select("batch", "fact_sales_key")
+    assert sorted(map(tuple, again.collect())) == [(1, 1), (3, 2), (3, far), (4, 4), (4, 3 * far)]
+
+
 def test_customer_stream_applies_latest_change(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.01")
     landing = os.path.join(scratch, "landing")
