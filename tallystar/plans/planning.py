@@ -10,13 +10,14 @@ import datetime as dt
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallystar.functions.dates import date_of_key
 from tallystar.functions.money import revenue
 from tallystar.operators.calendar import Calendar
 from tallystar.operators.ranking import dense_rank_rows
+from tallystar.operators.references import few_in_place
 from tallystar.plans.publish import PUBLISH_FACT_SALES_SQL
 from tallystar.plans.reports import in_period
 from tallystar.session import materialize
@@ -24,6 +25,9 @@ from tallystar.session import materialize
 _PUBLISHED_SQL = f"WITH published AS ({PUBLISH_FACT_SALES_SQL})"
 
 CUBE_COLUMNS = ["month_key", "category", "region_group", "channel_name"]
+#: Orders of these columns. Every subset of them is the beginning of one.
+CUBE_ORDERS = [[CUBE_COLUMNS[i] for i in order] for order in (
+    (0, 1, 2, 3), (1, 2, 3, 0), (2, 3, 0, 1), (3, 0, 1, 2), (0, 2, 1, 3), (1, 3, 0, 2))]
 
 
 # -- subtotals ------------------------------------------------------------------------------
@@ -31,24 +35,39 @@ CUBE_COLUMNS = ["month_key", "category", "region_group", "channel_name"]
 def sales_cube(fact: DataFrame, product: DataFrame, region: DataFrame, channel: DataFrame) -> DataFrame:
     """Customers, rows, units and revenue for every subset of month, category, region group and channel.
 
-    ``grouped_by`` names the columns of a row's subset; the others are null. The sums are
-    taken per customer first, so that counting distinct customers is counting rows.
+    ``grouped_by`` names the columns of a row's subset; the others are null. A customer is
+    counted for a subset in the first of its cells with the same values there. Sorted by an
+    order that begins with the subset, that is a cell whose values differ from those before it. So
+    each cell of a customer is exchanged, but not once for every subset.
     """
-    lines = (fact.join(product.select("product_key", "category"), "product_key")
-             .join(region.select("region_key", "region_group"), "region_key")
-             .join(channel.select("channel_key", "channel_name"), "channel_key"))
+    lines = (fact.join(few_in_place(product.select("product_key", "category")), "product_key")
+             .join(few_in_place(region.select("region_key", "region_group")), "region_key")
+             .join(few_in_place(channel.select("channel_key", "channel_name")), "channel_key"))
     sums = {"sale_rows": F.count(F.lit(1)), "units": F.sum("quantity"), "revenue": F.sum("sales_amount")}
-    cells = lines.groupBy("customer_key", *CUBE_COLUMNS).agg(*[c.alias(n) for n, c in sums.items()])
-    subsets = [["customer_key", *s] for n in range(len(CUBE_COLUMNS) + 1) for s in combinations(CUBE_COLUMNS, n)]
-    again = [F.sum(n).alias(n) for n in sums]
-    per_customer = (cells.groupingSets(subsets, "customer_key", *CUBE_COLUMNS)
-                    .agg(F.grouping_id().alias("_id"), *again))
+    totals = lines.groupBy(*CUBE_COLUMNS).agg(*[c.alias(n) for n, c in sums.items()])
+    subsets = [list(s) for n in range(len(CUBE_COLUMNS) + 1) for s in combinations(CUBE_COLUMNS, n)]
+    cells = lines.select("customer_key", *CUBE_COLUMNS).distinct()
+    for order in CUBE_ORDERS:
+        before = Window.partitionBy("customer_key").orderBy(*order)
+        starts = {_count_name(order[:n]): F.struct(F.lit(0), *order[:n]) for n in range(len(order) + 1)}
+        cells = cells.withColumns({name: (~values.eqNullSafe(F.lag(values).over(before))).cast("long")
+                                   for name, values in starts.items() if name not in cells.columns})
+    counts = [_count_name(s) for s in subsets]
+    customers = cells.groupBy(*CUBE_COLUMNS).agg(*[F.sum(c).alias(c) for c in counts])
+    cube = (totals.unionByName(customers, allowMissingColumns=True).groupingSets(subsets, *CUBE_COLUMNS)
+            .agg(F.grouping_id().alias("_id"), *[F.sum(n).alias(n) for n in [*sums, *counts]]))
     # The id's bits, from the lowest, tell which columns from the last one on are not grouped by.
     names = F.array_compact(F.array(*[
         F.when(F.getbit("_id", F.lit(len(CUBE_COLUMNS) - 1 - i)) == 0, F.lit(c)) for i, c in enumerate(CUBE_COLUMNS)]))
-    return (per_customer.groupBy("_id", *CUBE_COLUMNS).agg(F.count(F.lit(1)).alias("customers"), *again)
-            .select(F.array_join(names, ",").alias("grouped_by"), *CUBE_COLUMNS, "customers", "sale_rows",
-                    F.col("units").cast("bigint").alias("units"), revenue(F.col("revenue")).alias("revenue")))
+    grouped_by = F.array_join(names, ",")
+    own = F.coalesce(*[F.when(grouped_by == ",".join(s), F.col(c)) for s, c in zip(subsets, counts, strict=True)])
+    return cube.select(grouped_by.alias("grouped_by"), *CUBE_COLUMNS, own.alias("customers"), "sale_rows",
+                       F.col("units").cast("bigint").alias("units"), revenue(F.col("revenue")).alias("revenue"))
+
+
+def _count_name(subset: list[str]) -> str:
+    """The column that counts customers by these columns, in whatever order they come."""
+    return "_".join(["customers", *sorted(subset)])
 
 
 _CUBE_COLUMNS_SQL = ", ".join(CUBE_COLUMNS)
