@@ -126,20 +126,20 @@ def bought_together(fact: DataFrame, product: DataFrame) -> DataFrame:
     """How often two kinds of product are bought by one customer on one day, against chance.
 
     A basket counts each kind once, so it holds at most as many as the catalogue has,
-    however many sales it has.
+    however many sales it has. All baskets are counted in one pass: each adds to its pairs, to
+    every kind paired with itself, and to a row without kinds.
     """
     kind = F.struct("category", "subcategory")
-    kinds = fact.join(product.select("product_key", kind.alias("kind")), "product_key")
-    baskets = materialize(kinds.groupBy("customer_key", "date_key")
-                          .agg(F.array_sort(F.collect_set("kind")).alias("kinds")))
-    total = baskets.count()
-    alone = baskets.select(F.explode("kinds").alias("kind")).groupBy("kind").agg(F.count(F.lit(1)).alias("n"))
+    kinds = fact.join(few_in_place(product.select("product_key", kind.alias("kind"))), "product_key")
+    baskets = (kinds.groupBy("customer_key", "date_key").agg(F.array_sort(F.collect_set("kind")).alias("kinds")))
     pair = F.flatten(F.transform("kinds", lambda first, i: F.transform(
-        F.slice("kinds", i + 2, F.size("kinds")), lambda second: F.struct(first.alias("first"), second.alias("second")))))
-    pairs = (baskets.select(F.explode(pair).alias("pair")).groupBy("pair").agg(F.count(F.lit(1)).alias("baskets"))
-             .select("pair.*", "baskets"))
-    first = alone.select(F.col("kind").alias("first"), F.col("n").alias("first_baskets"))
-    second = alone.select(F.col("kind").alias("second"), F.col("n").alias("second_baskets"))
+        F.slice("kinds", i + 1, F.size("kinds")), lambda second: F.struct(first.alias("first"), second.alias("second")))))
+    counted = materialize(baskets.select(F.explode(F.concat(pair, F.array(F.lit(None)))).alias("pair"))
+                          .groupBy("pair").agg(F.count(F.lit(1)).alias("baskets")).select("pair.*", "baskets"))
+    total = sum(r["baskets"] for r in counted.where("first IS NULL").collect())
+    pairs, alone = counted.where("first <> second"), counted.where("first = second")
+    first = alone.select("first", F.col("baskets").alias("first_baskets"))
+    second = alone.select("second", F.col("baskets").alias("second_baskets"))
     lift = F.col("baskets").cast("double") * total / (F.col("first_baskets").cast("double") * F.col("second_baskets"))
     return (pairs.join(first, "first").join(second, "second")
             .select(*[F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("first", "second")
