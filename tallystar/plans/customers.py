@@ -8,9 +8,13 @@ from pyspark.sql import functions as F
 from tallystar.functions.dates import month_key_of
 from tallystar.functions.keys import natural_key
 from tallystar.operators.calendar import Calendar
+from tallystar.operators.references import few_in_place
 from tallystar.plans.reports import on_calendar
 from tallystar.schema import CUSTOMER_ATTRIBUTES
 
+#: Dimensions of up to this many rows are broadcast with all their texts (about 400 MB).
+MAX_WIDE_ROWS = 2_000_000
+
 
 def customer_retention(spark: SparkSession, fact: DataFrame, calendar: Calendar) -> DataFrame:
     """Of the customers won in each month, how many buy in each month from then on.
@@ -102,14 +106,18 @@ def merged_customers(customer: DataFrame, fact: DataFrame, keys: DataFrame) -> D
 
 def flat_sales(spark: SparkSession, fact: DataFrame, product: DataFrame, customer: DataFrame,
                region: DataFrame, channel: DataFrame, calendar: Calendar) -> DataFrame:
-    """Published sales with the columns of their day, product, customer, region and channel."""
+    """Published sales with the columns of their day, product, customer, region and channel.
+
+    Customers, often too many for a broadcast, come first, while the rows are still narrow.
+    """
     days = calendar.frame(spark)
     if calendar.days <= 100_000:
         days = F.broadcast(days)
     place = ["country", "state_province", "city", "region_group"]
-    return (fact.join(days, "date_key").join(product.drop("unit_price"), "product_key")
-            .join(customer.select("customer_key", "customer_id", "segment"), "customer_key")
-            .join(region.select("region_key", *place), "region_key").join(channel, "channel_key")
+    return (fact.join(customer.select("customer_key", "customer_id", "segment"), "customer_key").join(days, "date_key")
+            .join(few_in_place(product.drop("unit_price"), MAX_WIDE_ROWS), "product_key")
+            .join(few_in_place(region.select("region_key", *place), MAX_WIDE_ROWS), "region_key")
+            .join(few_in_place(channel, MAX_WIDE_ROWS), "channel_key")
             .select("fact_sales_key", "full_date", "year", "quarter_name", "month_number", "month_name",
                     "week_of_year", "day_of_week", "day_name", "is_weekend", "sku", "product_name",
                     "category", "subcategory", "brand", "customer_id", "segment", *place, "channel_name",
