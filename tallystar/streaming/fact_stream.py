@@ -17,7 +17,6 @@ immutable once landed, as a file stream source requires.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,8 +24,10 @@ from pyspark.sql import types as T
 from tallystar.functions.dates import date_of_key
 from tallystar.functions.money import revenue
 from tallystar.operators.calendar import Calendar
+from tallystar.operators.references import few_in_place
 from tallystar.plans import publish
 from tallystar.schema import FACT_FEED, FACT_PUBLISHED, REVENUE
+from tallystar.session import materialize
 from tallystar.streaming.batches import BatchLog
 
 SEEN = T.StructType([T.StructField("fact_sales_key", T.LongType()), T.StructField("key_range", T.LongType())])
@@ -66,20 +67,15 @@ class FactStream:
         if self.log.is_committed(batch_id):
             return
         self.log.begin(batch_id)
-        # Persisted, not checkpointed: a replayed batch reads the same source
-        # files, so lost blocks and whole replays recompute the same rows.
+        # Not kept: a batch reads the same source files each time, in the same parts.
         rows = (batch.withColumn("_row_file", F.lit(f"{batch_id:020d}"))
-                .withColumn("_row_pos", F.monotonically_increasing_id())
-                .persist(StorageLevel.MEMORY_AND_DISK))
+                .withColumn("_row_pos", F.monotonically_increasing_id()))
         earlier = holding_keys(batch_id)
-        ranges = [r[0] for r in rows.select(publish.key_range()).distinct().collect()]
-        seen = (self.log.read("seen", SEEN, earlier).where(F.col("key_range").isin(ranges))
-                .select("fact_sales_key"))
+        seen = few_in_place(self._decided_before(rows, earlier))
         late = rows.join(seen, "fact_sales_key", "left_semi")
         fresh = rows.join(seen, "fact_sales_key", "left_anti")
-        first = publish.first_arrivals(fresh).persist(StorageLevel.MEMORY_AND_DISK)
+        first = publish.candidates(fresh, first=publish.first_arrivals)
         decided = publish.check_candidates(self.spark, first, *self.dims, self.calendar)
-        decided = decided.persist(StorageLevel.MEMORY_AND_DISK)
         published = publish.published_rows(decided)
         quarantined = publish.quarantined_rows(fresh, decided, later_conflict=False).unionByName(
             late.select(*publish.QUARANTINE_COLUMNS[:-1]).withColumn("reason", F.lit("duplicate")))
@@ -90,15 +86,22 @@ class FactStream:
                                              "fact_sales_key"),
                        partition_by=["month_key"])
         self.log.write("quarantine", batch_id, quarantined)
-        keys = decided.where("fact_sales_key is not null").select("fact_sales_key", publish.key_range().alias("key_range"))
+        keys = first.select("fact_sales_key", publish.key_range().alias("key_range"))
         merged = self.log.read("seen", SEEN, [b for b in earlier if b >= merged_from(batch_id)])
         # One file for each range, which holds a bounded number of keys.
         self.log.write("seen", batch_id, keys.unionByName(merged.select(*SEEN.names)).repartition("key_range"),
                        partition_by=["key_range"])
         self.log.write("daily", batch_id, self._daily_snapshot(batch_id))
         self.log.commit(batch_id)
-        for df in (decided, first, rows):
-            df.unpersist()
+
+    def _decided_before(self, rows: DataFrame, earlier: list[int]) -> DataFrame:
+        """The keys of these rows that earlier batches decided."""
+        seen = self.log.read("seen", SEEN, earlier)
+        if not earlier:
+            return seen.select("fact_sales_key")
+        ranges = [r[0] for r in rows.select(publish.key_range()).distinct().collect()]
+        return materialize(seen.where(F.col("key_range").isin(ranges)).select("fact_sales_key")
+                           .join(rows.select("fact_sales_key"), "fact_sales_key", "left_semi"))
 
     def _daily_snapshot(self, batch_id: int) -> DataFrame:
         added = (self.spark.read.schema(FACT_PUBLISHED).parquet(self.log.folder("fact", batch_id))
