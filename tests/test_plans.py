@@ -1,6 +1,8 @@
 """Plan checks: filters reach the scan, aggregation is partial, no Python in report plans."""
 
 from tallystar import jobs
+from tallystar.plans import publish
+from tallystar.sources.tables import Tables
 
 
 def plan_of(df) -> str:
@@ -24,3 +26,10 @@ def test_scans_read_only_needed_columns(spark, small_root):
     plan = plan_of(jobs.category_revenue_all_time(spark, small_root))
     scan = [line for line in plan.split("\n") if "fact_sales.parquet" in line][0]
     assert "loaded_at" not in scan and "customer_key" not in scan
+
+
+def test_sales_are_decided_where_they_lie(spark, small_root):
+    t = Tables(spark, small_root)
+    decided = publish.decide(spark, t.feed(), t["dim_product"], t["dim_customer"], t["dim_region"],
+                             t["dim_channel"], jobs.standard_calendar())
+    assert "Exchange hashpartitioning" not in plan_of(publish.published_rows(decided))
