@@ -1,7 +1,7 @@
 """Plan checks: filters reach the scan, aggregation is partial, no Python in report plans."""
 
 from tallystar import jobs
-from tallystar.plans import publish
+from tallystar.plans import planning, publish
 from tallystar.sources.tables import Tables
 
 
@@ -33,3 +33,11 @@ def test_sales_are_decided_where_they_lie(spark, small_root):
     decided = publish.decide(spark, t.feed(), t["dim_product"], t["dim_customer"], t["dim_region"],
                              t["dim_channel"], jobs.standard_calendar())
     assert "Exchange hashpartitioning" not in plan_of(publish.published_rows(decided))
+
+
+def test_the_cube_copies_no_customers_for_its_subsets(spark, small_root):
+    t = Tables(spark, small_root)
+    fact = t["fact_sales"].selectExpr("*", "int(date_key / 100) AS month_key", "unit_price AS sales_amount")
+    plan = plan_of(planning.sales_cube(fact, t["dim_product"], t["dim_region"], t["dim_channel"]))
+    copied = [line for line in plan.split("\n") if "Expand" in line]
+    assert copied and not any("customer_key" in line for line in copied)
