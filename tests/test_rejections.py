@@ -117,6 +117,17 @@ def test_rows_without_a_key_are_quarantined_each(spark, tables):
     publish.release(decided)
 
 
+def test_repeated_keys_are_counted_in_parts_that_follow_the_feed(spark):
+    """Every part holds about as many keys, however many there are, and none is counted before the exchange."""
+    feed = spark.range(9000).selectExpr("IF(id < 8000, id, IF(id < 8990, 5, NULL)) AS fact_sales_key")
+    found = publish.repeated_keys(feed, keys_in_part=1000)
+    assert [r[0] for r in found.collect()] == [5]
+    assert found.rdd.getNumPartitions() == 9
+    before = found._jdf.queryExecution().sparkPlan().toString().split("Exchange")[-1]
+    assert "Aggregate" not in before
+    assert publish.repeated_keys(feed.limit(0)).collect() == []
+
+
 def test_omitted_discount_defaults_to_zero_but_null_stays_null(spark, tables):
     without = publish.default_discount(tables["fact_sales"].drop("discount"))
     assert {r["discount"] for r in without.collect()} == {D("0.00")}
