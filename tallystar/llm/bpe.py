@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tallystar.llm.common import per_text, read
-from tallystar.llm.tokens import BYTE_CHARS, WordEncoder, default_tokenizer
+from tallystar.llm.tokens import BYTE_CHARS, WordEncoder, default_tokenizer, spelled
 
 #: Later than every merge.
 NEVER = np.iinfo(np.int64).max
@@ -160,9 +160,27 @@ class SpeculativeEncoder(WordEncoder):
     def __init__(self, path: str):
         self.speculation = Speculation(path, lambda w: [t.id for t in self.tokenizer.model.tokenize(w)])
         super().__init__(path)
-
-    def _merged(self, spelled: list[str]) -> list[bytes]:
-        return self._joined(spelled, np.arange(len(spelled) + 1))
+        self.marks = dict(zip(",.", self._ids([",", "."]), strict=True))
+
+    def _prepare(self, parts: list[list[str]]) -> None:
+        """Encode all new words at once."""
+        new = list({w for p in parts for w in p[1:] if w not in self.known})
+        plain, letters, marks, others = [], [], [], []
+        for word in new:
+            # Letters, with or without a comma or full stop, need no splitting.
+            stem, mark = (word, b"") if word.isalpha() else (word[:-1], self.marks.get(word[-1:]))
+            if mark is not None and stem.isalpha():
+                plain.append(word)
+                letters.append(spelled(stem))
+                marks.append(mark)
+            else:
+                others.append(word)
+        merged = self._joined(letters, np.arange(len(letters) + 1))
+        self.new = {w: ids + m for w, ids, m in zip(plain, merged, marks, strict=True)}
+        self.new.update(zip(others, self._ids([f" {w}" for w in others]), strict=True))
+
+    def _new_word(self, word: str) -> bytes:
+        return self.new[word]
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         split = self.tokenizer.pre_tokenizer.pre_tokenize_str

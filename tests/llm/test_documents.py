@@ -68,6 +68,23 @@ def test_encoder_agrees_with_the_tokenizer_on_random_text():
         assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts, 2)] == want
 
 
+def test_words_are_put_together_from_their_runs():
+    # Made-up words with marks, digits and numbers that patterns take for letters.
+    draw = random.Random(5)
+    letters = [*"abé中_$.,-'3²½٣\n\u0301", "word", "Word", " ", " ", " "]
+    texts = ["x " + "".join(draw.choice(letters) for _ in range(draw.randint(1, 40))) for _ in range(5000)]
+    want = [e.ids for e in Tokenizer.from_file(default_tokenizer()).encode_batch(texts, add_special_tokens=False)]
+    encoder = WordEncoder(default_tokenizer())
+    for _ in range(3):  # the second time, words are kept
+        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == want
+
+    encoder, asked = WordEncoder(default_tokenizer()), []
+    library = encoder._library_ids
+    encoder._library_ids = lambda texts: asked.extend(texts) or library(texts)
+    encoder.encode(["x apple### pear### plum.\nFig###"])
+    assert asked == ["x", "###", ".\n"]
+
+
 def test_token_files_round_trip(spark, odd):
     folder = new_run_dir(spark, "test-tokens")
     files = token_files.write_token_files(odd, folder, default_tokenizer())
