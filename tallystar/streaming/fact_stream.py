@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallystar.functions.dates import date_of_key
+from tallystar.functions.dates import date_of_key, month_key_of
 from tallystar.functions.money import revenue
 from tallystar.operators.calendar import Calendar
 from tallystar.operators.references import few_in_place
@@ -76,17 +76,19 @@ class FactStream:
         fresh = rows.join(seen, "fact_sales_key", "left_anti")
         first = publish.candidates(fresh, first=publish.first_arrivals)
         decided = publish.check_candidates(self.spark, first, *self.dims, self.calendar)
-        published = publish.published_rows(decided)
+        # Balanced by the sizes exchanged, as ranges need a sample, which works out all rows twice. The
+        # amounts follow from the exchanged columns, so they are added afterwards.
+        passed = decided.where("reason IS NULL").withColumn("month_key", month_key_of("date_key"))
+        published = publish.published_rows(passed.hint("rebalance", "month_key"))
         quarantined = publish.quarantined_rows(fresh, decided, later_conflict=False).unionByName(
             late.select(*publish.QUARANTINE_COLUMNS[:-1]).withColumn("reason", F.lit("duplicate")))
         self.log.write("fact", batch_id,
-                       published.repartitionByRange("month_key", "date_key", "customer_key",
-                                                    "fact_sales_key")
-                       .sortWithinPartitions("month_key", "date_key", "customer_key",
-                                             "fact_sales_key"),
+                       published.sortWithinPartitions("month_key", "date_key", "customer_key",
+                                                      "fact_sales_key"),
                        partition_by=["month_key"])
         self.log.write("quarantine", batch_id, quarantined)
-        keys = first.select("fact_sales_key", publish.key_range().alias("key_range"))
+        keys = (first.where("fact_sales_key IS NOT NULL")
+                .select("fact_sales_key", publish.key_range().alias("key_range")))
         merged = self.log.read("seen", SEEN, [b for b in earlier if b >= merged_from(batch_id)])
         # One file for each range, which holds a bounded number of keys.
         self.log.write("seen", batch_id, keys.unionByName(merged.select(*SEEN.names)).repartition("key_range"),

@@ -90,6 +90,23 @@ def test_replayed_batch_is_not_counted_twice(spark, data_dir, scratch, monkeypat
     assert stream.quarantine().where("batch = 1 AND reason <> 'duplicate'").count() == 0
 
 
+def test_a_batch_is_read_once_for_each_of_its_outputs(spark, small_root, scratch, monkeypatch):
+    stream = fact_stream(spark, small_root, os.path.join(scratch, "state"))
+    plans, write = {}, stream.log.write
+
+    def noted(table, batch_id, df, **options):
+        plans[table] = df._jdf.queryExecution().executedPlan().toString()
+        write(table, batch_id, df, **options)
+
+    monkeypatch.setattr(stream.log, "write", noted)
+    stream.process(spark.read.schema(FACT_FEED).parquet(os.path.join(small_root, "fact_sales.parquet")), 0)
+    # Ranges would be found from a sample, for which all rows are worked out before they are written.
+    assert "rangepartitioning" not in plans["fact"] and "REBALANCE" in plans["fact"]
+    assert "sales_amount" not in plans["fact"].split("Exchange")[-1]
+    # Late rows, repeated keys and all others: rows without a key are among the last.
+    assert plans["quarantine"].count("FileScan parquet") == 3
+
+
 def test_few_folders_hold_every_decided_key_once():
     for batch in range(70):
         held = [b for last in holding_keys(batch) for b in range(merged_from(last), last + 1)]
