update_warehouse: read the feed once for the new sales

Symptom: The load of new sales went through the whole feed for the keys in question, again for their rows and again for the latest arrival. It also read the changed months twice to find which sales were published.
Evidence: Each of these steps had its own scan of the feed in the plans, although few rows were new.
Fix: The new sales are stored when they are found, and the later steps take them from there; the published sales in question are stored with their month.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2432 -> 2013 s, shuffle 6.43 -> 6.46 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 10.82 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 977 -> 977 MB; at 6 GB of input CPU 9952 -> 7847 s, shuffle 48.96 -> 48.68 GB, spill 1.85 -> 2.08 GB, read 102.07 -> 65.42 GB, longest task 22 -> 19 s, peak JVM execution memory of a task 2517 -> 2517 MB; with hot keys, at 1 GB of input CPU 2677 -> 1704 s, shuffle 6.51 -> 6.53 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 10.75 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 977 -> 977 MB.

@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallystar.functions import money
@@ -78,6 +78,10 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _feed_columns() -> list[Column]:
+    return [F.col(f.name).cast(f.dataType) for f in FACT_FEED.fields]
+
+
 def _values(df: DataFrame, column: str) -> list:
     """The few distinct values of a column that tells a table's parts."""
     return [r[0] for r in df.select(column).distinct().collect()]
@@ -107,21 +111,23 @@ class SalesLoad:
                         .join(keys, "fact_sales_key", "left_semi"), "published-keys-to-decide")
         fact = self.wh.read_parts("fact_sales", _values(known, "month_key"), FACT_PUBLISHED)
         published = fact.join(known.select("fact_sales_key", "loaded_at"), "fact_sales_key")
-        columns = [F.col(f.name).cast(f.dataType) for f in FACT_FEED.fields]
-        rows = (new.select(*columns).unionAll(published.select(*columns)).unionAll(
-            rejected.join(keys, "fact_sales_key", "left_semi").select(*columns)))
-        return keys, _stored(rows, "sales-to-decide"), published.select("fact_sales_key", "month_key")
+        columns = _feed_columns()
+        # Only published rows have a month.
+        earlier = _stored(published.select(*columns, "month_key").unionAll(
+            rejected.join(keys, "fact_sales_key", "left_semi").select(*columns, F.lit(None))), "sales-to-decide")
+        rows = with_row_position(new).unionAll(with_row_position(earlier).drop("month_key"))
+        return keys, rows, earlier.where("month_key IS NOT NULL").select("fact_sales_key", "month_key")
 
     def run(self) -> tuple[dict[str, Folders], dict[str, str]] | None:
         """The tables that change and notes for the release; None if nothing is new."""
         wh, release = self.wh, self.wh.current()
         since = dt.datetime.fromisoformat(release["sales_loaded_until"])
-        new = self.feed.where(F.col("loaded_at") > F.lit(since).cast("timestamp_ntz"))
+        # Stored, as the whole feed is read to find them.
+        new = _stored(self.feed.where(F.col("loaded_at") > F.lit(since).cast("timestamp_ntz"))
+                      .select(*_feed_columns()), "new-sales")
         keys, rows, before = self._questioned(new)
-        rows = with_row_position(rows)
         decided = publish.decide(self.spark, rows, *self.dims, self.calendar).persist()
         after = publish.published_rows(decided)
-        before = _stored(before, "published-before")
         added = after.join(before, "fact_sales_key", "left_anti")
         gone = _stored(before.join(after, "fact_sales_key", "left_anti"), "withdrawn-sales")
         changes = (added.select("month_key", F.lit(1).alias("more"), F.lit(0).alias("less"))
@@ -148,7 +154,7 @@ class SalesLoad:
         if not missing.isEmpty():
             tables["dim_date"] = wh.extended("dim_date", wh.write_table("dim_date", missing.select(*DIM_DATE.names)))
         tables["sales_load_report"] = wh.write_table("sales_load_report", self._report(tables, changes))
-        return tables, loaded_until(self.feed)
+        return tables, {} if new.isEmpty() else loaded_until(new)
 
     def _daily_totals(self, fact: Folders, months: list[int]) -> Folders:
         """The daily totals of the new fact: worked out for changed months, kept for the others."""

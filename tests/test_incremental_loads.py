@@ -99,6 +99,22 @@ def test_new_sales_leave_the_fact_as_a_full_load_would(spark, dims):
     assert sorted(map(tuple, again.collect())) == report and wh.current() == release
 
 
+def test_a_load_reads_the_feed_once(spark, dims):
+    june = jobs.standard_calendar(dt.date(2026, 6, 30))
+    wh, read = in_full(spark, FIRST, dims, june), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = feed(spark, FIRST + SECOND).select(*FACT_FEED.names).mapInArrow(counted, FACT_FEED)
+    sales_load.load_new_sales(sales_load.SalesLoad(wh, rows, *dims, june))
+    assert read.value == len(FIRST + SECOND)
+    assert wh.current()["sales_loaded_until"] == "2026-04-03 00:00:00"
+    assert stored(wh) == stored(in_full(spark, FIRST + SECOND, dims, june))
+
+
 def test_daily_totals_follow_appended_sales(spark, dims):
     calendar = jobs.standard_calendar(dt.date(2026, 6, 30))
     wh = in_full(spark, FIRST, dims, calendar)
