resume_warehouse_load: write tables without sampling their rows first

Symptom: Each partitioned table of the build was worked out two or three times before it was written.
Evidence: The range exchange takes a sample of its rows first, and Spark runs the plan below it for that, in full, and again for uneven parts.
Fix: Adaptive execution balances the partition folders from the sizes exchanged, which also splits a month with most of the rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1674 -> 1190 s, shuffle 4.08 -> 4.10 GB, spill 0.00 -> 0.00 GB, read 11.26 -> 6.29 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 7556 -> 5548 s, shuffle 28.86 -> 28.55 GB, spill 2.10 -> 2.89 GB, read 61.75 -> 37.75 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 1007 -> 705 MB; with hot keys, at 1 GB of input CPU 1691 -> 1407 s, shuffle 3.91 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 10.95 -> 6.12 GB, longest task 9 -> 13 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -44,10 +44,8 @@ QUARANTINE_COLUMNS = FEED_COLUMNS[:-1] + ["loaded_at", "reason"]
 
 #: How the fact and its companions are stored: daily totals by month, the quarantine by month of arrival, the
 #: ledger of published keys by ranges of so many keys.
-FACT_LAYOUT = {"partition_by": ["month_key"], "sort_within": ["date_key", "customer_key"],
-               "unique_by": ["fact_sales_key"]}
-QUARANTINE_LAYOUT = {"partition_by": ["arrival_month"], "sort_within": ["fact_sales_key"],
-                     "unique_by": ["loaded_at"]}
+FACT_LAYOUT = {"partition_by": ["month_key"], "sort_within": ["date_key", "customer_key", "fact_sales_key"]}
+QUARANTINE_LAYOUT = {"partition_by": ["arrival_month"], "sort_within": ["fact_sales_key", "loaded_at"]}
 DAILY_LAYOUT = {"partition_by": ["month_key"], "sort_within": ["date_key", "product_key"]}
 LEDGER_LAYOUT = {"partition_by": ["key_range"], "sort_within": ["fact_sales_key"]}
 KEYS_IN_RANGE = 10_000_000

@@ -86,29 +86,24 @@ class Warehouse:
     def write_table(self, table: str, df: DataFrame, version: str | None = None,
                     partition_by: list[str] | None = None,
                     sort_within: list[str] | None = None,
-                    unique_by: list[str] | None = None,
                     counts: dict[str, int] | None = None, counted: list[Column] | None = None) -> str:
         """Write ``df`` as a new version of ``table``; returns its path.
 
-        With ``partition_by`` the rows are range-partitioned on the partition
-        and sort columns, so each task writes few partition folders, and sorted
-        within files by ``sort_within`` for row-group skipping on those columns.
-        ``unique_by`` names columns that make the range key unique, so even a
-        single (partition, sort) value holding a large share of the rows is
-        split over several tasks. The aggregates ``counted`` are taken from the rows
-        while they are written, and put into ``counts`` by their names.
+        With ``partition_by`` the rows of one partition folder are brought together,
+        so each task writes few folders, and sorted within files by ``sort_within`` for
+        skipping on those columns. Adaptive execution splits a folder that holds a large
+        share of the rows over several tasks. The aggregates ``counted`` are taken from
+        the rows while they are written, and put into ``counts`` by their names.
         """
         path = self.table_dir(table, version or new_version())
         writer_df = df
         if partition_by:
-            # Range partitioning on the full sort key: a month holding most of the
-            # rows is split over many tasks instead of landing in one, and each
-            # task writes sorted files for one or two partition folders.
-            order = [*partition_by, *(sort_within or []), *(unique_by or [])]
-            writer_df = writer_df.repartitionByRange(*order).sortWithinPartitions(*order)
+            # Balanced by the sizes of what is exchanged. Ranges would need a sample of
+            # the rows first, for which Spark works all of them out once or twice more.
+            order = [*partition_by, *(sort_within or [])]
+            writer_df = writer_df.hint("rebalance", *partition_by).sortWithinPartitions(*order)
         elif sort_within:
             writer_df = writer_df.sortWithinPartitions(*sort_within)
-        # Only now: the ranges above are found by reading a sample of the rows first.
         seen = Observation()
         if counted:
             writer_df = writer_df.observe(seen, *counted)

@@ -1,7 +1,9 @@
 import datetime as dt
+import glob
 import os
 import tempfile
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from tallystar import jobs
 from tallystar.plans import publish, warehouse
 from tallystar.plans.storage import Warehouse
 from tallystar.schema import WAREHOUSE_TABLES
+from tallystar.session import new_run_dir
 from tallystar.sources import export, fs
 from tallystar.sources.tables import Tables
 from tests.helpers import assert_same, duck, rows_of_duck, rows_of_spark
@@ -135,3 +138,26 @@ def test_export_keeps_spaces_and_quotes(spark, tmp_path):
     path = export.export_report(report, str(tmp_path / "report"))
     assert [r.line for r in export.exported_lines(spark, path).orderBy("line_number").collect()] == [
         "name | n", ' a "b"  | NULL', "#c | 2"]
+
+
+def test_a_partitioned_write_works_out_its_rows_once(spark):
+    """A month with most of the rows is still split over several sorted files."""
+    made = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    rows = (spark.range(0, 40_000, 1, 8).selectExpr("int(IF(id % 10 = 0, 1, 2)) AS month_key", "hash(id) AS day")
+            .mapInArrow(counted, "month_key int, day int"))
+    wh, size = Warehouse(spark, new_run_dir(spark, "test-layout")), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    spark.conf.set(size, "50k")
+    try:
+        path = wh.write_table("t", rows, partition_by=["month_key"], sort_within=["day"])
+    finally:
+        spark.conf.unset(size)
+    assert made.value == 40_000
+    files = glob.glob(path.removeprefix("file:") + "/month_key=2/*.parquet")
+    days = [pq.read_table(f, partitioning=None)["day"].to_pylist() for f in files]
+    assert len(files) > 1 and sum(map(len, days)) == 36_000 and all(d == sorted(d) for d in days)
